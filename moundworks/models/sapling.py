@@ -1,0 +1,92 @@
+"""A tree while it is being fitted: it splits on bins, and it grows one level at a time.
+
+Sums over rows are complex numbers throughout fitting. The real part adds up errors and the imaginary
+part counts rows, so that one addition keeps both.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from moundworks.models.recipes import Recipe
+from moundworks.models.training_set import BinLayout, Block
+
+LEAF = -1
+
+
+class Sapling:
+    """Nodes in order of creation. A split node's children are `child` and `child + 1`."""
+
+    def __init__(self, recipe: Recipe, number: int, columns: np.ndarray):
+        chance = np.random.default_rng([recipe.seed, number])
+        self.columns = chance.permutation(columns)[: max(1, round(recipe.feature_fraction * len(columns)))]
+        self.scramble = 2 * int(chance.integers(2**63)) + 1
+        self.row_fraction = recipe.row_fraction
+        self.split_bin = np.array([LEAF], np.int32)
+        self.child = np.array([0], np.int32)
+        self.buds = np.array([0], np.int32)
+        self.depth = 0
+        self.leaf_values: np.ndarray | None = None
+
+    @property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.split_bin == LEAF)
+
+    def positions(self, block: Block, layout: BinLayout, nodes: np.ndarray) -> np.ndarray:
+        """For each row, the position in `nodes` of the leaf that it reaches; `len(nodes)` if absent."""
+        is_leaf = self.split_bin == LEAF
+        first = layout.first[self.split_bin].astype(np.uint16)
+        # Unsigned differences wrap around, so one comparison tests both ends of a range of bins.
+        span = np.where(is_leaf, np.iinfo(np.uint16).max, self.split_bin - first).astype(np.uint16)
+        rows = np.arange(block.bins.shape[1])
+        starts, child = layout.column[self.split_bin] * len(rows), self.child.astype(np.intp)
+        node = np.zeros_like(rows)
+        for _ in range(self.depth):
+            bins = block.bins.take(starts.take(node) + rows)
+            node = child.take(node) + (bins - first.take(node) > span.take(node))
+        position = np.full(len(child), len(nodes))
+        position[nodes] = np.arange(len(nodes))
+        return position.take(node)
+
+    def leaves_out(self, block: Block) -> np.ndarray:
+        """The rows that are outside this tree's random share."""
+        return block.draws * np.uint64(self.scramble) > np.uint64(int(self.row_fraction * 2**64) - 1)
+
+    def grow(self, sums: np.ndarray, layout: BinLayout, recipe: Recipe) -> None:
+        """Split the buds, given the sums of each in every bin. The best go first if leaves run out."""
+        running = np.zeros((len(sums), sums.shape[1] + 1), complex)
+        np.cumsum(sums, axis=1, out=running[:, 1:])
+        whole = np.rint(running[:, -1:] / len(self.columns))
+        left = running[:, 1:] - running.take(layout.first, axis=1)
+        right = whole - left
+        score = _explained(left, recipe) + _explained(right, recipe)
+        score *= np.minimum(left.imag, right.imag) >= recipe.min_leaf_weight
+
+        best = score.argmax(axis=1)
+        gain = score[np.arange(len(best)), best] - _explained(whole[:, 0], recipe) * (1 + 1e-12)
+        room = recipe.max_leaves - (len(self.child) + 1) // 2
+        chosen = np.argsort(-gain, kind="stable")[: min(room, np.count_nonzero(gain > 0))]
+        children = np.arange(len(self.child), len(self.child) + 2 * len(chosen), dtype=np.int32)
+        self.split_bin = np.concatenate([self.split_bin, np.full_like(children, LEAF)])
+        self.child = np.concatenate([self.child, children])
+        self.split_bin[self.buds[chosen]] = best[chosen]
+        self.child[self.buds[chosen]] = children[::2]
+        self.depth += bool(len(chosen))
+
+        child_rows = np.stack([side[chosen, best[chosen]].imag for side in (left, right)], axis=1).ravel()
+        may_grow = self.depth < recipe.max_depth and len(chosen) < room
+        self.buds = children[may_grow & (child_rows >= 2 * recipe.min_leaf_weight)]
+
+    def node_sums(self, leaf_sums: np.ndarray) -> np.ndarray:
+        """The sums of all nodes from those of the leaves."""
+        sums = np.zeros(len(self.child), complex)
+        sums[self.leaves] = leaf_sums
+        splits = np.flatnonzero(self.split_bin != LEAF)
+        for _ in range(self.depth):
+            sums[splits] = sums[self.child[splits]] + sums[self.child[splits] + 1]
+        return sums
+
+
+def _explained(sums: np.ndarray, recipe: Recipe) -> np.ndarray:
+    """How far the penalised squared error falls if these rows get their best common value."""
+    return sums.real**2 / np.maximum(sums.imag + recipe.l2_penalty, 1.0)

@@ -1,0 +1,88 @@
+"""Exact order statistics for groups of any size.
+
+Quantiles, calibration bins and distribution distances all need to know how many of a group's rows
+lie below each value. A window over the group would sort all of it in one task. Here equal values are
+counted first, the value axis is cut into ranges of similar size, each range of a group is sorted on
+its own, and only one total per range meets the rest of its group.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+VALUES_PER_RANGE = 50_000
+MAX_RANGES = 20_000
+
+
+def with_value_ranges(counts: DataFrame) -> DataFrame:
+    """Add `value_range`, which rises with `value` and gives each range a similar number of rows.
+
+    The edges are estimates. They balance the work and never affect a result. `counts` is read more
+    than once here and in `rank_values`, so it should be a stored table.
+    """
+    ranges = min(math.ceil(counts.count() / VALUES_PER_RANGE), MAX_RANGES)
+    if ranges <= 1:
+        return counts.withColumn("value_range", F.lit(0.0))
+    edges = counts.approxQuantile("value", [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    bucketizer = Bucketizer(
+        splits=sorted({-math.inf, 0.0, *edges, math.inf}), inputCol="position", outputCol="value_range"
+    )
+    return bucketizer.transform(counts.withColumn("position", F.nvl("value", F.lit(0.0)))).drop("position")
+
+
+def rank_values(counts: DataFrame, keys: Sequence[str], weights: Sequence[str] = ("n",)) -> DataFrame:
+    """One row per group and distinct `value`, placed within its group.
+
+    `counts` has the `keys`, `value`, `value_range` and the `weights`, which add up where a value
+    repeats. For each weight `w` the result has `w`, `w_below` (at smaller values), `w_total` and
+    `w_mean` (the group's weighted mean value). A null value keeps its row but counts in none of these.
+    """
+    part = [*keys, "value_range"]
+    group = Window.partitionBy(*keys)
+    earlier_ranges = group.orderBy("value_range").rowsBetween(Window.unboundedPreceding, -1)
+    so_far = Window.partitionBy(*part).orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+
+    def counted(weight: str) -> Column:
+        return F.when(F.col("value").isNotNull(), F.col(weight)).otherwise(0)
+
+    range_totals = counts.groupBy(*part).agg(
+        *(F.sum(counted(weight)).alias(weight) for weight in weights),
+        *(F.sum(F.col("value") * F.col(weight)).alias(f"{weight}_mass") for weight in weights),
+    )
+    context = {}
+    for weight in weights:
+        total = F.sum(weight).over(group)
+        context[f"{weight}_below"] = F.nvl(F.sum(weight).over(earlier_ranges), F.lit(0))
+        context[f"{weight}_total"] = total
+        context[f"{weight}_mean"] = F.try_divide(F.sum(f"{weight}_mass").over(group), total)
+
+    # A range learns about its group from a header row, whose null value sorts first. That takes no
+    # join, so it is as safe for null and hot keys as the window itself.
+    headers = range_totals.withColumns(context).select(*part, *context)
+    merged = (
+        counts.select(*part, "value", *weights)
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition(*part)
+        .groupBy(*part, "value")
+        .agg(*(F.sum(name).alias(name) for name in weights), *(F.max(name).alias(name) for name in context))
+    )
+    placed = {name: F.first(name).over(so_far) for name in context}
+    for weight in weights:
+        placed[f"{weight}_below"] += F.sum(counted(weight)).over(so_far) - counted(weight)
+    return merged.withColumns(placed).where(F.col(weights[0]).isNotNull()).drop("value_range")
+
+
+def quantile(share: float) -> Column:
+    """Aggregate over `rank_values`: the quantile at position (n - 1) * share, interpolated linearly."""
+    position = (F.col("n_total") - 1) * share
+
+    def value_at(index: Column) -> Column:
+        return F.max(F.when(F.col("n_below") <= index, F.col("value")))
+
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    return lower + (upper - lower) * F.max(position - F.floor(position))
