@@ -22,6 +22,11 @@ def how_many(conditions: Iterable[Column]) -> Column:
     return reduce(add, (condition.cast("int") for condition in conditions), F.lit(0))
 
 
+def count_where(condition: Column) -> Column:
+    """Like `count_if`, whose planning time doubles with every repeat of a condition in one aggregation."""
+    return F.count(F.when(condition, 1))
+
+
 def without_nan(name: str) -> Column:
     """A numeric column with NaN turned into null, so that aggregates skip both alike."""
     return F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from moundworks.errors import NoRowsError, require_columns
-from moundworks.functions.values import all_of, how_many, is_missing, is_nan
+from moundworks.functions.values import all_of, count_where, how_many, is_missing, is_nan
 from moundworks.schema import FASTBALL_TYPES, MODEL_INPUTS, TARGET
 
 
@@ -47,10 +47,10 @@ def incomplete_inputs(pitches: DataFrame, inputs: Sequence[str] = MODEL_INPUTS)
         F.struct(
             F.lit(name).alias("column_name"),
             F.count("*").alias("fastballs"),
-            F.count_if(F.col("gaps") == 0).alias("complete_rows"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            F.count_if(is_nan(pitches, name)).alias("n_nan"),
-            F.count_if(is_gap & (F.col("gaps") == 1)).alias("n_only"),
+            count_where(F.col("gaps") == 0).alias("complete_rows"),
+            count_where(F.isnull(name)).alias("n_null"),
+            count_where(is_nan(pitches, name)).alias("n_nan"),
+            count_where(is_gap & (F.col("gaps") == 1)).alias("n_only"),
         )
         for name, is_gap in missing.items()
     ]

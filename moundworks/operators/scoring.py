@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moundworks.cluster import lookup_side
 from moundworks.errors import require_columns
-from moundworks.functions.values import all_of, how_many, is_missing
+from moundworks.functions.values import all_of, count_where, how_many, is_missing
 from moundworks.models.model import Model, TreeModel, feature_matrix
 from moundworks.models.registry import CHAMPION, AliasedModel
 from moundworks.operators import evaluation
@@ -30,16 +30,18 @@ def measure(rows: DataFrame, model: Model, prefix: str) -> dict[str, float | Non
     return {f"{prefix}_{name}": metrics[name] for name in evaluation.METRICS}
 
 
-def prediction_rows(pitches: DataFrame, aliased: AliasedModel, scored_at: Column) -> DataFrame:
+def prediction_rows(
+    pitches: DataFrame, aliased: AliasedModel, scored_at: Column, keep: Sequence[str] = ()
+) -> DataFrame:
     """Rows for a predictions table: the pitch, its inputs, both values, and which model scored it when.
 
     All standard inputs that `pitches` has are kept, also those that this version does not read, so
-    that the table keeps its columns when the alias moves.
+    that the table keeps its columns when the alias moves. `keep` names further columns to carry along.
     """
     require_columns(pitches, IDENTITY_COLUMNS, "the predictions table")
     standard_inputs = (name for name in MODEL_INPUTS if name in pitches.columns)
     return with_prediction(pitches, aliased.model).select(
-        *dict.fromkeys([*IDENTITY_COLUMNS, *standard_inputs, *aliased.model.inputs]),
+        *dict.fromkeys([*IDENTITY_COLUMNS, *standard_inputs, *aliased.model.inputs, *keep]),
         PREDICTED,
         ACTUAL,
         F.lit(aliased.name).alias("model_name"),
@@ -148,7 +150,7 @@ def signature_check(pitches: DataFrame, versions: DataFrame) -> DataFrame:
         status = "no_signature" if not inputs else "missing_inputs" if absent else "ok"
         complete = F.lit(None).cast("bigint")
         if status == "ok":
-            complete = F.count_if(all_of(~is_missing(pitches, name) for name in sorted(set(inputs))))
+            complete = count_where(all_of(~is_missing(pitches, name) for name in sorted(set(inputs))))
         reports.append(
             F.struct(
                 F.lit(number).cast("bigint").alias("version_number"),

@@ -110,3 +110,7 @@ def feeds_to_monitoring(spark: SparkSession, data_dir: str, search: Search = PRO
             F.lit(namespace.count(chain.monitor.drift_table)).cast("bigint").alias("drift_rows"),
         )
     )
+
+
+def _numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return drift.numeric_drift(profiles.numeric_distributions(prediction_log(spark, data_dir)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,14 @@ STANDINGS_TABLE = "pitcher_standings"
 
 
 def score_new_pitches(
-    namespace: Namespace, pitches: DataFrame, aliased: AliasedModel, season: int = SCORING_SEASON
+    namespace: Namespace,
+    pitches: DataFrame,
+    aliased: AliasedModel,
+    season: int = SCORING_SEASON,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Score the season's fastballs among the waiting `pitches`, append them, and return the table."""
-    scored = prediction_rows(fastballs(pitches, season), aliased, F.current_timestamp())
+    scored = prediction_rows(fastballs(pitches, season), aliased, F.current_timestamp(), keep)
     namespace.append_stream(scored, STREAMED_PREDICTIONS_TABLE)
     return namespace.read(STREAMED_PREDICTIONS_TABLE)
 
