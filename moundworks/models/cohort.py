@@ -1,0 +1,122 @@
+"""Trees while they are being fitted: what tasks sum up for them, and how the sums make them grow.
+
+A node is known by its path, a number whose bit k says that the way to it takes the second child at
+level k. So everything about a level is a table with a line for each tree and a cell for each path.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+
+from moundworks.models.recipes import Recipe
+from moundworks.models.training_set import BinLayout, Block
+
+LEAF = -1
+
+# Within a block, a row's error and its count of 1 share one integer, so that one addition sums both.
+_COUNT_BITS = 20
+
+
+class Cohort:
+    """Consecutive trees that start in the same pass and deepen together, by one level per pass.
+
+    `split_bins` has a table for each level. `is_bud` marks the leaves that may still split, and
+    `values` holds what each leaf adds to a prediction. Sums come as a pair: errors, then rows.
+    """
+
+    def __init__(self, recipe: Recipe, numbers: range, columns: np.ndarray):
+        chance, size = np.random.default_rng([recipe.seed, numbers.start]), len(numbers)
+        shuffled = chance.permuted(np.tile(columns, (size, 1)), axis=1)
+        self.recipe, self.numbers = recipe, numbers
+        self.columns = shuffled[:, : max(1, round(recipe.feature_fraction * len(columns)))]
+        self.scrambles = chance.integers(2**32, size=size, dtype=np.uint32) | 1
+        self.split_bins: list[np.ndarray] = []
+        self.is_bud = np.ones((size, 1), bool)
+        self.values = np.zeros((size, 1))
+
+    @property
+    def is_grown(self) -> bool:
+        return not self.is_bud.any()
+
+    def paths(self, block: Block) -> np.ndarray:
+        """The leaf that each row reaches in each tree. Sets of rows are split as bitmaps."""
+        size, beyond = len(self.numbers), block.beyond
+        paths = np.zeros((size, len(block.errors)), np.uint16)
+        members, line = np.full((size, beyond.shape[1]), 255, np.uint8), np.arange(size)[:, None]
+        for level, split_bin in enumerate(self.split_bins):
+            splits = split_bin != LEAF
+            inside = members[line[splits]]
+            second = inside & beyond[split_bin[splits]]
+            turns = [np.bitwise_or.reduce(tree) for tree in np.split(second, splits.sum(axis=1).cumsum()[:-1])]
+            paths |= np.unpackbits(np.array(turns), axis=1, count=paths.shape[1]).astype(np.uint16) << level
+            rank = splits.cumsum().reshape(splits.shape) - 1
+            members, line = np.vstack([inside ^ second, second]), np.hstack([rank, rank + len(second)])
+        return paths
+
+    def predict(self, block: Block) -> np.ndarray:
+        return sum(values.take(path) for values, path in zip(self.values, self.paths(block)))
+
+    def sum_up(self, block: Block, errors: np.ndarray) -> np.ndarray:
+        """Sum `errors` per bud and bin or, once grown, per leaf. Each tree then takes its part off them."""
+        is_grown, width = self.is_grown, len(block.beyond)
+        # Rows that take no part in a tree's next splits fall into a spare first line.
+        sums = np.zeros(self.values.shape if is_grown else (1 + self.is_bud.sum(), width), np.int64)
+        starts = self.is_bud.cumsum().reshape(self.is_bud.shape) * self.is_bud * width
+        last_draw = np.uint32(self.recipe.row_fraction * (2**32 - 1))
+        for tree, path in enumerate(self.paths(block)):
+            error_and_row = (np.rint(errors).astype(np.int64) << _COUNT_BITS) + 1
+            if is_grown:
+                np.add.at(sums[tree], path, error_and_row)
+            elif self.is_bud[tree].any():
+                start = starts[tree].take(path) * (block.draws * self.scrambles[tree] <= last_draw)
+                for column in self.columns[tree]:
+                    np.add.at(sums.reshape(-1), start + block.bins[column], error_and_row)
+            errors -= self.values[tree].take(path)
+        sums = sums if is_grown else sums[1:]
+        return np.stack([sums >> _COUNT_BITS, sums & (2**_COUNT_BITS - 1)])
+
+    def best_values(self, sums: np.ndarray) -> np.ndarray:
+        """The values of leaves that have these sums."""
+        return self.recipe.learning_rate * sums[0] / np.maximum(sums[1] + self.recipe.l2_penalty, 1)
+
+    def grow(self, sums: np.ndarray, layout: BinLayout) -> np.ndarray:
+        """Split the buds, the best first if leaves run out, and return the leaf values that follow."""
+        recipe, (tree, path) = self.recipe, np.nonzero(self.is_bud)
+        first, second = layout.sides(sums)
+        gain = self._explained(first) + self._explained(second) - self._explained(first + second)
+        gain *= np.minimum(first[1], second[1]) >= recipe.min_leaf_weight
+        if not self.split_bins:
+            self._vary_roots(gain, layout)
+        bud, best = np.arange(len(tree)), gain.argmax(axis=1)
+
+        place = np.empty_like(bud)
+        place[np.lexsort((-gain[bud, best], tree))] = bud - np.searchsorted(tree, tree)
+        chosen = (gain[bud, best] > 1) & (place < self._room()[tree])
+        bud, best, tree, path = bud[chosen], best[chosen], tree[chosen], path[chosen]
+
+        self.split_bins.append(np.full(self.values.shape, LEAF, np.int32))
+        self.split_bins[-1][tree, path] = best
+        children = [(path, first[:, bud, best]), (path + self.values.shape[1], second[:, bud, best])]
+        may_grow = (len(self.split_bins) < recipe.max_depth) & (self._room()[tree] > 0)
+        self.values = np.tile(self.values, 2)
+        self.is_bud, values = np.zeros(self.values.shape, bool), self.values.copy()
+        for child, child_sums in children:
+            self.is_bud[tree, child] = may_grow & (child_sums[1] >= 2 * recipe.min_leaf_weight)
+            values[tree, child] = self.best_values(child_sums)
+        return values
+
+    def _room(self) -> np.ndarray:
+        """How many more splits each tree may have."""
+        none_yet = np.full(len(self.numbers), self.recipe.max_leaves - 1)
+        return none_yet - sum((level != LEAF).sum(axis=1) for level in self.split_bins)
+
+    def _explained(self, sums: np.ndarray) -> np.ndarray:
+        """How far the penalised squared error falls if these rows get their best common value."""
+        return sums[0] ** 2 / np.maximum(sums[1] + self.recipe.l2_penalty, 1)
+
+    def _vary_roots(self, gain: np.ndarray, layout: BinLayout) -> None:
+        """All roots saw the same errors. Discount an input by what the earlier roots take out of it."""
+        left_over = np.ones(gain.shape[1])
+        for root in gain:
+            root *= left_over
+            left_over[layout.column == layout.column[root.argmax()]] *= (1 - self.recipe.learning_rate) ** 2
