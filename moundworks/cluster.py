@@ -80,10 +80,14 @@ def _store(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tu
     return spark.read.schema(frame.schema).parquet(path), location
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Give every core a share of a scan before costly work per row. Large scans pass untouched."""
+def spread(frame: DataFrame, scan: DataFrame | None = None) -> DataFrame:
+    """Give every core a share of a scan before costly work per row. Large scans pass untouched.
+
+    A stream cannot be measured, so it comes with the batch `scan` of the same files.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if frame.rdd.getNumPartitions() < cores else frame
+    tasks = (frame if scan is None else scan).select().rdd.getNumPartitions()
+    return frame.repartition(cores) if 2 * tasks <= cores else frame
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moundworks.functions.spelling import kind_of, spelled_as
+from moundworks.functions.spelling import spelled_as
 
 _END_MARK = "moundworks: end of document"
 
@@ -18,9 +18,14 @@ def parse_object(text: Column) -> Column:
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first element of a list, and it was whole if the second element is the mark put after it.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
-    return F.when(is_whole & text.rlike(r"\A\s*\{"), F.try_variant_get(framed, "$[0]", "variant"))
+
+    def first_if_whole(framed: Column) -> Column:
+        is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK
+        return F.when(is_whole, F.try_variant_get(framed, "$[0]", "variant"))
+
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    # As the argument of a lambda the text is parsed once, not once for each use.
+    return F.when(text.rlike(r"\A\s*\{"), F.transform(F.array(parsed), first_if_whole)[0])
 
 
 def struct_of(leaves: Mapping[str, str]) -> str:
@@ -31,33 +36,27 @@ def struct_of(leaves: Mapping[str, str]) -> str:
     """
     fields = []
     for name in dict.fromkeys(path.partition(".")[0] for path in leaves):
-        below = {
-            path.removeprefix(f"{name}."): leaf
-            for path, leaf in leaves.items()
-            if path.startswith(f"{name}.")
-        }
+        below = {path.removeprefix(f"{name}."): leaf for path, leaf in leaves.items() if path.startswith(f"{name}.")}
         fields.append(f"`{name}`:{struct_of(below) if below else leaves[name]}")
     return f"struct<{','.join(fields)}>"
 
 
-def read_as(value: Column, data_type: str) -> Column:
+def raw_type(data_type: str) -> str:
+    """The type in which a value is taken out of its document before `read_as` judges it.
+
+    Casting straight to `data_type` would accept true as a number and cut 1.5 down to an integer.
+    """
+    return "variant" if data_type == "string" else "string"
+
+
+def read_as(raw: Column, data_type: str) -> Column:
     """A JSON value as `data_type` if it has that type or is a string that spells one, else null."""
-    stored_as = F.schema_of_variant(value)
-    text = value.cast("string")
-    kind = kind_of(data_type)
-    if kind in ("text", "date"):
-        return F.when(stored_as == "STRING", spelled_as(text, data_type))
-    has_type = {
-        "boolean": stored_as == "BOOLEAN",
-        "integer": stored_as == "BIGINT",
-        "number": stored_as.startswith("DECIMAL") | stored_as.isin("BIGINT", "DOUBLE"),
-    }[kind]
-    # Going through the JSON text is about three times as fast as casting the variant itself.
-    return F.when(has_type, F.to_json(value).try_cast(data_type)).when(
-        (stored_as == "STRING") & (text != "NaN"), spelled_as(text, data_type)
-    )
-
-
-def is_unreadable(value: Column, data_type: str) -> Column:
+    if data_type == "string":
+        return F.when(F.schema_of_variant(raw) == "STRING", raw.cast("string"))
+    return spelled_as(raw, data_type, allow_nan=False)
+
+
+def is_unreadable(raw: Column, data_type: str) -> Column:
     """Whether a JSON value is there, is not null, and still cannot be read as `data_type`."""
-    return value.isNotNull() & read_as(value, data_type).isNull() & ~F.is_variant_null(value)
+    is_given = F.isnotnull(raw.cast("string"))
+    return is_given & F.isnull(read_as(raw, data_type))

@@ -9,13 +9,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_DECIMAL = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _DATE = r"\d{4}-\d\d-\d\d"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 # What a value of each kind looks like.
 SPELLINGS = {
     "integer": r"[+-]?\d+",
-    "number": r"[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|NaN",
+    "decimal": _DECIMAL,
+    "number": rf"{_DECIMAL}|NaN",
     "date": _DATE,
     "timestamp": rf"{_DATE}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?{_ZONE}?",
     "boolean": r"(?i)true|false",
@@ -40,12 +42,12 @@ def spells(text: Column, kind: str) -> Column:
     return text.rlike(rf"\A(?:{SPELLINGS[kind]})\z")
 
 
-def spelled_as(text: Column, data_type: str) -> Column:
+def spelled_as(text: Column, data_type: str, allow_nan: bool = True) -> Column:
     """The value of `data_type` that `text` spells, else null. Times without a zone are UTC."""
     kind = kind_of(data_type)
     if kind == "text":
         return text
-    fits = spells(text, "number" if kind == "decimal" else kind)
+    fits = spells(text, "decimal" if kind == "number" and not allow_nan else kind)
     if kind == "timestamp":
         text = F.when(text.rlike(rf"{_ZONE}\z"), text).otherwise(
             F.concat(text.try_cast("timestamp_ntz").cast("string"), F.lit("Z"))

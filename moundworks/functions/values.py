@@ -43,16 +43,18 @@ def is_missing(frame: DataFrame, name: str) -> Column:
     return F.isnull(name) | is_nan(frame, name)
 
 
+def has_values(frame: DataFrame, names: Iterable[str]) -> Column:
+    """Whether none of the columns is null or NaN."""
+    floating = {name for name, kind in frame.dtypes if kind in ("double", "float")}
+    checks = [f"`{name}` IS NOT NULL" + f" AND NOT isnan(`{name}`)" * (name in floating) for name in names]
+    return F.expr(" AND ".join(checks) or "true")
+
+
 def floor_div(numerator: Column, denominator: Column) -> Column:
     """Exact integer division, rounded down, by a positive denominator."""
     return F.call_function("div", numerator - F.pmod(numerator, denominator), denominator)
 
 
-def ceil_div(numerator: Column, denominator: Column) -> Column:
-    """Exact integer division, rounded up, by a positive denominator."""
-    return -floor_div(-numerator, denominator)
-
-
 def utc_day(name: str) -> Column:
     """The UTC date of a timestamp, whatever the session's time zone."""
     return F.date_from_unix_date(floor_div(F.unix_micros(name), F.lit(MICROS_PER_DAY)).cast("int"))

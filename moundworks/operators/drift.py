@@ -6,11 +6,11 @@ day has no drift rows.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundworks.cluster import lookup_side
-from moundworks.functions.values import floor_div
 from moundworks.operators.evaluation import with_overall_slice
 from moundworks.operators.profiles import (
     COLUMN_KEY,
@@ -19,7 +19,7 @@ from moundworks.operators.profiles import (
     MonitorSpec,
     aggregate_numeric_columns,
 )
-from moundworks.operators.ranks import rank_values
+from moundworks.operators.tallies import Stretch, measure_ranges
 
 CONSECUTIVE = "CONSECUTIVE"
 DRIFT_KEY = (*COLUMN_KEY, "previous_day")
@@ -33,47 +33,43 @@ SKETCH_STEPS = 100
 
 
 def day_pairs(summaries: DataFrame) -> DataFrame:
-    """Each window of per-slice `summaries` that has a day before it, with that `previous_day`."""
+    """Each window of per-slice `summaries` that has a day before it, with that `previous_day`.
+
+    The result is stored, ready to be joined.
+    """
     series = Window.partitionBy("model_version", "slice_name").orderBy("window_day")
-    return (
-        with_overall_slice(summaries.select(*WINDOW_KEY))
-        .distinct()
-        .withColumn("previous_day", F.lag("window_day").over(series))
-        .where(F.col("previous_day").isNotNull())
-    )
+    windows = with_overall_slice(summaries.select(*WINDOW_KEY)).distinct()
+    pairs = windows.withColumn("previous_day", F.lag("window_day").over(series))
+    return lookup_side(pairs.where(F.col("previous_day").isNotNull()), "day-pairs")
 
 
-def numeric_drift(distributions: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def numeric_drift(tallies: DataFrame, pairs: DataFrame) -> DataFrame:
     """Exact change in mean, Kolmogorov-Smirnov distance and stability index of numeric columns.
 
-    The stability bins are closed on the right by the previous day's distinct deciles. `pairs` limits
-    the work to some of the `day_pairs`.
+    It takes stored `numeric_tallies` and some or all of their `day_pairs`. The stability bins are
+    closed on the right by the previous day's distinct deciles.
     """
-    # Nulls stay, without weight, so that a column with no values at all still gets its row.
-    counts = distributions.withColumn("n", F.nvl2("value", "n", F.lit(0)))
-    ranked = rank_values(_with_previous_counts(counts, pairs), DRIFT_KEY, ["now", "before"])
-
-    def share_up_to_value(day: str) -> Column:
-        return F.try_divide(F.col(f"{day}_below") + F.col(day), F.col(f"{day}_total"))
-
-    def share_in_bin(day: str) -> Column:
-        return F.try_divide(F.sum(day), F.max(f"{day}_total"))
-
-    last_bin = STABILITY_BINS - 1
-    deciles_below = floor_div(F.col("before_below") * STABILITY_BINS, F.greatest("before_total", F.lit(1)))
-    bins = ranked.groupBy(*DRIFT_KEY, F.least(deciles_below, F.lit(last_bin)).alias("bin")).agg(
-        F.max("now_total").alias("n_values"),
-        F.max("before_total").alias("n_previous"),
-        F.max(F.col("now_mean") - F.col("before_mean")).alias("delta_mean"),
-        F.max(F.abs(share_up_to_value("now") - share_up_to_value("before"))).alias("ks"),
-        _instability(share_in_bin("now"), share_in_bin("before")).alias("instability"),
+    schema = "delta_mean double, ks double, now array<bigint>, before array<bigint>"
+    ranges = measure_ranges(_on_both_sides(tallies, pairs), DRIFT_KEY, _compare_range, schema, sides=2)
+
+    def per_bin(day: str) -> Column:
+        return F.array(*(F.sum(F.get(day, position)) for position in range(STABILITY_BINS))).alias(day)
+
+    compared = ranges.groupBy(*DRIFT_KEY).agg(
+        F.sum("delta_mean").alias("delta_mean"), F.max("ks").alias("ks"), per_bin("now"), per_bin("before")
+    )
+    counted = compared.withColumns({"n_values": _total("now", "bigint"), "n_previous": _total("before", "bigint")})
+    cuts = F.array_size(F.array_remove(F.slice("before", 1, STABILITY_BINS - 1), 0))
+    parts = F.zip_with(
+        "now", "before", lambda now, before: _instability(now / F.col("n_values"), before / F.col("n_previous"))
     )
-    comparable = (F.max("n_values") > 0) & (F.max("n_previous") > 0)
-    return bins.groupBy(*DRIFT_KEY).agg(
+    comparable = F.col("ks").isNotNull()
+    return counted.select(
+        *DRIFT_KEY,
         F.lit(CONSECUTIVE).alias("drift_type"),
-        *(F.max(name).alias(name) for name in ("n_values", "n_previous", "delta_mean", "ks")),
-        F.when(comparable, F.count_if(F.col("bin") < last_bin) + 1).cast("int").alias("n_bins"),
-        F.when(comparable, F.sum("instability")).alias("psi"),
+        *("n_values", "n_previous", "delta_mean", "ks"),
+        F.when(comparable, cuts + 1).alias("n_bins"),
+        F.when(comparable, _total(parts, "double")).alias("psi"),
     )
 
 
@@ -102,20 +98,21 @@ def approximate_numeric_drift(predictions: DataFrame, spec: MonitorSpec = Monito
     )
 
 
-def categorical_drift(counts: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def categorical_drift(counts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Total variation and stability index of the mix of values, null being a value of its own.
 
-    `counts` are stored `text_counts`.
+    It takes stored `text_counts` and some or all of their `day_pairs`.
     """
-    values = _with_previous_counts(counts, pairs)
-    day_totals = values.groupBy(*DRIFT_KEY).agg(
-        F.sum("now").alias("n_values"), F.sum("before").alias("n_previous")
-    )
+
+    def on_side(side: int) -> Column:
+        return F.sum(F.when(F.col("side") == side, F.col("n")).otherwise(0))
+
+    categories = _on_both_sides(counts, pairs).groupBy(*DRIFT_KEY, "value")
+    categories = categories.agg(on_side(0).alias("now"), on_side(1).alias("before"))
+    mix = Window.partitionBy(*DRIFT_KEY)
     now, before = F.col("now") / F.col("n_values"), F.col("before") / F.col("n_previous")
     return (
-        _look_up(values, day_totals, DRIFT_KEY)
-        .groupBy(*DRIFT_KEY, "n_values", "n_previous", "value")
-        .agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
+        categories.withColumns({"n_values": F.sum("now").over(mix), "n_previous": F.sum("before").over(mix)})
         .groupBy(*DRIFT_KEY, "n_values", "n_previous")
         .agg(
             F.lit(CONSECUTIVE).alias("drift_type"),
@@ -126,23 +123,36 @@ def categorical_drift(counts: DataFrame, pairs: DataFrame | None = None) -> Data
     )
 
 
-def _with_previous_counts(counts: DataFrame, pairs: DataFrame | None) -> DataFrame:
-    """Enter each count as `now` into its own day's comparison and as `before` into the next day's."""
-    pairs = day_pairs(counts) if pairs is None else pairs
-    uses = pairs.select("*", F.explode(F.array("window_day", "previous_day")).alias("counted_on"))
-    counted = with_overall_slice(counts).withColumnRenamed("window_day", "counted_on")
-    is_now = F.col("counted_on") == F.col("window_day")
-    return _look_up(counted, uses, ("counted_on", "model_version", "slice_name")).withColumns(
-        {"now": F.when(is_now, F.col("n")).otherwise(0), "before": F.when(is_now, 0).otherwise(F.col("n"))}
-    )
+def _on_both_sides(summaries: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Enter each summary as `side` 0 into its own day's comparison and as side 1 into the next day's."""
+
+    def window(day: str) -> Column:
+        # As parts of a struct, null versions and slices match each other.
+        return F.struct(F.col(day).alias("day"), "model_version", "slice_name")
+
+    uses = pairs.select("*", F.posexplode(F.array(window("window_day"), window("previous_day"))).alias("side", "of"))
+    counted = with_overall_slice(summaries).withColumn("of", window("window_day")).drop(*WINDOW_KEY)
+    return counted.join(uses, "of").drop("of")
+
+
+def _compare_range(now: Stretch, before: Stretch) -> dict:
+    """What one range of values adds to the drift measures, and both days' rows in each stability bin."""
+    deciles_below = (before.rows_up_to - before.counts) * STABILITY_BINS // max(before.total, 1)
+    bins = np.minimum(deciles_below, STABILITY_BINS - 1)
+    measures = {
+        "now": np.bincount(bins, now.counts, STABILITY_BINS).astype(np.int64),
+        "before": np.bincount(bins, before.counts, STABILITY_BINS).astype(np.int64),
+        "delta_mean": None,
+        "ks": None,
+    }
+    if now.total and before.total:
+        measures["delta_mean"] = now.values @ (now.counts / now.total - before.counts / before.total)
+        measures["ks"] = np.abs(now.rows_up_to / now.total - before.rows_up_to / before.total).max(initial=0)
+    return measures
 
 
-def _look_up(rows: DataFrame, per_window: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Join a table with a row or two per window to `rows`. Null keys match each other."""
-    renamed = {name: f"lookup_{name}" for name in keys}
-    lookup = lookup_side(per_window.withColumnsRenamed(renamed), "windows")
-    matches = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return rows.join(lookup, matches).drop(*renamed.values())
+def _total(numbers: Column | str, data_type: str) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast(data_type), lambda total, number: total + number)
 
 
 def _instability(now: Column, before: Column) -> Column:

@@ -7,13 +7,16 @@ Unnesting needs no shuffle and works the same on streams.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import getitem
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.functions.documents import is_unreadable, parse_object, read_as, struct_of
+from moundworks.functions.documents import is_unreadable, parse_object, raw_type, read_as, struct_of
+from moundworks.functions.values import count_where
 from moundworks.operators.silver import GATE_COLUMNS, SOURCE_COLUMNS, passes_gate, to_silver
 
 WHOLE_DOCUMENT = ":document"
@@ -30,6 +33,14 @@ class FeedField(NamedTuple):
     level: str
     path: str
 
+    def value(self, holder: Column) -> Column:
+        """The typed value out of a game, play or event."""
+        return read_as(_at(holder, self.path), self.data_type).alias(self.column)
+
+    def fault(self, holder: Column) -> Column:
+        """The column's name if its value is unreadable, else null."""
+        return F.when(is_unreadable(_at(holder, self.path), self.data_type), self.column)
+
 
 # The layout of a game feed, in the column order of the flat pitch table.
 _LAYOUT = """
@@ -88,11 +99,12 @@ _LAYOUT = """
 """
 FEED_FIELDS = {cells[0]: FeedField(*cells) for cells in map(str.split, _LAYOUT.strip().splitlines())}
 
-PLAY_COLUMNS = (
-    "game_pk", "at_bat_index", "inning", "pitcher_id", "batter_id", "play_event", "play_event_type",
-)
+PLAY_COLUMNS = ("game_pk", "at_bat_index", "inning", "pitcher_id", "batter_id", "play_event", "play_event_type")
+
+_IS_PITCH = FEED_FIELDS["is_pitch"]
 
-_Reader = Callable[[FeedField, Column], Column]
+# Gives the columns to take from a game, play or event, which is passed along with the name of its level.
+_Reader = Callable[[str, Column], list[Column]]
 
 
 def parse_feeds(files: DataFrame) -> DataFrame:
@@ -103,18 +115,13 @@ def parse_feeds(files: DataFrame) -> DataFrame:
 def game_value(column: str) -> Column:
     """One game-level column out of `document`."""
     field = FEED_FIELDS[column]
-    return read_as(F.try_variant_get("document", f"$.{field.path}", "variant"), field.data_type)
+    return read_as(F.try_variant_get("document", f"$.{field.path}", raw_type(field.data_type)), field.data_type)
 
 
 def explode_plays(documents: DataFrame, columns: Sequence[str] = PLAY_COLUMNS) -> DataFrame:
     """One row per play with game and play `columns`, its place in the list and its event count."""
-    plays = _plays(documents, _fields(columns), [_typed], ["file_path"])
-    return plays.where(F.col("play_position").isNotNull()).select(
-        "file_path",
-        "play_position",
-        *columns,
-        F.coalesce(F.array_size("events"), F.lit(0)).alias("n_events"),
-    )
+    plays = _plays(documents, columns, _values_of(columns)).where(F.col("play_position").isNotNull())
+    return plays.select("file_path", "play_position", *columns, _length("events").alias("n_events"))
 
 
 def flatten_pitches(
@@ -128,19 +135,19 @@ def flatten_pitches(
     Broken documents give no rows and unreadable values become null, unless `strict` is on: then
     either fails the job, naming the file and the columns.
     """
-    fields, carried = _fields(columns), ["file_path", *keep]
     if strict:
-        message = F.format_string("Cannot read %s in %s", "faults", "file_path")
-        events = _events_with_faults(documents, fields, [_typed], carried)
-        is_pitch = F.when(F.col("faults") != "", F.raise_error(message)).otherwise(F.col("is_pitch"))
-    else:
-        events, is_pitch = _events(documents, fields, [_typed], carried), F.col("is_pitch")
-    return events.where(is_pitch).select(*columns, *carried)
+        faults = F.array_join(F.array_distinct(_faults()), ", ")
+        failure = F.raise_error(F.format_string("Cannot read %s in %s", faults, "file_path"))
+        documents = documents.withColumn("document", F.when(faults != "", failure).otherwise(F.col("document")))
+    read = _values_of(columns)
+    pitches = F.transform(_pitches_among(F.col("events")), lambda event: F.struct(*read("event", event)))
+    plays = _plays(documents, columns, read, keep)
+    return plays.select("*", F.inline(pitches)).select(*columns, "file_path", *keep)
 
 
 def silver_pitches(documents: DataFrame, strict: bool = False) -> DataFrame:
     """The silver rows of documents that carry a `file_batch_time`."""
-    columns = [name for name in FEED_FIELDS if strict or name in SOURCE_COLUMNS]
+    columns = [name for name in FEED_FIELDS if name in SOURCE_COLUMNS]
     return to_silver(flatten_pitches(documents, columns, ["file_batch_time"], strict))
 
 
@@ -149,10 +156,8 @@ def value_errors(documents: DataFrame, strict: bool = False) -> DataFrame:
 
     With `strict`, any such finding is raised instead.
     """
-    events = _events_with_faults(documents, _fields(FEED_FIELDS), [], ["file_path"])
-    faulty_columns = F.regexp_extract_all("faults", F.lit("[^,]+"), 0)
     errors = (
-        events.select("file_path", F.explode(faulty_columns).alias("column_name"))
+        documents.select("file_path", F.explode(_faults()).alias("column_name"))
         .groupBy("file_path", "column_name")
         .agg(F.count("*").alias("n_bad"))
     )
@@ -163,78 +168,92 @@ def value_errors(documents: DataFrame, strict: bool = False) -> DataFrame:
 
 def yield_audit(documents: DataFrame) -> DataFrame:
     """For every file, how many plays, events and pitches it holds and how many reach silver."""
-    events = _events(documents, _fields(GATE_COLUMNS), [_typed], ["file_path"])
+    read = _values_of(GATE_COLUMNS)
+    events = F.transform("events", lambda event: F.struct(*read("event", event)))
     opens_play = F.col("play_position").isNotNull() & (F.coalesce("event_position", F.lit(0)) == 0)
-    return events.groupBy("file_path", "is_valid").agg(
-        F.count_if(opens_play).alias("plays"),
-        F.count("event_position").alias("events"),
-        F.count_if("is_pitch").alias("pitches"),
-        F.count_if(F.col("is_pitch") & passes_gate()).alias("silver_rows"),
+    return (
+        _plays(documents, GATE_COLUMNS, read)
+        .select("*", F.posexplode_outer(events).alias("event_position", "event"))
+        .select("*", "event.*")
+        .groupBy("file_path", "is_valid")
+        .agg(
+            count_where(opens_play).alias("plays"),
+            F.count("event_position").alias("events"),
+            count_where(F.col("is_pitch")).alias("pitches"),
+            count_where(F.col("is_pitch") & passes_gate()).alias("silver_rows"),
+        )
     )
 
 
-def _fields(columns: Iterable[str]) -> list[FeedField]:
-    """The fields to read for `columns`. The pitch flag is read in any case."""
-    return [FEED_FIELDS[column] for column in columns if column != "is_pitch"]
+def _at(holder: Column, path: str) -> Column:
+    return reduce(getitem, path.split("."), holder)
 
 
-def _typed(field: FeedField, value: Column) -> Column:
-    return read_as(value, field.data_type).alias(field.column)
+def _length(array: str) -> Column:
+    return F.coalesce(F.array_size(array), F.lit(0))
 
 
-def _fault(field: FeedField, value: Column) -> Column:
-    return F.when(is_unreadable(value, field.data_type), field.column).alias(f"bad_{field.column}")
+def _pitches_among(events: Column) -> Column:
+    return F.filter(events, _IS_PITCH.value)
 
 
-def _read_level(level: str, fields: Sequence[FeedField], readers: Sequence[_Reader]) -> list[Column]:
-    found_here = [field for field in fields if field.level == level]
-    return [read(field, F.col(f"{level}.{field.path}")) for field in found_here for read in readers]
+def _fields(columns: Sequence[str], level: str) -> list[FeedField]:
+    """The fields of a level that `columns` need. The pitch flag is needed in any case."""
+    wanted = (field for field in FEED_FIELDS.values() if field.column in columns or field == _IS_PITCH)
+    return [field for field in wanted if field.level == level]
 
 
-def _plays(
-    documents: DataFrame, fields: Sequence[FeedField], readers: Sequence[_Reader], keep: Sequence[str]
-) -> DataFrame:
-    """One row per play with its `events`; a file without plays keeps a row with no `play_position`.
+def _values_of(columns: Sequence[str]) -> _Reader:
+    return lambda level, holder: [field.value(holder) for field in _fields(columns, level)]
 
-    Values are read at their own level, so a game's are read once and not once per pitch.
-    """
+
+def _of_game(columns: Sequence[str], compute: Callable[[Column], Column]) -> Column:
+    """A one-element array of what `compute` makes of `document`, cut down to the raw values of `columns`."""
 
     def leaves(level: str) -> dict[str, str]:
-        wanted = (*fields, FEED_FIELDS["is_pitch"])
-        return {field.path: "variant" for field in wanted if field.level == level}
+        return {field.path: raw_type(field.data_type) for field in _fields(columns, level)}
 
     play = struct_of({**leaves("play"), _EVENTS: f"array<{struct_of(leaves('event'))}>"})
     game = struct_of({**leaves("game"), _PLAYS: f"array<{play}>"})
-    games = documents.select(*keep, F.try_variant_get("document", "$", game).alias("game")).select(
-        *keep,
-        F.col("game").isNotNull().alias("is_valid"),
-        *_read_level("game", fields, readers),
-        F.col(f"game.{_PLAYS}").alias("plays"),
+    return F.transform(F.array(F.try_variant_get("document", "$", game)), compute)
+
+
+def _plays(documents: DataFrame, columns: Sequence[str], read: _Reader, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per play with its raw `events`; a file without plays keeps a row with no `play_position`.
+
+    Values are read inside the array that is unnested next. So a game's are read once and not once per
+    pitch, and no later filter can be pushed down to where it would walk the document a second time.
+    """
+    game = _of_game(
+        columns,
+        lambda game: F.struct(
+            F.isnotnull(game).alias("is_valid"), *read("game", game), _at(game, _PLAYS).alias("plays")
+        ),
     )
+    plays = F.transform("plays", lambda play: F.struct(*read("play", play), play[_EVENTS].alias("events")))
     return (
-        games.select("*", F.posexplode_outer("plays").alias("play_position", "play"))
-        .select("*", *_read_level("play", fields, readers), F.col(f"play.{_EVENTS}").alias("events"))
+        documents.select("file_path", *keep, F.inline(game))
+        .select("*", F.posexplode_outer(plays).alias("play_position", "play"))
+        .select("*", "play.*")
         .drop("plays", "play")
     )
 
 
-def _events(
-    documents: DataFrame, fields: Sequence[FeedField], readers: Sequence[_Reader], keep: Sequence[str]
-) -> DataFrame:
-    """One row per event; a play without events keeps a row with no `event_position`."""
-    pitch_flag = _read_level("event", [FEED_FIELDS["is_pitch"]], [_typed])
-    return (
-        _plays(documents, fields, readers, keep)
-        .select("*", F.posexplode_outer("events").alias("event_position", "event"))
-        .select("*", *pitch_flag, *_read_level("event", fields, readers))
-        .drop("events", "event")
-    )
+def _faults() -> Column:
+    """The unreadable columns of `document`, each once for every pitch that it affects."""
 
+    def found(level: str, holder: Column) -> Column:
+        return F.array_compact(F.array(*(field.fault(holder) for field in _fields(FEED_FIELDS, level))))
 
-def _events_with_faults(
-    documents: DataFrame, fields: Sequence[FeedField], readers: Sequence[_Reader], keep: Sequence[str]
-) -> DataFrame:
-    """`_events` with `faults`: a pitch's unreadable columns, separated by commas."""
-    unreadable = F.concat_ws(",", *(f"bad_{field.column}" for field in fields))
-    faults = F.when(~F.col("is_valid"), WHOLE_DOCUMENT).when(F.col("is_pitch"), unreadable).otherwise("")
-    return _events(documents, fields, [*readers, _fault], keep).withColumn("faults", faults)
+    def below(own: Column, per_pitch: Column) -> Column:
+        return F.zip_with(per_pitch, F.array_repeat(own, F.array_size(per_pitch)), lambda a, b: F.concat(a, b))
+
+    def in_play(play: Column) -> Column:
+        pitches = _pitches_among(play[_EVENTS])
+        return below(found("play", play), F.transform(pitches, lambda event: found("event", event)))
+
+    def in_game(game: Column) -> Column:
+        per_pitch = F.flatten(F.array_compact(F.transform(_at(game, _PLAYS), in_play)))
+        return F.nvl2(game, F.flatten(below(found("game", game), per_pitch)), F.lit([WHOLE_DOCUMENT]))
+
+    return _of_game(FEED_FIELDS, in_game)[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from moundworks.errors import NoRowsError, require_columns
-from moundworks.functions.values import all_of, count_where, how_many, is_missing, is_nan
+from moundworks.functions.values import count_where, has_values, how_many, is_missing, is_nan
 from moundworks.schema import FASTBALL_TYPES, MODEL_INPUTS, TARGET
 
 
@@ -29,7 +29,7 @@ def feature_frame(
     target_type = pitches.schema[TARGET].dataType
     if not isinstance(target_type, NumericType):
         raise TypeError(f"The label {TARGET} must be numeric but is {target_type.simpleString()}.")
-    complete = fastballs(pitches, season).where(all_of(~is_missing(pitches, name) for name in needed))
+    complete = fastballs(pitches, season).where(has_values(pitches, needed))
     return complete.withColumn(TARGET, F.col(TARGET).cast("double"))
 
 

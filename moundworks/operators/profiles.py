@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.cluster import materialize
 from moundworks.functions.values import utc_day, without_nan
 from moundworks.operators.evaluation import error_moments, merged_moments, with_metrics, with_overall_slice
-from moundworks.operators.ranks import quantile, rank_values, with_value_ranges
+from moundworks.operators.tallies import describe, quantile, tally
 from moundworks.schema import ACTUAL, HAND_INPUTS, NUMERIC_INPUTS, PREDICTED
 
 WINDOW_KEY = ("window_day", "model_version", "slice_name")
@@ -69,17 +69,22 @@ class MonitorSpec:
         ]
 
 
-def numeric_counts(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
-    """How often (`n`) each `value` of each numeric column occurs per window. NaN counts as null."""
-    return _value_counts(predictions, spec, {name: without_nan(name) for name in spec.numeric_columns})
+def numeric_tallies(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
+    """How often each value of each numeric column occurs per window, as `tally` records it."""
+    return tally(predictions.select(*spec.window_key(), *spec.numeric_columns), WINDOW_KEY, spec.numeric_columns)
 
 
-def text_counts(
-    predictions: DataFrame, columns: Sequence[str], spec: MonitorSpec = MonitorSpec()
-) -> DataFrame:
+def text_counts(predictions: DataFrame, columns: Sequence[str], spec: MonitorSpec = MonitorSpec()) -> DataFrame:
     """How often (`n`) each `value` of each of the text `columns` occurs per window."""
-    counts = _value_counts(predictions, spec, {name: F.col(name).cast("string") for name in columns})
-    return counts.withColumn("value", F.col("value").cast("string"))
+    names = F.lit(list(columns)).cast("array<string>")
+    texts = F.array(*(F.col(name).cast("string") for name in columns)).cast("array<string>")
+    return (
+        predictions.select(*spec.window_key(), texts.alias("texts"))
+        .select(*WINDOW_KEY, F.posexplode("texts").alias("position", "value"))
+        .groupBy(*WINDOW_KEY, "position", "value")
+        .agg(F.count("*").alias("n"))
+        .select(*WINDOW_KEY, F.get(names, "position").alias("column_name"), "value", "n")
+    )
 
 
 def window_moments(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
@@ -87,28 +92,19 @@ def window_moments(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) ->
     return predictions.groupBy(*spec.window_key()).agg(*error_moments(spec.prediction, spec.label))
 
 
-def numeric_distributions(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
-    """`numeric_counts`, stored and cut into value ranges, as exact profiles and drift take them."""
-    return with_value_ranges(materialize(numeric_counts(predictions, spec), "value-counts"))
-
-
-def numeric_profile(distributions: DataFrame) -> DataFrame:
-    """Counts, range, mean, standard deviation and exact quartiles per window and column."""
-    value, rows, values = F.col("value"), F.sum("n"), F.max("n_total")
-    variation = F.sum(F.col("n") * (value - F.col("n_mean")) ** 2)
-    return (
-        rank_values(with_overall_slice(distributions), COLUMN_KEY)
-        .groupBy(*COLUMN_KEY)
-        .agg(
-            rows.alias("n_rows"),
-            (rows - values).alias("n_null"),
-            F.count(value).alias("n_distinct"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.max("n_mean").alias("mean_value"),
-            F.sqrt(F.try_divide(variation, values - 1)).alias("std_value"),
-            *(quantile(share).alias(name) for name, share in QUARTILES.items()),
-        )
+def numeric_profile(tallies: DataFrame) -> DataFrame:
+    """Counts, range, mean, standard deviation and exact quartiles from stored `numeric_tallies`."""
+    shares = [Fraction(share) for share in (0, *QUARTILES.values(), 1)]
+    return describe(with_overall_slice(tallies), COLUMN_KEY, shares).select(
+        *COLUMN_KEY,
+        (F.col("n_values") + F.col("n_null")).alias("n_rows"),
+        "n_null",
+        "n_distinct",
+        F.array_min("at_floor").alias("min_value"),
+        F.array_max("at_floor").alias("max_value"),
+        "mean_value",
+        "std_value",
+        *(quantile(shares, Fraction(share)).alias(name) for name, share in QUARTILES.items()),
     )
 
 
@@ -169,14 +165,3 @@ def window_quality(moments: DataFrame) -> DataFrame:
     return with_metrics(merged).select(
         *WINDOW_KEY, "n_rows", "n_labelled", unlabelled, "mean_predicted", "rmse", "mae", "r2"
     )
-
-
-def _value_counts(predictions: DataFrame, spec: MonitorSpec, values: dict[str, Column]) -> DataFrame:
-    names = F.lit(list(values)).cast("array<string>")
-    return (
-        predictions.select(*spec.window_key(), F.array(*values.values()).alias("values"))
-        .select(*WINDOW_KEY, F.posexplode("values").alias("position", "value"))
-        .groupBy(*WINDOW_KEY, "position", "value")
-        .agg(F.count("*").alias("n"))
-        .select(*WINDOW_KEY, F.get(names, "position").alias("column_name"), "value", "n")
-    )

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.cluster import lookup_side
+from moundworks.cluster import lookup_side, materialize
 from moundworks.errors import require_columns
-from moundworks.functions.values import all_of, count_where, how_many, is_missing
+from moundworks.functions.values import count_where, has_values, how_many, is_missing
 from moundworks.models.model import Model, TreeModel, feature_matrix
 from moundworks.models.registry import CHAMPION, AliasedModel
 from moundworks.operators import evaluation
@@ -24,6 +24,11 @@ def with_prediction(rows: DataFrame, model: Model) -> DataFrame:
     return rows.withColumns({PREDICTED: model.prediction(rows), ACTUAL: F.col(TARGET).try_cast("double")})
 
 
+def stored_pairs(rows: DataFrame, model: Model) -> DataFrame:
+    """The predicted and actual value of every row, computed once for steps that read them repeatedly."""
+    return materialize(with_prediction(rows, model).select(PREDICTED, ACTUAL), "pairs")
+
+
 def measure(rows: DataFrame, model: Model, prefix: str) -> dict[str, float | None]:
     """The model's metrics on `rows`, named `<prefix>_rmse`, `<prefix>_mae` and `<prefix>_r2`."""
     metrics = evaluation.regression_metrics(with_prediction(rows, model)).first()
@@ -150,7 +155,7 @@ def signature_check(pitches: DataFrame, versions: DataFrame) -> DataFrame:
         status = "no_signature" if not inputs else "missing_inputs" if absent else "ok"
         complete = F.lit(None).cast("bigint")
         if status == "ok":
-            complete = count_where(all_of(~is_missing(pitches, name) for name in sorted(set(inputs))))
+            complete = count_where(has_values(pitches, sorted(set(inputs))))
         reports.append(
             F.struct(
                 F.lit(number).cast("bigint").alias("version_number"),

@@ -33,8 +33,7 @@ def calibration_deciles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def champion_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """The champion's calibration curve on the held-out season."""
-    model = champion(spark, data_dir).model
-    return calibration_curve(scoring.with_prediction(_held_out(spark, data_dir), model))
+    return calibration_curve(scoring.stored_pairs(_held_out(spark, data_dir), champion(spark, data_dir).model))
 
 
 def compare_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:

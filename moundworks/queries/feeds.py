@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moundworks.operators import feeds
 from moundworks.operators.schedule import pending_games, scheduled_games
+from moundworks.queries.tables import game_feeds
 from moundworks.schema import SCORING_SEASON, TRAIN_SEASON
 from moundworks.sources.parquet import read_table
 
@@ -42,4 +43,4 @@ def feed_yield_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feeds.parse_feeds(read_table(spark, data_dir, "game_feeds"))
+    return feeds.parse_feeds(game_feeds(spark, data_dir))

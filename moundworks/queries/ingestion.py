@@ -11,6 +11,7 @@ from moundworks.cluster import small_frame
 from moundworks.errors import TableExistsError
 from moundworks.operators.summaries import season_type_summary
 from moundworks.plans.ingestion import import_release, imported_coverage, ingest_feeds
+from moundworks.queries.tables import arriving_game_feeds, pitch_history
 from moundworks.schema import (
     BRONZE_TABLE,
     IDENTITY_COLUMNS,
@@ -22,7 +23,7 @@ from moundworks.schema import (
     TRAIN_SEASON,
 )
 from moundworks.sources.namespace import Namespace
-from moundworks.sources.parquet import read_table, stream_table
+from moundworks.sources.parquet import read_table
 from moundworks.sources.raw_files import land_files, stream_feed_files
 from moundworks.sources.release_csv import conform, read_release, reconcile_schema
 from moundworks.streaming.change_feed import publish_changes
@@ -48,7 +49,7 @@ def bronze_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_append_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after streaming the game feeds into bronze and bronze into silver."""
     namespace = Namespace.fresh(spark, "silver")
-    append_bronze(namespace, stream_table(spark, data_dir, "game_feeds"))
+    append_bronze(namespace, arriving_game_feeds(spark, data_dir))
     append_silver(namespace)
     return namespace.read(SILVER_TABLE).select(*SILVER_COLUMNS)
 
@@ -81,7 +82,7 @@ def ingest_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_games_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pitches that remain once each game's newest valid file has replaced its earlier ones."""
     namespace = Namespace.fresh(spark, "refresh")
-    append_bronze(namespace, stream_table(spark, data_dir, "game_feeds"))
+    append_bronze(namespace, arriving_game_feeds(spark, data_dir))
     current = refresh_games(namespace, namespace.stream(BRONZE_TABLE))
     return current.select(*PITCH_KEY, "pitch_type", "release_speed", TARGET, "file_path")
 
@@ -100,14 +101,14 @@ def release_csv_conform(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def release_schema_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the types that the export's values suggest differ from those of the pitch history."""
-    canonical_types = dict(read_table(spark, data_dir, "pitch_history").dtypes)
+    canonical_types = dict(pitch_history(spark, data_dir).dtypes)
     return reconcile_schema(_release_text(spark, data_dir), canonical_types)
 
 
 def guarded_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """A publishing drill: create a table, be refused its replacement, then replace it on purpose."""
     namespace, table = Namespace.fresh(spark, "publishing"), "season_pitches"
-    history = read_table(spark, data_dir, "pitch_history")
+    history = pitch_history(spark, data_dir)
     first = history.where(F.col("season") == TRAIN_SEASON)
     second = history.where(F.col("season") == SCORING_SEASON).select(*IDENTITY_COLUMNS)
 
@@ -126,7 +127,7 @@ def guarded_table_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pitch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored feed of the pitches that each load inserted, updated or deleted."""
-    return publish_changes(Namespace.fresh(spark, "changes"), read_table(spark, data_dir, "pitch_history"))
+    return publish_changes(Namespace.fresh(spark, "changes"), pitch_history(spark, data_dir))
 
 
 def _release_text(spark: SparkSession, data_dir: str) -> DataFrame:

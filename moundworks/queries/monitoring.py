@@ -25,7 +25,7 @@ _CHANGE = ("previous_day", "delta_mean", "ks")
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact profile of every numeric input, the prediction and the label."""
-    return profiles.numeric_profile(profiles.numeric_distributions(prediction_log(spark, data_dir)))
+    return profiles.numeric_profile(_numeric_tallies(spark, data_dir))
 
 
 def numeric_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,8 @@ def numeric_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the mix of pitch types and hands differs from the day before."""
-    counts = profiles.text_counts(prediction_log(spark, data_dir), _SPEC.categories)
-    shifts = drift.categorical_drift(materialize(counts, "category-counts"))
+    counts = materialize(profiles.text_counts(prediction_log(spark, data_dir), _SPEC.categories), "categories")
+    shifts = drift.categorical_drift(counts, drift.day_pairs(counts))
     return shifts.select(*DRIFT_KEY, "n_categories", "total_variation", "psi")
 
 
@@ -112,5 +112,10 @@ def feeds_to_monitoring(spark: SparkSession, data_dir: str, search: Search = PRO
     )
 
 
+def _numeric_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(profiles.numeric_tallies(prediction_log(spark, data_dir)), "tallies")
+
+
 def _numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drift.numeric_drift(profiles.numeric_distributions(prediction_log(spark, data_dir)))
+    tallies = _numeric_tallies(spark, data_dir)
+    return drift.numeric_drift(tallies, drift.day_pairs(tallies))

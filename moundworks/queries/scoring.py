@@ -9,7 +9,7 @@ from moundworks.operators import scoring, summaries
 from moundworks.operators.feeds import silver_pitches
 from moundworks.operators.population import fastballs
 from moundworks.plans.scoring import score_backlog, score_season
-from moundworks.queries.tables import aliased_models, champion, pitch_history, prediction_log
+from moundworks.queries.tables import aliased_models, arriving_game_feeds, champion, pitch_history, prediction_log
 from moundworks.schema import ACTUAL, PITCH_KEY, PREDICTED, PREDICTIONS_TABLE, SCORING_SEASON
 from moundworks.sources.namespace import Namespace
 from moundworks.sources.parquet import read_table, stream_table
@@ -49,7 +49,7 @@ def score_new_pitches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_raw_feeds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions straight from arriving game files: flatten, gate, derive and score in one stream."""
-    arrivals = silver_pitches(bronze_rows(stream_table(spark, data_dir, "game_feeds")))
+    arrivals = silver_pitches(bronze_rows(arriving_game_feeds(spark, data_dir)))
     namespace = Namespace.fresh(spark, "raw_scoring")
     scored = score_new_pitches(namespace, arrivals, champion(spark, data_dir), keep=["file_path"])
     return scored.select("file_path", *PITCH_KEY, "pitcher_id", "pitch_type", PREDICTED, ACTUAL, "model_version")

@@ -4,8 +4,19 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moundworks.cluster import spread
 from moundworks.models.registry import AliasedModel, resolve_alias, resolve_aliases
-from moundworks.sources.parquet import read_table
+from moundworks.sources.parquet import read_table, stream_table
+
+
+def game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per raw game file. JSON compresses so well that even a small table is work for all cores."""
+    return spread(read_table(spark, data_dir, "game_feeds"))
+
+
+def arriving_game_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """`game_feeds` as a stream."""
+    return spread(stream_table(spark, data_dir, "game_feeds"), read_table(spark, data_dir, "game_feeds"))
 
 
 def pitch_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,6 @@ from moundworks.errors import require_columns
 from moundworks.functions.values import MICROS_PER_DAY
 from moundworks.operators import drift, profiles
 from moundworks.operators.profiles import WINDOW_KEY, MonitorSpec
-from moundworks.operators.ranks import with_value_ranges
 from moundworks.sources.namespace import Namespace
 from moundworks.storage import SharedPath
 
@@ -32,7 +31,7 @@ INPUT_LOG = "INPUT"
 
 LOOKBACK_DAYS = 30
 
-_MOMENTS, _NUMBERS, _TEXTS = "error_moments", "numeric_counts", "text_counts"
+_MOMENTS, _NUMBERS, _TEXTS = "error_moments", "numeric_tallies", "text_counts"
 
 
 class Monitor:
@@ -75,7 +74,7 @@ class Monitor:
             rows = rows.where(time >= latest - self.lookback_days * MICROS_PER_DAY)
         summaries = {
             _MOMENTS: profiles.window_moments(rows, self.spec),
-            _NUMBERS: profiles.numeric_counts(rows, self.spec),
+            _NUMBERS: profiles.numeric_tallies(rows, self.spec),
             _TEXTS: profiles.text_counts(rows, self.spec.text_columns, self.spec),
         }
         spark = self.namespace.spark
@@ -129,7 +128,7 @@ class Monitor:
         rows = (
             profiles.window_quality(read(_MOMENTS))
             .withColumn("column_name", F.lit(WHOLE_TABLE))
-            .unionByName(profiles.numeric_profile(with_value_ranges(read(_NUMBERS))), allowMissingColumns=True)
+            .unionByName(profiles.numeric_profile(read(_NUMBERS)), allowMissingColumns=True)
             .unionByName(profiles.text_profile(read(_TEXTS)), allowMissingColumns=True)
         )
         self._replace_days(rows.withColumn("log_type", F.lit(INPUT_LOG)), self.profile_table)
@@ -144,7 +143,7 @@ class Monitor:
         read = partial(self._summaries, calendar=calendar, days=needed)
         pairs = pairs.where(F.col("window_day").isin(*affected))
         categories = read(_TEXTS).where(F.col("column_name").isin(*self.spec.categories))
-        rows = drift.numeric_drift(with_value_ranges(read(_NUMBERS)), pairs).unionByName(
+        rows = drift.numeric_drift(read(_NUMBERS), pairs).unionByName(
             drift.categorical_drift(categories, pairs), allowMissingColumns=True
         )
         self._replace_days(rows, self.drift_table)
