@@ -89,8 +89,9 @@ def train_candidate(
     pitches: DataFrame,
     season: int = TRAIN_SEASON,
     search: Search = PRODUCTION_SEARCH,
+    environment: str = "dev",
     workflow: str = "candidate_training",
 ) -> TrainingReport:
     """Train as in production, but register the version as a candidate and leave every alias alone."""
     tags = {"promotion_status": "candidate"}
-    return train_and_register(namespace, pitches, season, search, alias="", workflow=workflow, tags=tags)
+    return train_and_register(namespace, pitches, season, search, environment, alias="", workflow=workflow, tags=tags)

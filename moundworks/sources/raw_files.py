@@ -20,6 +20,10 @@ from moundworks.storage import SharedPath
 
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Object stores take no modification time and local disks report only milliseconds. A time that would be
+# lost goes into the stored name instead, as microseconds: `<name>@<micros>.json`.
+_TIME_IN_NAME = r"@(-?\d+)(?=\.json\z)"
+
 
 def game_file_path(season: Column, game_pk: Column) -> Column:
     """Where the first fetch of a game lands, relative to the raw folder."""
@@ -30,7 +34,7 @@ def land_files(files: DataFrame, folder: str) -> int:
     """Write each row's `body` to its relative `file_path` in `folder`; return how many were new.
 
     The executors do the writing. A file that has landed is left alone, so reruns and retried tasks
-    change nothing. A `file_modification_time` column is kept where the file system allows it.
+    change nothing. A `file_modification_time` column is what `stream_feed_files` later reports.
     """
     spark = files.sparkSession
     ship_package(spark)
@@ -56,9 +60,10 @@ def stream_feed_files(spark: SparkSession, raw_folder: str, files_per_batch: int
         .option("pathGlobFilter", "*.json")
         .load(f"{raw_folder}/season=*")
     )
+    named_time = F.timestamp_micros(F.regexp_extract("path", _TIME_IN_NAME, 1).try_cast("bigint"))
     return files.select(
-        F.substring_index("path", "/", -2).alias("file_path"),
-        F.col("modificationTime").alias("file_modification_time"),
+        F.regexp_replace(F.substring_index("path", "/", -2), _TIME_IN_NAME, "").alias("file_path"),
+        F.coalesce(named_time, "modificationTime").alias("file_modification_time"),
         F.col("content").cast("string").alias("body"),
     )
 
@@ -79,6 +84,9 @@ def _land_file(files: fs.FileSystem, root: PurePosixPath, name: str, body: bytes
     if relative.is_absolute() or ".." in relative.parts:
         raise ValueError(f"The file path {name!r} leads out of the target folder.")
     target = root / relative
+    keeps_time = micros is not None and micros % 1000 == 0 and isinstance(files, fs.LocalFileSystem)
+    if micros is not None and not keeps_time:
+        target = target.with_stem(f"{target.stem}@{micros}")
     if files.get_file_info(str(target)).type != fs.FileType.NotFound:
         return False
     # Readers skip names that start with a dot, so they never see half a file.
@@ -86,7 +94,7 @@ def _land_file(files: fs.FileSystem, root: PurePosixPath, name: str, body: bytes
     files.create_dir(str(target.parent))
     with files.open_output_stream(draft, compression=None) as stream:
         stream.write(body)
-    if micros is not None and isinstance(files, fs.LocalFileSystem):
+    if keeps_time:
         os.utime(draft, ns=(micros * 1000, micros * 1000))
     files.move(draft, str(target))
     return True

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +32,18 @@ def data_members(members: DataFrame) -> DataFrame:
     return members.where(name.rlike(r"(?i)\.csv\z") & ~name.startswith("__MACOSX"))
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV files that share a header, every field as text. Empty and lacking fields are null."""
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the data files below `folder`, which share a header, every field as text.
+
+    Empty and lacking fields are null. Spark passes over `__MACOSX` by itself, as a hidden folder.
+    """
+    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
+    try:
+        return reader.csv(folder, header=True, escape='"', enforceSchema=False)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise NoRowsError(f"There is no CSV data file in {folder}.") from error
+        raise
 
 
 def read_release(members: DataFrame) -> DataFrame:
