@@ -97,6 +97,8 @@ class Namespace:
 
     def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Add `rows`, matched by column name, creating the table if it is absent."""
+        if self._belongs_to_stream(table):
+            raise TableExistsError(f"{self.qualified(table)} belongs to a stream, whose log would hide these rows.")
         self.create(table, rows.schema, partition_by)
         columns = self.read(table).columns
         require_columns(rows, columns, self.qualified(table))
@@ -131,9 +133,11 @@ class Namespace:
 
         The table belongs to the stream: its commit log would hide rows written in any other way.
         """
-        if self.exists(table) and not SharedPath(self.spark, self._progress(table)).exists():
-            if not self.read(table).isEmpty():
-                raise TableExistsError(f"{self.qualified(table)} holds rows that this stream did not write.")
+        has_progress = SharedPath(self.spark, self._progress(table)).exists()
+        if has_progress and not self._belongs_to_stream(table):
+            raise TableExistsError(f"{self.qualified(table)} was replaced since this stream last wrote to it.")
+        if not has_progress and self.exists(table) and not self.read(table).isEmpty():
+            raise TableExistsError(f"{self.qualified(table)} holds rows that this stream did not write.")
         self.create(table, stream.schema, partition_by)
         writer = self._until_caught_up(stream, table).format("parquet").partitionBy(*partition_by)
         writer.start(self.path(table)).awaitTermination()
@@ -153,6 +157,9 @@ class Namespace:
         writer = self._until_caught_up(stream, consumer).outputMode(output_mode)
         writer.foreachBatch(handle).start().awaitTermination()
 
+    def _belongs_to_stream(self, table: str) -> bool:
+        return SharedPath(self.spark, self.path(table, "_spark_metadata")).exists()
+
     def _progress(self, consumer: str) -> str:
         return self.path("stream-progress", consumer)
 

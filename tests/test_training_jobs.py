@@ -46,11 +46,13 @@ def rmse(rows):
 
 
 def test_first_attempts_beat_the_training_mean(spark, folder):
+    # These models do not see the hand, whose effect adds a variance of 2 to the labels' noise of 1.
+    unavoidable_rmse = np.sqrt(2 + 1) / 100
     attempts = training.season_holdout_attempts(spark, folder).orderBy("attempt").collect()
     assert [(row.n_inputs, row.trees) for row in attempts] == [(5, 250), (9, 350)] + [(9, 400)] * 4
     for row in attempts:
         assert (row.train_rows, row.test_rows) == (DEVELOPMENT_ROWS, TEST_ROWS + 1)
-        assert row.mae < row.rmse < 0.75 * row.constant_rmse and row.correlation > 0.65
+        assert row.mae < row.rmse < 1.2 * unavoidable_rmse < row.constant_rmse and row.correlation > 0.65
 
 
 def test_the_baseline_reports_the_error_of_its_validation_rows(spark, folder):
