@@ -8,8 +8,9 @@ import threading
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from importlib import resources
 from typing import Any, TypeVar
 
@@ -107,6 +108,19 @@ def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once:
             pool.shutdown(cancel_futures=True)
 
 
+@contextmanager
+def with_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Within the block, give these values to those of the settings that the user has not set."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers, also where it is not installed."""
     with _shipping:

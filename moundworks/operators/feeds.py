@@ -7,7 +7,7 @@ Unnesting needs no shuffle and works the same on streams.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from functools import reduce
 from operator import getitem
 from typing import NamedTuple
@@ -103,8 +103,8 @@ PLAY_COLUMNS = ("game_pk", "at_bat_index", "inning", "pitcher_id", "batter_id",
 
 _IS_PITCH = FEED_FIELDS["is_pitch"]
 
-# Gives the columns to take from a game, play or event, which is passed along with the name of its level.
-_Reader = Callable[[str, Column], list[Column]]
+# Makes columns of some fields of a game, play or event. It gets the level's name, the struct and the fields.
+_Reader = Callable[[str, Column, Sequence[FeedField]], list[Column]]
 
 
 def parse_feeds(files: DataFrame) -> DataFrame:
@@ -120,8 +120,8 @@ def game_value(column: str) -> Column:
 
 def explode_plays(documents: DataFrame, columns: Sequence[str] = PLAY_COLUMNS) -> DataFrame:
     """One row per play with game and play `columns`, its place in the list and its event count."""
-    plays = _plays(documents, columns, _values_of(columns)).where(F.col("play_position").isNotNull())
-    return plays.select("file_path", "play_position", *columns, _length("events").alias("n_events"))
+    plays = _plays(documents, columns, [_read_values]).where(F.col("play_position").isNotNull())
+    return plays.select("file_path", "play_position", *columns, F.zeroifnull(F.array_size("events")).alias("n_events"))
 
 
 def flatten_pitches(
@@ -136,13 +136,12 @@ def flatten_pitches(
     either fails the job, naming the file and the columns.
     """
     if strict:
-        faults = F.array_join(F.array_distinct(_faults()), ", ")
-        failure = F.raise_error(F.format_string("Cannot read %s in %s", faults, "file_path"))
-        documents = documents.withColumn("document", F.when(faults != "", failure).otherwise(F.col("document")))
-    read = _values_of(columns)
-    pitches = F.transform(_pitches_among(F.col("events")), lambda event: F.struct(*read("event", event)))
-    plays = _plays(documents, columns, read, keep)
-    return plays.select("*", F.inline(pitches)).select(*columns, "file_path", *keep)
+        events = _events(documents, FEED_FIELDS, [_read_values, _read_faults], keep).withColumn("faults", _faults())
+        failure = F.raise_error(F.format_string("Cannot read %s in %s", "faults", "file_path"))
+        is_pitch = F.when(F.col("faults") != "", failure).otherwise(F.col("is_pitch"))
+    else:
+        events, is_pitch = _events(documents, columns, [_read_values], keep), F.col("is_pitch")
+    return events.where(is_pitch).select(*columns, "file_path", *keep)
 
 
 def silver_pitches(documents: DataFrame, strict: bool = False) -> DataFrame:
@@ -157,7 +156,8 @@ def value_errors(documents: DataFrame, strict: bool = False) -> DataFrame:
     With `strict`, any such finding is raised instead.
     """
     errors = (
-        documents.select("file_path", F.explode(_faults()).alias("column_name"))
+        _events(documents, FEED_FIELDS, [_read_faults])
+        .select("file_path", F.explode(F.regexp_extract_all(_faults(), F.lit("[^,]+"), 0)).alias("column_name"))
         .groupBy("file_path", "column_name")
         .agg(F.count("*").alias("n_bad"))
     )
@@ -168,13 +168,9 @@ def value_errors(documents: DataFrame, strict: bool = False) -> DataFrame:
 
 def yield_audit(documents: DataFrame) -> DataFrame:
     """For every file, how many plays, events and pitches it holds and how many reach silver."""
-    read = _values_of(GATE_COLUMNS)
-    events = F.transform("events", lambda event: F.struct(*read("event", event)))
     opens_play = F.col("play_position").isNotNull() & (F.coalesce("event_position", F.lit(0)) == 0)
     return (
-        _plays(documents, GATE_COLUMNS, read)
-        .select("*", F.posexplode_outer(events).alias("event_position", "event"))
-        .select("*", "event.*")
+        _events(documents, GATE_COLUMNS, [_read_values])
         .groupBy("file_path", "is_valid")
         .agg(
             count_where(opens_play).alias("plays"),
@@ -189,71 +185,65 @@ def _at(holder: Column, path: str) -> Column:
     return reduce(getitem, path.split("."), holder)
 
 
-def _length(array: str) -> Column:
-    return F.coalesce(F.array_size(array), F.lit(0))
+def _read_values(level: str, holder: Column, fields: Sequence[FeedField]) -> list[Column]:
+    return [field.value(holder) for field in fields]
 
 
-def _pitches_among(events: Column) -> Column:
-    return F.filter(events, _IS_PITCH.value)
+def _read_faults(level: str, holder: Column, fields: Sequence[FeedField]) -> list[Column]:
+    return [F.concat_ws(",", *(field.fault(holder) for field in fields)).alias(f"{level}_faults")]
 
 
-def _fields(columns: Sequence[str], level: str) -> list[FeedField]:
-    """The fields of a level that `columns` need. The pitch flag is needed in any case."""
-    wanted = (field for field in FEED_FIELDS.values() if field.column in columns or field == _IS_PITCH)
-    return [field for field in wanted if field.level == level]
-
-
-def _values_of(columns: Sequence[str]) -> _Reader:
-    return lambda level, holder: [field.value(holder) for field in _fields(columns, level)]
+def _faults() -> Column:
+    """What `_read_faults` found wrong with a file or a pitch, separated by commas."""
+    unreadable = F.concat_ws(",", "game_faults", "play_faults", "event_faults")
+    return F.when(~F.col("is_valid"), WHOLE_DOCUMENT).when(F.col("is_pitch"), unreadable)
 
 
-def _of_game(columns: Sequence[str], compute: Callable[[Column], Column]) -> Column:
-    """A one-element array of what `compute` makes of `document`, cut down to the raw values of `columns`."""
+def _fields(columns: Collection[str], level: str) -> list[FeedField]:
+    return [FEED_FIELDS[column] for column in columns if FEED_FIELDS[column].level == level]
 
-    def leaves(level: str) -> dict[str, str]:
-        return {field.path: raw_type(field.data_type) for field in _fields(columns, level)}
 
-    play = struct_of({**leaves("play"), _EVENTS: f"array<{struct_of(leaves('event'))}>"})
-    game = struct_of({**leaves("game"), _PLAYS: f"array<{play}>"})
-    return F.transform(F.array(F.try_variant_get("document", "$", game)), compute)
+def _read(level: str, holder: Column, columns: Collection[str], readers: Sequence[_Reader]) -> list[Column]:
+    return [made for read in readers for made in read(level, holder, _fields(columns, level))]
 
 
-def _plays(documents: DataFrame, columns: Sequence[str], read: _Reader, keep: Sequence[str] = ()) -> DataFrame:
+def _plays(
+    documents: DataFrame, columns: Collection[str], readers: Sequence[_Reader], keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per play with its raw `events`; a file without plays keeps a row with no `play_position`.
 
     Values are read inside the array that is unnested next. So a game's are read once and not once per
     pitch, and no later filter can be pushed down to where it would walk the document a second time.
     """
-    game = _of_game(
-        columns,
-        lambda game: F.struct(
-            F.isnotnull(game).alias("is_valid"), *read("game", game), _at(game, _PLAYS).alias("plays")
-        ),
-    )
-    plays = F.transform("plays", lambda play: F.struct(*read("play", play), play[_EVENTS].alias("events")))
-    return (
-        documents.select("file_path", *keep, F.inline(game))
-        .select("*", F.posexplode_outer(plays).alias("play_position", "play"))
-        .select("*", "play.*")
-        .drop("plays", "play")
-    )
 
+    def leaves(level: str) -> dict[str, str]:
+        return {field.path: raw_type(field.data_type) for field in _fields(columns, level)}
 
-def _faults() -> Column:
-    """The unreadable columns of `document`, each once for every pitch that it affects."""
-
-    def found(level: str, holder: Column) -> Column:
-        return F.array_compact(F.array(*(field.fault(holder) for field in _fields(FEED_FIELDS, level))))
+    def from_game(game: Column) -> Column:
+        values = _read("game", game, columns, readers)
+        return F.struct(F.isnotnull(game).alias("is_valid"), *values, _at(game, _PLAYS).alias("plays"))
 
-    def below(own: Column, per_pitch: Column) -> Column:
-        return F.zip_with(per_pitch, F.array_repeat(own, F.array_size(per_pitch)), lambda a, b: F.concat(a, b))
+    def from_play(play: Column) -> Column:
+        return F.struct(*_read("play", play, columns, readers), play[_EVENTS].alias("events"))
 
-    def in_play(play: Column) -> Column:
-        pitches = _pitches_among(play[_EVENTS])
-        return below(found("play", play), F.transform(pitches, lambda event: found("event", event)))
+    play_type = struct_of({**leaves("play"), _EVENTS: f"array<{struct_of(leaves('event'))}>"})
+    game = F.try_variant_get("document", "$", struct_of({**leaves("game"), _PLAYS: f"array<{play_type}>"}))
+    return (
+        documents.select("file_path", *keep, F.inline(F.transform(F.array(game), from_game)))
+        .select("*", F.posexplode_outer(F.transform("plays", from_play)).alias("play_position", "play"))
+        .select("*", "play.*")
+        .drop("plays", "play")
+    )
 
-    def in_game(game: Column) -> Column:
-        per_pitch = F.flatten(F.array_compact(F.transform(_at(game, _PLAYS), in_play)))
-        return F.nvl2(game, F.flatten(below(found("game", game), per_pitch)), F.lit([WHOLE_DOCUMENT]))
 
-    return _of_game(FEED_FIELDS, in_game)[0]
+def _events(
+    documents: DataFrame, columns: Collection[str], readers: Sequence[_Reader], keep: Sequence[str] = ()
+) -> DataFrame:
+    """One row per event with `is_pitch`; a play without events keeps a row with no `event_position`."""
+    event, others = F.col("event"), [column for column in columns if column != _IS_PITCH.column]
+    return (
+        _plays(documents, [*others, _IS_PITCH.column], readers, keep)
+        .select("*", F.posexplode_outer("events").alias("event_position", "event"))
+        .select("*", _IS_PITCH.value(event), *_read("event", event, others, readers))
+        .drop("events", "event")
+    )

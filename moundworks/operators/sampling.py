@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundworks.cluster import materialize
+from moundworks.cluster import materialize, small_frame
 from moundworks.functions.values import seeded_draw
 from moundworks.operators.splits import HOLDOUT_SHARE, TEST, TRAIN
 from moundworks.schema import SEED
@@ -17,7 +19,8 @@ from moundworks.schema import SEED
 PLOT_SAMPLE_ROWS = 2_000
 
 COPIES_PER_RUN = 10_000
-_BITS_PER_STEP = 8
+_SAMPLE_BUCKETS = 2**18
+_BITS_PER_STEP = 16
 
 
 def with_row_draw(rows: DataFrame, purpose: str, seed: int = SEED) -> DataFrame:
@@ -43,8 +46,27 @@ def with_row_draw(rows: DataFrame, purpose: str, seed: int = SEED) -> DataFrame:
 
 
 def capped_sample(rows: DataFrame, size: int = PLOT_SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
-    """`size` rows drawn uniformly without replacement, or all rows if there are fewer."""
-    return with_row_draw(rows, "sample", seed).orderBy("draw").limit(size).drop("draw")
+    """`size` of the `population_rows`, drawn uniformly without replacement, or all if there are fewer.
+
+    Rows are counted per hash bucket, and a draw among all positions settles how many come from each.
+    Only the rows of those buckets, under a hundredth of a large table, are then shuffled.
+    """
+    hashed = rows.withColumn("bucket", F.pmod(seeded_draw("bucket", seed, *rows.columns), F.lit(_SAMPLE_BUCKETS)))
+    buckets, sizes = _sorted_counts(hashed, F.col("bucket"))
+    population = int(sizes.sum())
+    positions = np.random.default_rng(seed).choice(population, min(size, population), replace=False)
+    quotas = Counter(buckets[np.searchsorted(sizes.cumsum(), positions, "right")].tolist())
+
+    per_bucket = ({"bucket": bucket, "quota": quota} for bucket, quota in quotas.items())
+    chosen = hashed.join(F.broadcast(small_frame(rows.sparkSession, per_bucket, "bucket bigint, quota int")), "bucket")
+    place = F.row_number().over(Window.partitionBy("bucket").orderBy("draw"))
+    return (
+        with_row_draw(chosen, "sample", seed)
+        .withColumn("place", place)
+        # The constant bound lets each task drop rows before the shuffle, however full a bucket is.
+        .where((F.col("place") <= max(quotas.values(), default=0)) & (F.col("place") <= F.col("quota")))
+        .select(*rows.columns, F.lit(population).cast("bigint").alias("population_rows"))
+    )
 
 
 def exact_holdout(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEED) -> DataFrame:
@@ -62,17 +84,22 @@ def exact_holdout(rows: DataFrame, share: float = HOLDOUT_SHARE, seed: int = SEE
 def _bound_of_lowest(drawn: DataFrame, wanted: int) -> int:
     """A number that exactly `wanted` draws do not exceed, found without sorting the draws.
 
-    Each step counts the draws by their next eight bits and descends into the count that crosses
-    `wanted`. A trillion rows take about five scans of this one column.
+    Each step counts the draws by their next 16 bits and descends into the count that crosses `wanted`.
+    A trillion rows take three scans of this one column.
     """
     candidates = drawn
     for shift in range(64 - _BITS_PER_STEP, -1, -_BITS_PER_STEP):
         leading_bits = F.shiftright("draw", shift)
-        for bits, rows in sorted(candidates.groupBy(leading_bits).count().collect()):
-            if rows >= wanted:
-                break
-            wanted -= rows
-        if rows == wanted:
-            return ((bits + 1) << shift) - 1
-        candidates = drawn.where(leading_bits == bits)
+        prefixes, sizes = _sorted_counts(candidates, leading_bits)
+        crossing = np.searchsorted(sizes.cumsum(), wanted)
+        prefix, wanted = int(prefixes[crossing]), wanted - sizes[:crossing].sum()
+        if sizes[crossing] == wanted:
+            return ((prefix + 1) << shift) - 1
+        candidates = drawn.where(leading_bits == prefix)
     raise RuntimeError("Two rows at the edge of the holdout drew the same number; use another seed.")
+
+
+def _sorted_counts(rows: DataFrame, bits: Column) -> tuple[np.ndarray, np.ndarray]:
+    """The values that some `bits` of a hash take, ascending, and the number of rows with each."""
+    counts = rows.groupBy(bits.alias("bits")).count().toArrow().sort_by("bits")
+    return counts["bits"].to_numpy(), counts["count"].to_numpy()

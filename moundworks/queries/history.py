@@ -93,5 +93,4 @@ def holdout_split_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The random sample of at most 2,000 test rows that explanations are plotted on."""
     features = feature_frame(pitch_history(spark, data_dir), SCORING_SEASON)
-    sample = capped_sample(features.select(*PITCH_KEY, "game_date", *MODEL_INPUTS))
-    return sample.withColumn("population_rows", F.lit(features.count()).cast("bigint"))
+    return capped_sample(features.select(*PITCH_KEY, "game_date", *MODEL_INPUTS))

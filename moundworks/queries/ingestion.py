@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundworks.cluster import small_frame
+from moundworks.cluster import small_frame, spread
 from moundworks.errors import TableExistsError
 from moundworks.operators.summaries import season_type_summary
 from moundworks.plans.ingestion import import_release, imported_coverage, ingest_feeds
@@ -131,4 +131,4 @@ def pitch_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _release_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_release(read_table(spark, data_dir, "release_files"))
+    return read_release(spread(read_table(spark, data_dir, "release_files")))

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from moundworks.cluster import scratch_path
+from moundworks.cluster import scratch_path, with_defaults
 from moundworks.errors import MissingTableError, TableExistsError, require_columns
 from moundworks.sources.parquet import BATCH_BYTES, file_stream_reader
 from moundworks.storage import SharedPath
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class Namespace:
     """A schema of Parquet tables, each in the folder of its name below `location`.
@@ -139,8 +141,8 @@ class Namespace:
         if not has_progress and self.exists(table) and not self.read(table).isEmpty():
             raise TableExistsError(f"{self.qualified(table)} holds rows that this stream did not write.")
         self.create(table, stream.schema, partition_by)
-        writer = self._until_caught_up(stream, table).format("parquet").partitionBy(*partition_by)
-        writer.start(self.path(table)).awaitTermination()
+        writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
+        self._run_until_caught_up(writer.option("path", self.path(table)), table)
         self.spark.catalog.refreshTable(self.qualified(table))
 
     def for_each_batch(
@@ -154,8 +156,7 @@ class Namespace:
 
         A batch that was interrupted is passed again with the same number. A failure is raised here.
         """
-        writer = self._until_caught_up(stream, consumer).outputMode(output_mode)
-        writer.foreachBatch(handle).start().awaitTermination()
+        self._run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle), consumer)
 
     def _belongs_to_stream(self, table: str) -> bool:
         return SharedPath(self.spark, self.path(table, "_spark_metadata")).exists()
@@ -163,9 +164,10 @@ class Namespace:
     def _progress(self, consumer: str) -> str:
         return self.path("stream-progress", consumer)
 
-    def _until_caught_up(self, stream: DataFrame, consumer: str) -> DataStreamWriter:
-        writer = stream.writeStream.trigger(availableNow=True)
-        return writer.option("checkpointLocation", self._progress(consumer))
+    def _run_until_caught_up(self, writer: DataStreamWriter, consumer: str) -> None:
+        # Spark would start a task for each file of a batch just to look up its size.
+        with with_defaults(self.spark, {_LISTING_TASKS: 2 * self.spark.sparkContext.defaultParallelism}):
+            writer.trigger(availableNow=True).start(checkpointLocation=self._progress(consumer)).awaitTermination()
 
     def _adopt(self, table: str) -> bool:
         """Enter the table's folder into the catalog if it holds committed data."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Mapping
 from functools import reduce
 
@@ -9,12 +10,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundworks.cluster import scratch_path
 from moundworks.errors import NoRowsError, require_columns
 from moundworks.functions.spelling import kind_of, spelled_as, spells
 from moundworks.schema import PITCH_TABLE_TYPES
-from moundworks.sources.raw_files import land_files
-from moundworks.storage import SharedPath
+
+# A quote inside a quoted field is doubled.
+CSV_DIALECT = {"escape": '"'}
+
+# Each distinct header is a branch of the query, so there cannot be arbitrarily many.
+MAX_HEADERS = 200
 
 # The kinds that inference tells apart, narrowest first, and the type each is loaded as.
 INFERRED_TYPES = {
@@ -39,7 +43,7 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.[cC][sS][vV]")
     try:
-        return reader.csv(folder, header=True, escape='"', enforceSchema=False)
+        return reader.csv(folder, header=True, enforceSchema=False, **CSV_DIALECT)
     except AnalysisException as error:
         if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
             raise NoRowsError(f"There is no CSV data file in {folder}.") from error
@@ -47,24 +51,27 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_release(members: DataFrame) -> DataFrame:
-    """Extract the data members (`file_name`, `content`) of an archive and read them as text.
+    """Read the data members (`file_name`, `content`) of an archive as CSV files, every field as text.
 
-    Members are extracted into one folder per distinct header and matched by column name, so the
-    order of the columns may differ between them.
+    They are parsed where they are, without unpacking them. Columns are matched by the names in each
+    member's header, so their order may differ between members.
     """
-    spark = members.sparkSession
-    folder = scratch_path(spark, "release")
-    header = F.regexp_extract("content", r"[^\r\n]+", 0)
-    files = data_members(members).where(F.col("content").rlike(r"\S")).select(
-        F.format_string("%s/%s.csv", F.md5(header), F.sha2("file_name", 256)).alias("file_path"),
-        F.col("content").alias("body"),
-    )
-    land_files(files, folder)
-    extracted = SharedPath(spark, folder)
-    extracted.discard_on_exit()
-    layouts = [read_csv_text(spark, f"{folder}/{layout}") for layout in extracted.children()]
-    if not layouts:
+    line = r"(?m)^[^\S\r\n]*\S[^\r\n]*"
+    files = data_members(members).withColumn("header", F.regexp_extract("content", line, 0))
+    headers = files.select("header").distinct().where(F.col("header") != "").orderBy("header").take(MAX_HEADERS + 1)
+    if not headers:
         raise NoRowsError("The archive holds no CSV data file.")
+    if len(headers) > MAX_HEADERS:
+        raise ValueError(f"The data files have more than {MAX_HEADERS} different headers.")
+
+    def rows_under(header: str) -> DataFrame:
+        names = next(csv.reader([header.removeprefix("\ufeff")]))
+        lines = F.posexplode(F.regexp_extract_all("content", F.lit(line), 0)).alias("position", "line")
+        fields = F.from_csv("line", ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
+        own_lines = files.where(F.col("header") == header).select(lines)
+        return own_lines.where(F.col("position") > 0).select(F.inline(F.array(fields)))
+
+    layouts = (rows_under(header) for (header,) in headers)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts)
 
 

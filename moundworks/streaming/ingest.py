@@ -63,10 +63,10 @@ def refresh_games(namespace: Namespace, bronze: DataFrame) -> DataFrame:
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         newest_last = ["file_modification_time", "file_path"]
         files = batch.select("game_pk", *newest_last).where(F.col("game_pk").isNotNull())
-        arrived = upsert(namespace, CURRENT_FILES_TABLE, files, ["game_pk"], "game_pk", newest_last, batch_id)
-        current = namespace.read(CURRENT_FILES_TABLE).join(arrived, [BUCKET, "file_path"], "left_semi")
+        upsert(namespace, CURRENT_FILES_TABLE, files, ["game_pk"], "game_pk", newest_last, batch_id)
+        current = namespace.read(CURRENT_FILES_TABLE).join(files, files.columns, "left_semi")
         winners = lookup_side(current, "winning-files")
-        pitches = with_bucket(silver_pitches(batch.join(winners, "file_path", "left_semi")), "game_pk")
+        pitches = with_bucket(silver_pitches(batch.join(winners, newest_last, "left_semi")), "game_pk")
 
         def replace_games(stored: DataFrame) -> DataFrame:
             return stored.join(winners, "game_pk", "left_anti").unionByName(pitches)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moundworks.cluster import materialize
 from moundworks.functions.values import without_nan
 from moundworks.models.registry import AliasedModel
 from moundworks.operators.population import fastballs
@@ -62,6 +63,7 @@ def update_standings(
     namespace.create(STANDINGS_TABLE, with_bucket(totals, "pitcher_id").schema, [BUCKET])
 
     def merge(changed: DataFrame, batch_id: int) -> None:
+        changed = materialize(changed, "standings")
         # Counts only grow, so the row with more fastballs is the newer one.
         upsert(namespace, STANDINGS_TABLE, changed, PITCHER_KEY, "pitcher_id", ["fastballs"], batch_id)
 

@@ -12,7 +12,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.cluster import materialize
 from moundworks.sources.namespace import Namespace
 from moundworks.storage import SharedPath
 
@@ -47,19 +46,18 @@ def upsert(
     bucket_by: str,
     precedence: Sequence[Column | str],
     batch_id: int,
-) -> DataFrame:
+) -> None:
     """Keep, for each key, the stored or arriving row with the greatest `precedence`.
 
-    Order and repetition of batches make no difference. Returns the best arriving row of each key.
+    Order and repetition of batches make no difference. The ids in `updates` are read a second time.
     """
-    arriving = materialize(with_bucket(greatest_per_key(updates, key, precedence), bucket_by), "upsert")
+    arriving = with_bucket(updates, bucket_by)
     namespace.create(table, arriving.schema, [BUCKET])
 
     def merge(stored: DataFrame) -> DataFrame:
         return greatest_per_key(stored.unionByName(arriving), key, precedence)
 
     rewrite_buckets(namespace, table, buckets_of(arriving), merge, batch_id)
-    return arriving
 
 
 def rewrite_buckets(
@@ -71,21 +69,30 @@ def rewrite_buckets(
 ) -> None:
     """Replace the rows of `buckets` by `merge` of them. Merging twice must equal merging once.
 
-    Swapping partitions is not atomic, so the result is written aside in full first. If the job stops
-    in the middle of the swap, the replayed batch finds that copy and completes it.
+    Swapping partitions is not atomic, so where it could lose stored rows, the result is written aside in
+    full first. If the job stops in the middle of the swap, the replayed batch completes it from that copy.
     """
     if not buckets:
         return
     spark, aside = namespace.spark, namespace.path("pending-merges", table, str(batch_id))
-    stored = namespace.read(table).where(F.col(BUCKET).isin(list(buckets)))
-    attempts = [f"{aside}/{name}" for name in SharedPath(spark, aside).children()]
-    left_over = next((path for path in attempts if SharedPath(spark, f"{path}/_SUCCESS").exists()), None)
-    copy = left_over or f"{aside}/{uuid.uuid4().hex}"
-    if not left_over:
-        merge(stored).hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(copy)
-
-    namespace.replace_partitions(spark.read.schema(stored.schema).parquet(copy), table, BUCKET)
-    filled = SharedPath(spark, copy).children()
-    namespace.clear_partitions(table, BUCKET, (one for one in buckets if f"{BUCKET}={one}" not in filled))
-    if not left_over:
-        SharedPath(spark, copy).discard()
+    stored = namespace.read(table).where(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
+    merged = merge(stored).hint("rebalance", BUCKET)
+
+    def swap_in(copy: str) -> None:
+        namespace.replace_partitions(spark.read.schema(stored.schema).parquet(copy), table, BUCKET)
+        namespace.clear_partitions(table, BUCKET, set(buckets) - _buckets_in(SharedPath(spark, copy)))
+
+    attempts = (f"{aside}/{name}" for name in SharedPath(spark, aside).children())
+    if left_over := next((path for path in attempts if SharedPath(spark, f"{path}/_SUCCESS").exists()), None):
+        swap_in(left_over)
+    elif _buckets_in(SharedPath(spark, namespace.path(table))).isdisjoint(buckets):
+        namespace.replace_partitions(merged, table, BUCKET)
+    else:
+        own_copy = f"{aside}/{uuid.uuid4().hex}"
+        merged.write.partitionBy(BUCKET).parquet(own_copy)
+        swap_in(own_copy)
+        SharedPath(spark, own_copy).discard()
+
+
+def _buckets_in(folder: SharedPath) -> set[int]:
+    return {int(name.removeprefix(f"{BUCKET}=")) for name in folder.children() if name.startswith(f"{BUCKET}=")}
