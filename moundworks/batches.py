@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -17,6 +19,17 @@ from moundworks.cluster import ship_package
 _VALUES_PER_BATCH = 500_000
 
 
+@cache
+def settle_worker() -> None:
+    """Exempt what this Python worker has loaded so far from garbage collection.
+
+    Spark runs a full collection after every task. With pandas and Arrow imported, that takes longer
+    than a short task itself.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table]:
     """Regroup a task's batches into tables of `rows` rows; the last may be shorter."""
     waiting, size = [], 0
@@ -48,6 +61,7 @@ def map_to_rows(
     arrow_schema = to_arrow_schema(schema)
 
     def make_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        settle_worker()
         waiting, size = [], 0
         for row in make_rows(batches):
             waiting.append(row)
