@@ -27,6 +27,9 @@ T = TypeVar("T")
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
 
+# Parquet options for rows that may hold long arrays, of which a reader unpacks a whole row group at once.
+SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20}
+
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -75,7 +78,7 @@ def lookup_side(frame: DataFrame, label: str) -> DataFrame:
 def _store(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, SharedPath]:
     spark = frame.sparkSession
     path = scratch_path(spark, label)
-    frame.write.partitionBy(*partition_by).parquet(path)
+    frame.write.options(**SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
     location = SharedPath(spark, path)
     location.discard_on_exit()
     return spark.read.schema(frame.schema).parquet(path), location

@@ -27,6 +27,11 @@ def count_where(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
+def correlation(one: str, other: str) -> Column:
+    """Like `corr` for columns without nulls, but null instead of an error where one of them is constant."""
+    return F.try_divide(F.covar_pop(one, other), F.stddev_pop(one) * F.stddev_pop(other))
+
+
 def without_nan(name: str) -> Column:
     """A numeric column with NaN turned into null, so that aggregates skip both alike."""
     return F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))

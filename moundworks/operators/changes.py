@@ -1,12 +1,14 @@
-"""What each load of a game changed in the pitch table."""
+"""What each load of a game changed in the pitch table, and which predictions that has outdated."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundworks.cluster import lookup_side
-from moundworks.schema import PITCH_KEY
+from moundworks.schema import MODEL_INPUTS, PITCH_KEY
 
 LOADED_AT = "file_batch_time"
 _LINEAGE = ("file_path", LOADED_AT)
@@ -20,14 +22,7 @@ def pitch_changes(pitches: DataFrame) -> DataFrame:
     fingerprints and are only ever grouped, so neither wide rows nor a hot game or key pile up.
     """
     compared = [name for name in pitches.columns if name not in (*PITCH_KEY, *_LINEAGE)]
-    # The hash passes over nulls, so it is also told where they are.
-    content = [*compared, *(F.isnull(name) for name in compared)]
-    rows = pitches.select(
-        *PITCH_KEY,
-        LOADED_AT,
-        F.xxhash64(F.lit(1), *content).alias("high"),
-        F.xxhash64(F.lit(2), *content).alias("low"),
-    )
+    rows = pitches.select(*PITCH_KEY, LOADED_AT, *_fingerprint(compared))
 
     in_load_order = Window.partitionBy("game_pk").orderBy(LOADED_AT)
     replaced_loads = (
@@ -54,3 +49,34 @@ def pitch_changes(pitches: DataFrame) -> DataFrame:
         .agg(change_type.alias("change_type"))
         .where(F.col("change_type").isNotNull())
     )
+
+
+def stale_predictions(pitches: DataFrame, predictions: DataFrame) -> DataFrame:
+    """The scored pitches that no scoring saw with the inputs that their game's newest load has.
+
+    The `reason` is 'corrected' if that load has the pitch with other inputs, so that it should be scored
+    again, and 'withdrawn' if it lacks the pitch.
+    """
+    newest_loads = lookup_side(pitches.groupBy("game_pk").agg(F.max(LOADED_AT).alias(LOADED_AT)), "loads")
+    current = pitches.join(newest_loads, ["game_pk", LOADED_AT], "left_semi")
+    inputs = _fingerprint(MODEL_INPUTS)
+    return (
+        current.select(*PITCH_KEY, *inputs, LOADED_AT)
+        .unionByName(predictions.select(*PITCH_KEY, *inputs, "scored_at"), allowMissingColumns=True)
+        .groupBy(*PITCH_KEY, "high", "low")
+        .agg(F.max("scored_at").alias("scored_at"), (F.count(LOADED_AT) > 0).alias("is_current"))
+        .groupBy(*PITCH_KEY)
+        .agg(
+            F.max("scored_at").alias("last_scored_at"),
+            F.when(F.bool_or("is_current"), "corrected").otherwise("withdrawn").alias("reason"),
+            F.bool_or(F.col("is_current") & F.isnotnull("scored_at")).alias("is_fresh"),
+        )
+        .where(F.isnotnull("last_scored_at") & ~F.col("is_fresh"))
+        .drop("is_fresh")
+    )
+
+
+def _fingerprint(columns: Sequence[str]) -> list[Column]:
+    """Two independent hashes, `high` and `low`. They pass over nulls, so they are also told where those are."""
+    content = [*columns, *(F.isnull(name) for name in columns)]
+    return [F.xxhash64(F.lit(half), *content).alias(half) for half in ("high", "low")]

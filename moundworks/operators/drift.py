@@ -6,11 +6,13 @@ day has no drift rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundworks.cluster import lookup_side
+from moundworks.cluster import lookup_side, materialize
 from moundworks.operators.evaluation import with_overall_slice
 from moundworks.operators.profiles import (
     COLUMN_KEY,
@@ -19,7 +21,8 @@ from moundworks.operators.profiles import (
     MonitorSpec,
     aggregate_numeric_columns,
 )
-from moundworks.operators.tallies import Stretch, measure_ranges
+from moundworks.operators.tallies import Stretch, measure_ranges, tally
+from moundworks.schema import NUMERIC_INPUTS
 
 CONSECUTIVE = "CONSECUTIVE"
 DRIFT_KEY = (*COLUMN_KEY, "previous_day")
@@ -44,18 +47,32 @@ def day_pairs(summaries: DataFrame) -> DataFrame:
 
 
 def numeric_drift(tallies: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Exact change in mean, Kolmogorov-Smirnov distance and stability index of numeric columns.
+    """`compare_distributions` for stored `numeric_tallies` and some or all of their `day_pairs`."""
+    return compare_distributions(_on_both_sides(tallies, pairs), DRIFT_KEY).withColumn("drift_type", F.lit(CONSECUTIVE))
+
+
+def season_drift(pitches: DataFrame, earlier: int, later: int, columns: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
+    """`compare_distributions` for the `columns` of two seasons, overall and by pitch type."""
+    side = F.when(F.col("season") == later, 0).otherwise(1).alias("side")
+    rows = pitches.where(F.col("season").isin(earlier, later))
+    rows = rows.select(side, F.col("pitch_type").alias("slice_name"), *columns)
+    tallies = materialize(tally(rows, ["side", "slice_name"], columns), "tallies")
+    return compare_distributions(with_overall_slice(tallies), ["slice_name", "column_name"])
+
+
+def compare_distributions(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact change in mean, Kolmogorov-Smirnov distance and stability index of each group's values.
 
-    It takes stored `numeric_tallies` and some or all of their `day_pairs`. The stability bins are
-    closed on the right by the previous day's distinct deciles.
+    Tallies of `side` 0 are compared with the earlier ones of side 1. The stability bins are closed on
+    the right by the distinct deciles of the earlier values.
     """
     schema = "delta_mean double, ks double, now array<bigint>, before array<bigint>"
-    ranges = measure_ranges(_on_both_sides(tallies, pairs), DRIFT_KEY, _compare_range, schema, sides=2)
+    ranges = measure_ranges(tallies, keys, _compare_range, schema, sides=2)
 
     def per_bin(day: str) -> Column:
         return F.array(*(F.sum(F.get(day, position)) for position in range(STABILITY_BINS))).alias(day)
 
-    compared = ranges.groupBy(*DRIFT_KEY).agg(
+    compared = ranges.groupBy(*keys).agg(
         F.sum("delta_mean").alias("delta_mean"), F.max("ks").alias("ks"), per_bin("now"), per_bin("before")
     )
     counted = compared.withColumns({"n_values": _total("now", "bigint"), "n_previous": _total("before", "bigint")})
@@ -65,8 +82,7 @@ def numeric_drift(tallies: DataFrame, pairs: DataFrame) -> DataFrame:
     )
     comparable = F.col("ks").isNotNull()
     return counted.select(
-        *DRIFT_KEY,
-        F.lit(CONSECUTIVE).alias("drift_type"),
+        *keys,
         *("n_values", "n_previous", "delta_mean", "ks"),
         F.when(comparable, cuts + 1).alias("n_bins"),
         F.when(comparable, _total(parts, "double")).alias("psi"),

@@ -17,6 +17,8 @@ from moundworks.models.registry import CHAMPION, AliasedModel
 from moundworks.operators import evaluation
 from moundworks.schema import ACTUAL, IDENTITY_COLUMNS, MODEL_INPUTS, PITCH_KEY, PREDICTED, TARGET
 
+_Z_95 = 1.96
+
 
 def with_prediction(rows: DataFrame, model: Model) -> DataFrame:
     """Add the model's prediction and, from the label, the actual value."""
@@ -104,6 +106,35 @@ def compare_models(features: DataFrame, models: Sequence[AliasedModel], against:
     )
 
 
+def paired_gains(features: DataFrame, models: Sequence[AliasedModel], against: str = CHAMPION) -> DataFrame:
+    """How much lower each other model's mean squared error is than that of `against`, and whether it is chance.
+
+    The pitches of a game share pitchers, park and tracking, so the standard error takes games, not
+    pitches, to be independent. The `verdict` is at 95% confidence.
+    """
+    aliases = [aliased.alias for aliased in models]
+    errors = F.array(*((aliased.model.prediction(features) - F.col(TARGET)) ** 2 for aliased in models))
+    games = (
+        features.select("game_pk", errors.alias("errors"))
+        .select("*", F.posexplode("errors").alias("position", "error"))
+        .where(F.col("position") != aliases.index(against))
+        .groupBy("position", "game_pk")
+        .agg(F.count("*").alias("n"), F.sum(F.get("errors", aliases.index(against)) - F.col("error")).alias("gain"))
+    )
+    gain, rows, n_games = F.col("gain"), F.col("n").cast("double"), F.count("*")
+    mean = F.sum(gain) / F.sum(rows)
+    scatter = F.sum(gain**2) - 2 * mean * F.sum(gain * rows) + mean**2 * F.sum(rows**2)
+    standard_error = F.sqrt(F.try_divide(F.greatest(scatter, F.lit(0)) * n_games, n_games - 1)) / F.sum(rows)
+    verdict = F.when(F.abs(mean) > _Z_95 * standard_error, F.when(mean > 0, "better").otherwise("worse"))
+    return games.groupBy(F.get(F.lit(aliases), "position").alias("model_alias")).agg(
+        n_games.alias("games"),
+        F.sum("n").alias("n_rows"),
+        mean.alias("mse_gain"),
+        standard_error.alias("standard_error"),
+        verdict.otherwise("undecided").alias("verdict"),
+    )
+
+
 def compare_with_logged(predictions: DataFrame, champion: Model) -> DataFrame:
     """Replay the logged inputs of labelled rows through `champion`; compare per logged version."""
     logged, replayed, actual = F.col(PREDICTED), F.col("replayed"), F.col(ACTUAL)

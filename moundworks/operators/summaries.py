@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundworks.functions.values import without_nan
-from moundworks.schema import PITCH_KEY, PREDICTED, TARGET
+from moundworks.functions.values import correlation, without_nan
+from moundworks.schema import ACTUAL, PITCH_KEY, PREDICTED, TARGET
 
 PITCHER_KEY = ("season", "pitcher_id", "pitcher_name")
 
@@ -91,6 +93,35 @@ def top_pitchers(
     return best.select(place.alias("place"), "pitcher_id", "pitcher_name", "fastballs", "mean_predicted")
 
 
+def rating_carryover(
+    scored: DataFrame, earlier: int, later: int, minimums: Sequence[int] = (25, 100, MIN_FASTBALLS)
+) -> DataFrame:
+    """Correlations from one season to another, over the pitchers with each minimum of fastballs in both.
+
+    A pitcher's rating is their mean prediction and their result their mean actual value. Ratings are
+    worth having where they foretell the later results better than the earlier results do.
+    """
+
+    def per_season(season: int, prefix: str) -> list[Column]:
+        predicted, actual = (F.when(F.col("season") == season, F.col(name)) for name in (PREDICTED, ACTUAL))
+        measures = {"n": F.count(predicted), "rating": F.avg(predicted), "result": F.avg(actual)}
+        return [measure.alias(f"{prefix}_{name}") for name, measure in measures.items()]
+
+    pairs = [("rating", "rating"), ("rating", "result"), ("result", "result")]
+    return (
+        scored.where(F.col("season").isin(earlier, later) & F.isnotnull("pitcher_id"))
+        .groupBy("pitcher_id")
+        .agg(*per_season(earlier, "earlier"), *per_season(later, "later"))
+        .withColumn("min_fastballs", F.explode(F.lit(list(minimums))))
+        .where(F.least("earlier_n", "later_n") >= F.col("min_fastballs"))
+        .groupBy("min_fastballs")
+        .agg(
+            F.count("*").alias("pitchers"),
+            *(correlation(f"earlier_{one}", f"later_{other}").alias(f"{one}_to_{other}") for one, other in pairs),
+        )
+    )
+
+
 def _pitches() -> Column:
     return F.count("*").alias("pitches")
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moundworks.operators import attribution, evaluation, scoring
+from moundworks.operators import attribution, evaluation, scoring, summaries
 from moundworks.operators.calibration import approximate_calibration_curve, calibration_curve
 from moundworks.operators.population import feature_frame
 from moundworks.queries.tables import aliased_models, champion, pitch_history, prediction_log
-from moundworks.schema import SCORING_SEASON
+from moundworks.schema import SCORING_SEASON, TRAIN_SEASON
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +41,17 @@ def compare_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.compare_models(_held_out(spark, data_dir), aliased_models(spark, data_dir))
 
 
+def promotion_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each other aliased version beats the champion on the held-out season by more than chance."""
+    return scoring.paired_gains(_held_out(spark, data_dir), aliased_models(spark, data_dir))
+
+
+def pitcher_rating_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the champion's rating of a pitcher in one season foretells their next season."""
+    scored = scoring.with_prediction(feature_frame(pitch_history(spark, data_dir)), champion(spark, data_dir).model)
+    return summaries.rating_carryover(scored, TRAIN_SEASON, SCORING_SEASON)
+
+
 def rescore_logged_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How predictions and error change when the logged inputs are replayed through the champion."""
     return scoring.compare_with_logged(prediction_log(spark, data_dir), champion(spark, data_dir).model)

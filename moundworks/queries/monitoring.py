@@ -9,11 +9,12 @@ from moundworks.cluster import materialize
 from moundworks.models.tuning import PRODUCTION_SEARCH, Search
 from moundworks.operators import drift, profiles
 from moundworks.operators.drift import DRIFT_KEY
+from moundworks.operators.population import fastballs
 from moundworks.operators.profiles import COLUMN_KEY, WINDOW_KEY, MonitorSpec
 from moundworks.plans.chain import run_chain
 from moundworks.plans.monitoring import backfill_monitor, monitor_predictions
-from moundworks.queries.tables import prediction_log
-from moundworks.schema import ACTUAL, PREDICTED
+from moundworks.queries.tables import pitch_history, prediction_log
+from moundworks.schema import ACTUAL, PREDICTED, SCORING_SEASON, TRAIN_SEASON
 from moundworks.sources.namespace import Namespace
 from moundworks.sources.parquet import read_table, stream_in_batches, stream_table
 from moundworks.sources.raw_files import land_files
@@ -67,6 +68,11 @@ def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return shifts.select(*DRIFT_KEY, "n_categories", "total_variation", "psi")
 
 
+def season_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each numeric input of the scoring season's fastballs has moved from the training season."""
+    return drift.season_drift(fastballs(pitch_history(spark, data_dir)), TRAIN_SEASON, SCORING_SEASON)
+
+
 def monitor_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a monitor on the prediction log, run its first refresh, and read the daily summary."""
     arrivals = stream_table(spark, data_dir, _LOG, bytes_per_batch=None)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundworks.operators import scoring, summaries
+from moundworks.operators import changes, scoring, summaries
 from moundworks.operators.feeds import silver_pitches
 from moundworks.operators.population import fastballs
 from moundworks.plans.scoring import score_backlog, score_season
@@ -41,6 +41,11 @@ def score_unscored_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_backlog(namespace, pitch_history(spark, data_dir), champion(spark, data_dir))
 
 
+def stale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged pitches whose inputs a later load of their game has corrected or withdrawn."""
+    return changes.stale_predictions(pitch_history(spark, data_dir), prediction_log(spark, data_dir))
+
+
 def score_new_pitches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predictions table after scoring the pitch history as a stream of new arrivals."""
     arrivals = stream_table(spark, data_dir, "pitch_history")

@@ -106,10 +106,10 @@ class Namespace:
         require_columns(rows, columns, self.qualified(table))
         rows.select(*columns).write.insertInto(self.qualified(table))
 
-    def replace_partitions(self, rows: DataFrame, table: str, partition_by: str) -> None:
+    def replace_partitions(self, rows: DataFrame, table: str, partition_by: str, **options: object) -> None:
         """Replace the partitions that occur in `rows` and keep all others."""
         self.create(table, rows.schema, [partition_by])
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
         writer.partitionBy(partition_by).parquet(self.path(table))
         self.spark.catalog.recoverPartitions(self.qualified(table))
 

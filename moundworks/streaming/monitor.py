@@ -17,7 +17,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.cluster import side_by_side
+from moundworks.cluster import SMALL_ROW_GROUPS, side_by_side
 from moundworks.errors import require_columns
 from moundworks.functions.values import MICROS_PER_DAY
 from moundworks.operators import drift, profiles
@@ -115,7 +115,7 @@ class Monitor:
 
     def _store(self, refresh: int, kind: str, summary: DataFrame) -> None:
         numbered = summary.withColumn("refresh", F.lit(refresh))
-        self.namespace.replace_partitions(numbered, f"{self.table}_{kind}", "refresh")
+        self.namespace.replace_partitions(numbered, f"{self.table}_{kind}", "refresh", **SMALL_ROW_GROUPS)
 
     def _summaries(self, kind: str, calendar: list[tuple[date, int]], days: Collection[date]) -> DataFrame:
         """The stored summaries of `days`, read only from the refreshes that hold any."""

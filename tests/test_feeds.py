@@ -116,7 +116,12 @@ def test_scheduled_games_keep_their_order_and_skip_what_is_no_id(spark):
 
 @pytest.mark.parametrize(
     "choice, games",
-    [({"seasons": [2025]}, [3, 4]), ({"team_id": 0}, [1, 2]), ({"max_games": 1}, [1, 3]), ({"max_games": -1}, [1, 2, 3, 4])],
+    [
+        ({"seasons": [2025]}, [3, 4]),
+        ({"team_id": 0}, [1, 2]),
+        ({"max_games": 1}, [1, 3]),
+        ({"max_games": -1}, [1, 2, 3, 4]),
+    ],
 )
 def test_choosing_among_scheduled_games(spark, choice, games):
     chosen = scheduled_games(responses(spark, schedule([0, 1, 2]), schedule([3], [4])), **choice)

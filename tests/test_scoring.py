@@ -8,6 +8,7 @@ import pytest
 
 from moundworks.errors import MissingColumnsError, NoRowsError
 from moundworks.models.model import OwnModel
+from moundworks.operators.changes import stale_predictions
 from moundworks.operators.scoring import with_prediction
 from moundworks.plans.scoring import score_backlog, score_season
 from moundworks.schema import PREDICTED, PREDICTIONS_TABLE
@@ -58,6 +59,15 @@ def test_catching_up_scores_each_unscored_row_once(spark, namespace):
     assert namespace.count(PREDICTIONS_TABLE) == 6
 
 
+def test_a_prediction_is_stale_once_its_pitch_is_corrected_or_withdrawn(spark):
+    first_load = [pitch(pitch_number=key, vaa=NAN) for key in (1, 2, 3, 4)]
+    newest = {1: NAN, 2: None, 4: -5.0, 5: -5.0}
+    second_load = [pitch(pitch_number=key, vaa=vaa, file_batch_time=day(1)) for key, vaa in newest.items()]
+    logged = [*(prediction(**row) for row in first_load), prediction(pitch_number=4, vaa=-5.0)]
+    stale = stale_predictions(history(spark, first_load + second_load), predictions(spark, logged))
+    assert tuples(stale, "pitch_number", "reason") == [(2, "corrected"), (3, "withdrawn")]
+
+
 def test_new_pitches_are_scored_once_by_the_version_of_their_run(spark, namespace):
     def run(version):
         scored = streams.score_new_pitches(namespace, namespace.stream("pitches"), replace(CHAMPION, version=version))
