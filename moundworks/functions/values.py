@@ -34,7 +34,7 @@ def correlation(one: str, other: str) -> Column:
 
 def without_nan(name: str) -> Column:
     """A numeric column with NaN turned into null, so that aggregates skip both alike."""
-    return F.nanvl(F.col(name).cast("double"), F.lit(None).cast("double"))
+    return F.expr(f"nanvl(double(`{name}`), double(NULL))")
 
 
 def is_nan(frame: DataFrame, name: str) -> Column:

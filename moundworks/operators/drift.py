@@ -14,13 +14,7 @@ from pyspark.sql import functions as F
 
 from moundworks.cluster import lookup_side, materialize
 from moundworks.operators.evaluation import with_overall_slice
-from moundworks.operators.profiles import (
-    COLUMN_KEY,
-    SKETCH_ACCURACY,
-    WINDOW_KEY,
-    MonitorSpec,
-    aggregate_numeric_columns,
-)
+from moundworks.operators.profiles import COLUMN_KEY, WINDOW_KEY, sketched_quantiles
 from moundworks.operators.tallies import Stretch, measure_ranges, tally
 from moundworks.schema import NUMERIC_INPUTS
 
@@ -89,24 +83,16 @@ def compare_distributions(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def approximate_numeric_drift(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
-    """The Kolmogorov-Smirnov distance to within 0.012, from one scan that shuffles only sketches.
+def approximate_numeric_drift(sketches: DataFrame) -> DataFrame:
+    """The Kolmogorov-Smirnov distance from `numeric_sketches`.
 
-    The bound is one step between the quantiles plus the rank error of both days' sketches.
+    It is off by at most one step between the quantiles plus the rank errors of both days' sketches.
     """
-    shares = [step / SKETCH_STEPS for step in range(1, SKETCH_STEPS + 1)]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("n_values"),
-            F.expr(f"percentile_approx(`{name}`, array{tuple(shares)}, {SKETCH_ACCURACY})").alias("now"),
-        )
-        for name in spec.numeric_columns
-    ]
+    quantiles = sketched_quantiles([step / SKETCH_STEPS for step in range(1, SKETCH_STEPS + 1)])
     series = Window.partitionBy("model_version", "slice_name", "column_name").orderBy("window_day")
     earlier = {"previous_day": "window_day", "n_previous": "n_values", "before": "now"}
     return (
-        aggregate_numeric_columns(predictions, spec, sketches)
+        sketches.select(*COLUMN_KEY, "n_values", quantiles.alias("now"))
         .withColumns({name: F.lag(source).over(series) for name, source in earlier.items()})
         .where(F.col("previous_day").isNotNull())
         .withColumn("ks_estimate", _widest_gap(F.col("now"), F.col("before")) / SKETCH_STEPS)

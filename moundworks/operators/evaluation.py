@@ -16,7 +16,7 @@ METRICS = ("rmse", "mae", "r2")
 
 def is_labelled(predicted: str = PREDICTED, actual: str = ACTUAL) -> Column:
     """Whether a row can be judged: neither its prediction nor its outcome is null or NaN."""
-    return F.isnotnull(predicted) & F.isnotnull(actual) & ~F.isnan(predicted) & ~F.isnan(actual)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL AND NOT isnan(`{name}`)" for name in (predicted, actual)))
 
 
 def with_overall_slice(sliced: DataFrame) -> DataFrame:
@@ -48,8 +48,8 @@ def merged_moments() -> list[Column]:
         "n_rows", "n_predicted", "sum_predicted", "n_labelled",
         "sum_squared_error", "sum_absolute_error", "sum_actual",
     )
-    between_parts = F.sum(F.try_divide(F.col("sum_actual") ** 2, F.col("n_labelled"))) - F.try_divide(
-        F.sum("sum_actual") ** 2, F.sum("n_labelled")
+    between_parts = F.expr(
+        "sum(try_divide(pow(sum_actual, 2), n_labelled)) - try_divide(pow(sum(sum_actual), 2), sum(n_labelled))"
     )
     return [
         *(F.sum(name).alias(name) for name in sums),
@@ -65,16 +65,14 @@ def with_metrics(moments: DataFrame) -> DataFrame:
     R² is null for fewer than two rows. Where the outcome never varies it is 1 for a perfect fit and
     otherwise 0.
     """
-    rows, squared_error = F.col("n_labelled"), F.col("sum_squared_error")
-    r2 = F.when(F.col("min_actual") == F.col("max_actual"), (F.col("sum_absolute_error") == 0).cast("double"))
-    r2 = r2.otherwise(1 - F.try_divide(squared_error, F.col("actual_variation")))
-    return moments.withColumns(
-        {
-            "mean_predicted": F.try_divide(F.col("sum_predicted"), F.col("n_predicted")),
-            "rmse": F.sqrt(F.try_divide(squared_error, rows)),
-            "mae": F.try_divide(F.col("sum_absolute_error"), rows),
-            "r2": F.when(rows >= 2, r2),
-        }
+    return moments.selectExpr(
+        "*",
+        "try_divide(sum_predicted, n_predicted) AS mean_predicted",
+        "sqrt(try_divide(sum_squared_error, n_labelled)) AS rmse",
+        "try_divide(sum_absolute_error, n_labelled) AS mae",
+        """CASE WHEN n_labelled < 2 THEN NULL
+                WHEN min_actual = max_actual THEN double(sum_absolute_error = 0)
+                ELSE 1 - try_divide(sum_squared_error, actual_variation) END AS r2""",
     )
 
 

@@ -23,8 +23,8 @@ WINDOW_KEY = ("window_day", "model_version", "slice_name")
 COLUMN_KEY = (*WINDOW_KEY, "column_name")
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-# Quantile sketches are off by at most one rank in this many.
-SKETCH_ACCURACY = 1000
+# The size of a quantile sketch. Its ranks are typically off by a thousandth of the rows.
+SKETCH_SIZE = 1600
 
 
 @dataclass(frozen=True)
@@ -108,34 +108,50 @@ def numeric_profile(tallies: DataFrame) -> DataFrame:
     )
 
 
-def approximate_numeric_profile(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
-    """Exact counts with sketched quartiles and distinct counts. Only the sketches are shuffled."""
+def numeric_sketches(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) -> DataFrame:
+    """Per window and numeric column, exact `n_rows` and `n_values`, and sketches of `ranks` and `distinct` values.
+
+    Only sketches are shuffled, and the overall slice is merged from those of the other slices.
+    """
 
     def sketched(name: str) -> Column:
-        distinct = F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)))
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.isnull(name)).alias("n_null"),
-            F.hll_sketch_estimate(distinct).alias("n_distinct"),
-            F.percentile_approx(name, list(QUARTILES.values()), SKETCH_ACCURACY).alias("quartiles"),
+            F.count(name).alias("n_values"),
+            F.kll_sketch_agg_double(name, SKETCH_SIZE).alias("ranks"),
+            F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name))).alias("distinct"),
         )
 
-    profile = aggregate_numeric_columns(predictions, spec, [sketched(name) for name in spec.numeric_columns])
-    quartiles = {name: F.get("quartiles", position) for position, name in enumerate(QUARTILES)}
-    return profile.withColumns(quartiles).drop("quartiles")
-
-
-def aggregate_numeric_columns(
-    predictions: DataFrame, spec: MonitorSpec, per_column: Sequence[Column]
-) -> DataFrame:
-    """Aggregate all numeric columns side by side; each struct of `per_column` gives a row per window."""
-    values = [without_nan(name).alias(name) for name in spec.numeric_columns]
     return (
-        with_overall_slice(predictions.select(*spec.window_key(), *values))
+        predictions.select(*spec.window_key(), *(without_nan(name).alias(name) for name in spec.numeric_columns))
         .groupBy(*WINDOW_KEY)
-        .agg(F.array(*per_column).alias("columns"))
-        .select(*WINDOW_KEY, F.inline("columns"))
+        .agg(F.count("*").alias("n_rows"), F.array(*map(sketched, spec.numeric_columns)).alias("columns"))
+        .select(*WINDOW_KEY, "n_rows", F.inline("columns"))
+        .transform(with_overall_slice)
+        .groupBy(*COLUMN_KEY)
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("n_values").alias("n_values"),
+            F.kll_merge_agg_double("ranks", SKETCH_SIZE).alias("ranks"),
+            F.hll_union_agg("distinct").alias("distinct"),
+        )
+    )
+
+
+def sketched_quantiles(shares: Sequence[float]) -> Column:
+    """For a row of `numeric_sketches`, an array of its values near the given shares; null without values."""
+    at_shares = F.expr(f"array({', '.join(f'{share}D' for share in shares)})")
+    return F.when(F.col("n_values") > 0, F.kll_sketch_get_quantile_double("ranks", at_shares))
+
+
+def approximate_numeric_profile(sketches: DataFrame) -> DataFrame:
+    """Exact counts with estimated quartiles and distinct counts, from `numeric_sketches`."""
+    return sketches.withColumn("quartiles", sketched_quantiles(list(QUARTILES.values()))).select(
+        *COLUMN_KEY,
+        "n_rows",
+        (F.col("n_rows") - F.col("n_values")).alias("n_null"),
+        F.hll_sketch_estimate("distinct").alias("n_distinct"),
+        *(F.get("quartiles", position).alias(name) for position, name in enumerate(QUARTILES)),
     )
 
 

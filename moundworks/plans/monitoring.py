@@ -31,10 +31,10 @@ def monitor_predictions(
     monitor = Monitor(namespace, table, MonitorSpec().limited_to(columns), lookback_days)
     monitor.refresh(arrivals)
     log.info("%s monitor; profile in %s", "New" if monitor.is_new else "Reused", monitor.profile_table)
-    if namespace.exists(monitor.drift_table):
-        log.info("Drift in %s", monitor.drift_table)
-    else:
+    if monitor.drift_report() is None:
         log.info("No drift so far: it takes predictions of a second day.")
+    else:
+        log.info("Drift in %s", monitor.drift_table)
     return monitor
 
 

@@ -18,9 +18,11 @@ from moundworks.schema import ACTUAL, PREDICTED, SCORING_SEASON, TRAIN_SEASON
 from moundworks.sources.namespace import Namespace
 from moundworks.sources.parquet import read_table, stream_in_batches, stream_table
 from moundworks.sources.raw_files import land_files
+from moundworks.streaming.monitor import Monitor
 
 _LOG = "prediction_log"
 _SPEC = MonitorSpec()
+_NUMBERS_ONLY = _SPEC.limited_to(_SPEC.numeric_columns)
 _CHANGE = ("previous_day", "delta_mean", "ks")
 
 
@@ -31,7 +33,7 @@ def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric profile with sketched quartiles and distinct counts."""
-    return profiles.approximate_numeric_profile(prediction_log(spark, data_dir))
+    return profiles.approximate_numeric_profile(profiles.numeric_sketches(prediction_log(spark, data_dir)))
 
 
 def categorical_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +60,7 @@ def numeric_drift_psi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Kolmogorov-Smirnov distance to the day before, estimated from sketches."""
-    return drift.approximate_numeric_drift(prediction_log(spark, data_dir))
+    return drift.approximate_numeric_drift(profiles.numeric_sketches(prediction_log(spark, data_dir)))
 
 
 def categorical_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,15 +83,16 @@ def monitor_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_refresh_stream(spark: SparkSession, data_dir: str, refreshes: int = 3) -> DataFrame:
     """Profile and drift after the whole prediction log has reached a monitor in several refreshes."""
-    arrivals = stream_in_batches(spark, data_dir, _LOG, refreshes)
-    monitor = monitor_predictions(Namespace.fresh(spark, "refreshes"), _LOG, None, arrivals)
+    monitor = Monitor(Namespace.fresh(spark, "refreshes"), _LOG, _NUMBERS_ONLY, lookback_days=None)
+    monitor.refresh(stream_in_batches(spark, data_dir, _LOG, refreshes))
     measures = ("n_rows", "n_null", "min_value", "max_value", "mean_value")
     return monitor.numeric_history().select(*COLUMN_KEY, *measures, *_CHANGE)
 
 
 def drift_across_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the predictions after each month of the log has overwritten the one before."""
-    monitor = backfill_monitor(Namespace.fresh(spark, "backfill"), prediction_log(spark, data_dir))
+    without_inputs = _SPEC.limited_to([])
+    monitor = backfill_monitor(Namespace.fresh(spark, "backfill"), prediction_log(spark, data_dir), without_inputs)
     predictions = monitor.numeric_history().where(F.col("column_name") == PREDICTED)
     return predictions.select(*WINDOW_KEY, "n_rows", F.col("mean_value").alias("mean_predicted"), *_CHANGE)
 

@@ -5,11 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moundworks.models.registry import CHAMPION, resolve_alias
 from moundworks.operators import changes, scoring, summaries
 from moundworks.operators.feeds import silver_pitches
 from moundworks.operators.population import fastballs
 from moundworks.plans.scoring import score_backlog, score_season
-from moundworks.queries.tables import aliased_models, arriving_game_feeds, champion, pitch_history, prediction_log
+from moundworks.queries.tables import (
+    aliased_models,
+    arriving_game_feeds,
+    champion,
+    pitch_history,
+    prediction_log,
+    registry_tables,
+)
 from moundworks.schema import ACTUAL, PITCH_KEY, PREDICTED, PREDICTIONS_TABLE, SCORING_SEASON
 from moundworks.sources.namespace import Namespace
 from moundworks.sources.parquet import read_table, stream_table
@@ -22,10 +30,13 @@ def model_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.signature_check(_to_score(spark, data_dir), read_table(spark, data_dir, "model_versions"))
 
 
-def score_season_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predictions table after scoring the season's fastballs with the champion."""
+def score_season_batch(
+    spark: SparkSession, data_dir: str, alias: str = CHAMPION, season: int = SCORING_SEASON
+) -> DataFrame:
+    """The predictions table after scoring a season's fastballs with the version that an alias names."""
     namespace = Namespace.fresh(spark, "scoring")
-    score_season(namespace, pitch_history(spark, data_dir), champion(spark, data_dir))
+    aliased = resolve_alias(*registry_tables(spark, data_dir), alias)
+    score_season(namespace, pitch_history(spark, data_dir), aliased, season)
     return namespace.read(PREDICTIONS_TABLE)
 
 

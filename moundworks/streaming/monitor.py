@@ -14,7 +14,7 @@ from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundworks.cluster import SMALL_ROW_GROUPS, side_by_side
@@ -75,8 +75,9 @@ class Monitor:
         summaries = {
             _MOMENTS: profiles.window_moments(rows, self.spec),
             _NUMBERS: profiles.numeric_tallies(rows, self.spec),
-            _TEXTS: profiles.text_counts(rows, self.spec.text_columns, self.spec),
         }
+        if self.spec.text_columns:
+            summaries[_TEXTS] = profiles.text_counts(rows, self.spec.text_columns, self.spec)
         spark = self.namespace.spark
         side_by_side(spark, [partial(self._store, refresh, *summary) for summary in summaries.items()])
 
@@ -121,16 +122,14 @@ class Monitor:
         """The stored summaries of `days`, read only from the refreshes that hold any."""
         refreshes = {refresh for day, refresh in calendar if day in days}
         stored = self.namespace.read(f"{self.table}_{kind}")
-        return stored.where(F.col("refresh").isin(*refreshes) & F.col("window_day").isin(*days))
+        return stored.where(F.col("refresh").isin(*refreshes) & _is_on(days))
 
     def _profile(self, calendar: list[tuple[date, int]], touched: set[date]) -> None:
         read = partial(self._summaries, calendar=calendar, days=touched)
-        rows = (
-            profiles.window_quality(read(_MOMENTS))
-            .withColumn("column_name", F.lit(WHOLE_TABLE))
-            .unionByName(profiles.numeric_profile(read(_NUMBERS)), allowMissingColumns=True)
-            .unionByName(profiles.text_profile(read(_TEXTS)), allowMissingColumns=True)
-        )
+        rows = profiles.window_quality(read(_MOMENTS)).withColumn("column_name", F.lit(WHOLE_TABLE))
+        rows = rows.unionByName(profiles.numeric_profile(read(_NUMBERS)), allowMissingColumns=True)
+        if self.spec.text_columns:
+            rows = rows.unionByName(profiles.text_profile(read(_TEXTS)), allowMissingColumns=True)
         self._replace_days(rows.withColumn("log_type", F.lit(INPUT_LOG)), self.profile_table)
 
     def _drift(self, calendar: list[tuple[date, int]], touched: set[date]) -> None:
@@ -141,11 +140,11 @@ class Monitor:
             return
         needed = affected | {previous for day, previous in compared if day in affected}
         read = partial(self._summaries, calendar=calendar, days=needed)
-        pairs = pairs.where(F.col("window_day").isin(*affected))
-        categories = read(_TEXTS).where(F.col("column_name").isin(*self.spec.categories))
-        rows = drift.numeric_drift(read(_NUMBERS), pairs).unionByName(
-            drift.categorical_drift(categories, pairs), allowMissingColumns=True
-        )
+        pairs = pairs.where(_is_on(affected))
+        rows = drift.numeric_drift(read(_NUMBERS), pairs)
+        if self.spec.categories:
+            categories = read(_TEXTS).where(F.col("column_name").isin(*self.spec.categories))
+            rows = rows.unionByName(drift.categorical_drift(categories, pairs), allowMissingColumns=True)
         self._replace_days(rows, self.drift_table)
 
     def _replace_days(self, rows: DataFrame, table: str) -> None:
@@ -158,3 +157,8 @@ class Monitor:
         blanks = {"previous_day": "date", "delta_mean": "double", "ks": "double", "psi": "double"}
         keys = self.namespace.read(self.profile_table).select(*profiles.COLUMN_KEY).limit(0)
         return keys.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items()})
+
+
+def _is_on(days: Collection[date]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" for day in days)
+    return F.expr(f"window_day IN ({listed})") if days else F.lit(False)

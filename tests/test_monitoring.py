@@ -52,7 +52,7 @@ def test_sketched_profiles_are_close_to_the_exact_ones(log):
     cells = defaultdict(list)
     for row in defined_rows("monitored_numbers", {"prediction_log": log}):
         cells[key_of(row)].append(row["measured"])
-    sketched = profiles.approximate_numeric_profile(log).collect()
+    sketched = profiles.approximate_numeric_profile(profiles.numeric_sketches(log)).collect()
     assert sorted(map(key_of, sketched)) == sorted(cells)
     for row in sketched:
         values = np.sort([value for value in cells[key_of(row)] if value is not None])
@@ -68,7 +68,7 @@ def test_sketched_profiles_are_close_to_the_exact_ones(log):
 
 def test_the_sketched_distance_is_close_to_the_exact_one(log):
     exact = {key_of(row): row for row in defined_rows("numeric_drift", {"prediction_log": log})}
-    sketched = drift.approximate_numeric_drift(log).collect()
+    sketched = drift.approximate_numeric_drift(profiles.numeric_sketches(log)).collect()
     assert sorted(map(key_of, sketched)) == sorted(exact)
     for row in sketched:
         wanted = exact[key_of(row)]
