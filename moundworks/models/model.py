@@ -127,11 +127,12 @@ class FittedModel(TreeModel):
     def load(cls, spark: SparkSession, folder: str) -> FittedModel:
         """Read a saved model from its folder alone. Fails unless it can predict its own example."""
         saved = SharedPath(spark, f"{folder}/model.json").read_json()
+        nodes = pq.ParquetFile(pa.BufferReader(SharedPath(spark, f"{folder}/nodes.parquet").read_bytes()))
         signature = saved["signature"]["inputs"]
         model = cls(
             inputs=tuple(column["name"] for column in signature),
             base_score=saved["base_score"],
-            nodes=pq.read_table(pa.BufferReader(SharedPath(spark, f"{folder}/nodes.parquet").read_bytes())),
+            nodes=nodes.read(use_threads=False),
             contract=FeatureContract.from_dict(saved["feature_contract"]),
             categories=saved["categories"],
             recipe=Recipe(**saved["recipe"]),

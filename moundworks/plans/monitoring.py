@@ -7,7 +7,6 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.cluster import materialize
 from moundworks.functions.values import utc_day
 from moundworks.operators.profiles import MonitorSpec
 from moundworks.schema import PREDICTIONS_TABLE
@@ -44,10 +43,10 @@ def backfill_monitor(namespace: Namespace, scorings: DataFrame, spec: MonitorSpe
     In the end the table holds the last month and the monitor's tables hold all of them.
     """
     monitor = Monitor(namespace, PREDICTIONS_TABLE, spec, lookback_days=None)
-    monthly = scorings.withColumn("month", F.trunc(utc_day(spec.timestamp), "month"))
-    monthly = materialize(monthly, "months", partition_by=["month"])
-    for (month,) in sorted(monthly.select("month").distinct().collect()):
-        rows = monthly.where(F.col("month") == month).drop("month")
-        namespace.write(rows, PREDICTIONS_TABLE, overwrite=True)
+    time = F.unix_micros(spec.timestamp)
+    months = scorings.groupBy(F.trunc(utc_day(spec.timestamp), "month")).agg(F.min(time), F.max(time))
+    for _, *span in sorted(months.collect()):
+        in_month = F.col(spec.timestamp).between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        namespace.write(scorings.where(in_month), PREDICTIONS_TABLE, overwrite=True)
         monitor.refresh()
     return monitor

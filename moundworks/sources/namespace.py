@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -34,7 +35,7 @@ class Namespace:
             raise ValueError(f"The target must be 'schema' or 'catalog.schema', not {name!r}.")
         placement = f" LOCATION {_literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}{placement}")
-        self.location = spark.catalog.getDatabase(self.name).locationUri.rstrip("/")
+        self.location = unquote(spark.catalog.getDatabase(self.name).locationUri).rstrip("/")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Namespace:

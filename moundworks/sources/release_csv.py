@@ -20,6 +20,11 @@ CSV_DIALECT = {"escape": '"'}
 # Each distinct header is a branch of the query, so there cannot be arbitrarily many.
 MAX_HEADERS = 200
 
+# Where a member is larger than this, lines are dealt out over the cluster before they are parsed.
+MAX_BYTES_PARSED_IN_PLACE = 8 * 2**20
+
+_NON_BLANK_LINE = r"(?m)^[^\S\r\n]*\S[^\r\n]*"
+
 # The kinds that inference tells apart, narrowest first, and the type each is loaded as.
 INFERRED_TYPES = {
     "integer": "bigint",
@@ -53,25 +58,27 @@ def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
 def read_release(members: DataFrame) -> DataFrame:
     """Read the data members (`file_name`, `content`) of an archive as CSV files, every field as text.
 
-    They are parsed where they are, without unpacking them. Columns are matched by the names in each
-    member's header, so their order may differ between members.
+    Nothing is unpacked to disk. Columns are matched by the names in each member's header, so their
+    order may differ between members.
     """
-    line = r"(?m)^[^\S\r\n]*\S[^\r\n]*"
-    files = data_members(members).withColumn("header", F.regexp_extract("content", line, 0))
-    headers = files.select("header").distinct().where(F.col("header") != "").orderBy("header").take(MAX_HEADERS + 1)
+    files = data_members(members).withColumn("header", F.regexp_extract("content", _NON_BLANK_LINE, 0))
+    largest_per_header = files.groupBy("header").agg(F.max(F.octet_length("content")))
+    headers = {header: size for header, size in largest_per_header.orderBy("header").take(MAX_HEADERS + 2) if header}
     if not headers:
         raise NoRowsError("The archive holds no CSV data file.")
     if len(headers) > MAX_HEADERS:
         raise ValueError(f"The data files have more than {MAX_HEADERS} different headers.")
 
     def rows_under(header: str) -> DataFrame:
+        numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_NON_BLANK_LINE), 0)).alias("position", "line")
+        lines = files.where(F.col("header") == header).select(numbered).where(F.col("position") > 0)
+        if headers[header] > MAX_BYTES_PARSED_IN_PLACE:
+            lines = lines.hint("rebalance")
         names = next(csv.reader([header.removeprefix("\ufeff")]))
-        lines = F.posexplode(F.regexp_extract_all("content", F.lit(line), 0)).alias("position", "line")
         fields = F.from_csv("line", ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
-        own_lines = files.where(F.col("header") == header).select(lines)
-        return own_lines.where(F.col("position") > 0).select(F.inline(F.array(fields)))
+        return lines.select(F.inline(F.array(fields)))
 
-    layouts = (rows_under(header) for (header,) in headers)
+    layouts = map(rows_under, headers)
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts)
 
 

@@ -18,7 +18,8 @@ from tests.restarts import forget_last_commit, reopened
 from tests.rows import NAN, NOON, column, day, event, feed_files, game, history, pitch, play, tuples
 
 
-def test_each_file_is_ingested_once_across_stops_and_sessions(spark, namespace):
+def test_each_file_is_ingested_once_across_stops_and_sessions(spark, tmp_path):
+    namespace = Namespace(spark, "ball_park", str(tmp_path / "ball park's"))
     folder, long_ago = namespace.raw_folder, day(-400) + timedelta(microseconds=1)
     assert ingest_feeds(namespace, folder).silver_rows == 0
 
@@ -47,6 +48,7 @@ def test_each_file_is_ingested_once_across_stops_and_sessions(spark, namespace):
     assert bronze.where("to_json(document) LIKE '%Rex%'").count() == 1
     assert tuples(namespace.read(SILVER_TABLE), "season") == [(None,), (2024,), (2025,), (2025,)]
     assert spark.catalog.getTable(namespace.qualified(SILVER_TABLE)).description == SILVER_DESCRIPTION
+    assert [entry.name for entry in tmp_path.iterdir()] == ["ball park's"]
 
 
 def test_a_stream_does_not_hide_rows_that_an_import_wrote(spark, namespace):

@@ -10,6 +10,7 @@ import pytest
 from moundworks.cluster import small_frame
 from moundworks.errors import NoRowsError, TableExistsError
 from moundworks.plans.ingestion import import_release, imported_coverage
+from moundworks.sources import release_csv
 from moundworks.sources.release_csv import conform, read_csv_text, read_release, reconcile_schema
 from tests.rows import tuples
 
@@ -20,6 +21,7 @@ MEMBERS = {
     "deep/_b.CSV": f"{HEADER}\nNA,3,Zoë,-5,2024,\n",
     "swapped.csv": "pitcher_id,season,name,vaa,day,at\n4,2025,,1.5e1,,\n",
     "header.csv": HEADER,
+    "empty.csv": "",
     "__MACOSX/a.csv": "resource fork",
     "notes.txt": "not data",
 }
@@ -46,6 +48,11 @@ def test_fields_that_do_not_spell_their_type_become_null(text):
     ]
 
 
+def test_large_members_give_the_same_rows(spark, text, monkeypatch):
+    monkeypatch.setattr(release_csv, "MAX_BYTES_PARSED_IN_PLACE", 1)
+    assert tuples(release(spark, MEMBERS)) == tuples(text)
+
+
 def test_a_single_odd_field_decides_the_inferred_kind(text):
     assert tuples(reconcile_schema(text, TYPES)) == [
         ("at", "timestamp", "timestamp", False, 1, 3),
