@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +29,25 @@ NODE_SCHEMA = pa.schema(
 # A model goes to every task, so its size is bounded: 800 full trees of depth 10 fit.
 MAX_NODES = 2_000_000
 
-# Up to this many splits, all the ways through a tree can be tabulated.
-SMALL_TREE_SPLITS = 15
+# Trees repeat each other's questions, so a task keeps this many answers for its current batch.
+_ANSWERS_KEPT = 4_096
+
+
+class Question(NamedTuple):
+    """What a split asks of a row: is this feature below the threshold?"""
+
+    feature: int
+    threshold: float
+    missing_is_no: bool
+
+    def is_no(self, features: np.ndarray) -> np.ndarray:
+        values = features[self.feature]
+        return ~(values < self.threshold) if self.missing_is_no else values >= self.threshold
 
 
 @dataclass(frozen=True)
 class Tree:
-    """Parallel arrays over the nodes. The root comes first, and a leaf is its own two children."""
+    """Parallel arrays over the nodes, the root first. `children` are for yes and no. A leaf's feature is -1."""
 
     feature: np.ndarray
     threshold: np.ndarray
@@ -43,8 +57,15 @@ class Tree:
     cover: np.ndarray
 
     @cached_property
-    def splits(self) -> np.ndarray:
-        return np.flatnonzero(self.feature >= 0)
+    def questions(self) -> dict[int, Question]:
+        """The question of each splitting node, in order of node."""
+        nodes = np.flatnonzero(self.feature >= 0)
+        fields = (field[nodes].tolist() for field in (self.feature, self.threshold, self.missing_is_no))
+        return dict(zip(nodes.tolist(), map(Question, *fields)))
+
+    @cached_property
+    def leaves(self) -> np.ndarray:
+        return np.flatnonzero(self.feature < 0)
 
     @cached_property
     def levels(self) -> list[np.ndarray]:
@@ -55,47 +76,24 @@ class Tree:
             nodes = self.children[nodes].ravel()
         return levels
 
-    @property
-    def is_small(self) -> bool:
-        return len(self.splits) <= SMALL_TREE_SPLITS
-
-    def answers_no(self, node: int, features: np.ndarray) -> np.ndarray:
-        """For each row, whether `node` would send it to its second child."""
-        values, threshold = features[self.feature[node]], self.threshold[node]
-        return ~(values < threshold) if self.missing_is_no[node] else values >= threshold
-
-    def answer_codes(self, features: np.ndarray) -> np.ndarray:
-        """For each row, the answers of all splits of a small tree, as one bit each."""
-        codes = np.zeros(features.shape[1], np.uint16)
-        for node in self.splits[::-1]:
-            codes += codes
-            codes += self.answers_no(node, features)
-        return codes
-
-    def leaves(self, features: np.ndarray) -> np.ndarray:
-        """The leaf that each row reaches. For a small tree one lookup is faster than walking it."""
-        if self.is_small:
-            return self._leaf_of_code.take(self.answer_codes(features))
-        rows = np.arange(features.shape[1])
-        starts, node = np.maximum(self.feature, 0) * len(rows), np.zeros_like(rows)
-        for _ in self.levels:
-            values = features.take(starts.take(node) + rows)
-            no = (values >= self.threshold.take(node)) | (np.isnan(values) & self.missing_is_no.take(node))
-            node = self.children.take(2 * node + no)
-        return node
+    def predict(self, says_no: Callable[[Question], np.ndarray], rows: int) -> np.ndarray:
+        """The value of each row's leaf. Rows go down the tree as bitmaps, which is what `says_no` gives."""
+        members = np.empty((len(self.feature), rows // 64), np.int64)
+        members[0] = -1
+        for nodes in self.levels:
+            inside, (yes_child, no_child) = members[nodes], self.children[nodes].T
+            no = inside & np.array([says_no(self.questions[node]) for node in nodes.tolist()])
+            members[yes_child], members[no_child] = inside ^ no, no
+        leaf_number = np.zeros(rows, np.min_scalar_type(len(self.leaves)))
+        for leaves in self._leaves_by_bit:
+            leaf_number += leaf_number + np.unpackbits(np.bitwise_or.reduce(members[leaves]).view(np.uint8))
+        return self.value[self.leaves].take(leaf_number)
 
     @cached_property
-    def _leaf_of_code(self) -> np.ndarray:
-        # One axis per split. Each leaf fills the part of the cube that agrees with its path.
-        cube = np.empty((2,) * len(self.splits), np.uint8)
-        pending = [(0, {})]
-        while pending:
-            node, answers = pending.pop()
-            if self.feature[node] < 0:
-                cube[tuple(answers.get(split, slice(None)) for split in self.splits[::-1].tolist())] = node
-            else:
-                pending += [(child, {**answers, node: no}) for no, child in enumerate(self.children[node])]
-        return cube.ravel()
+    def _leaves_by_bit(self) -> list[np.ndarray]:
+        """For each bit of a leaf's number, the highest first, the leaves that have it set."""
+        numbers = np.arange(len(self.leaves))
+        return [self.leaves[(numbers >> bit) % 2 == 1] for bit in reversed(range((len(numbers) - 1).bit_length()))]
 
 
 @dataclass(frozen=True)
@@ -123,16 +121,23 @@ class Forest:
         bounds = [*np.unique(columns["tree_id"], return_index=True)[1], nodes.num_rows]
         trees = (
             _read_tree({name: column[start:end] for name, column in columns.items()})
-            for start, end in zip(bounds, bounds[1:])
+            for start, end in pairwise(bounds)
         )
         return cls(base_score, features, tuple(trees))
 
     def stages(self, features: np.ndarray) -> Iterator[np.ndarray]:
         """The predictions before the first tree and after each, in one array that is updated."""
-        predictions = np.full(features.shape[1], self.base_score)
+        rows = features.shape[1]
+        padded = np.pad(features, [(0, 0), (0, -rows % 64)])
+
+        @lru_cache(_ANSWERS_KEPT)
+        def says_no(question: Question) -> np.ndarray:
+            return np.packbits(question.is_no(padded)).view(np.int64)
+
+        predictions = np.full(rows, self.base_score)
         yield predictions
         for tree in self.trees:
-            predictions += tree.value.take(tree.leaves(features))
+            predictions += tree.predict(says_no, padded.shape[1])[:rows]
             yield predictions
 
     def predict(self, features: np.ndarray) -> np.ndarray:

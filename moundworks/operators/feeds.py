@@ -135,13 +135,13 @@ def flatten_pitches(
     Broken documents give no rows and unreadable values become null, unless `strict` is on: then
     either fails the job, naming the file and the columns.
     """
-    if strict:
-        events = _events(documents, FEED_FIELDS, [_read_values, _read_faults], keep).withColumn("faults", _faults())
-        failure = F.raise_error(F.format_string("Cannot read %s in %s", "faults", "file_path"))
-        is_pitch = F.when(F.col("faults") != "", failure).otherwise(F.col("is_pitch"))
-    else:
-        events, is_pitch = _events(documents, columns, [_read_values], keep), F.col("is_pitch")
-    return events.where(is_pitch).select(*columns, "file_path", *keep)
+    if not strict:
+        return _events(documents, columns, [_read_values], keep).where("is_pitch").select(*columns, "file_path", *keep)
+    events = _events(documents, FEED_FIELDS, [_read_values, _read_faults], keep).withColumn("faults", _faults())
+    failure = F.raise_error(F.format_string("Cannot read %s in %s", "faults", "file_path"))
+    # The columns come out of the check itself, so no later filter on them can drop a row before it.
+    checked = F.when(F.col("faults") != "", failure).when(F.col("is_pitch"), F.array(F.struct(*columns)))
+    return events.select(F.inline(checked), "file_path", *keep)
 
 
 def silver_pitches(documents: DataFrame, strict: bool = False) -> DataFrame:
@@ -157,7 +157,7 @@ def value_errors(documents: DataFrame, strict: bool = False) -> DataFrame:
     """
     errors = (
         _events(documents, FEED_FIELDS, [_read_faults])
-        .select("file_path", F.explode(F.regexp_extract_all(_faults(), F.lit("[^,]+"), 0)).alias("column_name"))
+        .select("file_path", F.explode(F.regexp_extract_all(_faults(), F.lit(r"\S+"), 0)).alias("column_name"))
         .groupBy("file_path", "column_name")
         .agg(F.count("*").alias("n_bad"))
     )
@@ -190,12 +190,12 @@ def _read_values(level: str, holder: Column, fields: Sequence[FeedField]) -> lis
 
 
 def _read_faults(level: str, holder: Column, fields: Sequence[FeedField]) -> list[Column]:
-    return [F.concat_ws(",", *(field.fault(holder) for field in fields)).alias(f"{level}_faults")]
+    return [F.concat_ws(" ", *(field.fault(holder) for field in fields)).alias(f"{level}_faults")]
 
 
 def _faults() -> Column:
-    """What `_read_faults` found wrong with a file or a pitch, separated by commas."""
-    unreadable = F.concat_ws(",", "game_faults", "play_faults", "event_faults")
+    """What `_read_faults` found wrong with a file or a pitch, separated by spaces."""
+    unreadable = F.trim(F.concat_ws(" ", "game_faults", "play_faults", "event_faults"))
     return F.when(~F.col("is_valid"), WHOLE_DOCUMENT).when(F.col("is_pitch"), unreadable)
 
 

@@ -130,7 +130,7 @@ class Monitor:
         rows = rows.unionByName(profiles.numeric_profile(read(_NUMBERS)), allowMissingColumns=True)
         if self.spec.text_columns:
             rows = rows.unionByName(profiles.text_profile(read(_TEXTS)), allowMissingColumns=True)
-        self._replace_days(rows.withColumn("log_type", F.lit(INPUT_LOG)), self.profile_table)
+        self._replace_days(rows.withColumn("log_type", F.lit(INPUT_LOG)), self.profile_table, touched)
 
     def _drift(self, calendar: list[tuple[date, int]], touched: set[date]) -> None:
         pairs = drift.day_pairs(self.namespace.read(f"{self.table}_{_MOMENTS}"))
@@ -145,10 +145,10 @@ class Monitor:
         if self.spec.categories:
             categories = read(_TEXTS).where(F.col("column_name").isin(*self.spec.categories))
             rows = rows.unionByName(drift.categorical_drift(categories, pairs), allowMissingColumns=True)
-        self._replace_days(rows, self.drift_table)
+        self._replace_days(rows, self.drift_table, affected)
 
-    def _replace_days(self, rows: DataFrame, table: str) -> None:
-        writers = min(self.namespace.spark.sparkContext.defaultParallelism, LOOKBACK_DAYS)
+    def _replace_days(self, rows: DataFrame, table: str, days: Collection[date]) -> None:
+        writers = min(self.namespace.spark.sparkContext.defaultParallelism, max(len(days), 1))
         self.namespace.replace_partitions(rows.repartition(writers, "window_day"), table, "window_day")
 
     def _drift_or_empty(self) -> DataFrame:

@@ -9,8 +9,16 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from moundworks.cluster import small_frame
-from moundworks.operators.feeds import explode_plays, flatten_pitches, parse_feeds, value_errors, yield_audit
+from moundworks.operators.feeds import (
+    explode_plays,
+    flatten_pitches,
+    parse_feeds,
+    silver_pitches,
+    value_errors,
+    yield_audit,
+)
 from moundworks.operators.schedule import pending_games, scheduled_games
+from moundworks.streaming.ingest import bronze_rows
 from tests.rows import column, event, feed_files, game, play, tuples
 
 
@@ -98,6 +106,12 @@ def test_strict_flattening_names_the_file_and_the_fault(spark, body, fault):
         flatten_pitches(documents(spark, bad=body), strict=True).count()
 
 
+@pytest.mark.parametrize("body", ["{", game(play(event("n/a"), matchup={}))])
+def test_the_gate_does_not_hide_faults_from_a_strict_load(spark, body):
+    with pytest.raises(SparkRuntimeException, match="season=2025/bad.json"):
+        silver_pitches(bronze_rows(feed_files(spark, {"bad": body})), strict=True).count()
+
+
 def test_strict_flattening_accepts_missing_values(spark):
     assert flatten_pitches(documents(spark, a=game(play(event(None), event("95"))), b="{}"), strict=True).count() == 2
 
