@@ -1,7 +1,8 @@
-"""What a stop or a new session does to a namespace."""
+"""What a stop, a lost executor or a new session does to a namespace."""
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -16,6 +17,12 @@ def forget_last_commit(namespace: Namespace, consumer: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def leave_stray_files(namespace: Namespace, table: str) -> None:
+    """As if lost executors had written the table's files before their tasks were run again."""
+    for data_file in list(Path(urlparse(namespace.path(table)).path).rglob("part-*")):
+        shutil.copy(data_file, data_file.with_name(f"stray-{data_file.name}"))
+
+
 def reopened(namespace: Namespace) -> Namespace:
     """The same folder as a session sees it whose catalog knows none of the tables."""
     return Namespace(namespace.spark, f"{namespace.name}_again", namespace.location)

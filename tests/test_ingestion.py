@@ -14,7 +14,7 @@ from moundworks.sources.namespace import Namespace
 from moundworks.sources.raw_files import land_files
 from moundworks.streaming.change_feed import fetch_changes, publish_changes
 from moundworks.streaming.ingest import SILVER_DESCRIPTION, append_silver, bronze_rows, refresh_games
-from tests.restarts import forget_last_commit, reopened
+from tests.restarts import forget_last_commit, leave_stray_files, reopened
 from tests.rows import NAN, NOON, column, day, event, feed_files, game, history, pitch, play, tuples
 
 
@@ -32,6 +32,7 @@ def test_each_file_is_ingested_once_across_stops_and_sessions(spark, tmp_path):
 
     for table in (BRONZE_TABLE, SILVER_TABLE):
         forget_last_commit(namespace, table)
+        leave_stray_files(namespace, table)
     namespace = reopened(namespace)
     assert land_files(feed_files(spark, first), folder) == 0
     land_files(feed_files(spark, {"late": game(play(event(umpire="Rex")), season=2024)}, long_ago), folder)
