@@ -43,7 +43,12 @@ def test_grid_cells_round_down(spark):
     assert tuples(grid, "prediction_cell", "pitches") == [(-1, 1), (0, 2)]
 
 
-def test_a_large_group_is_described_exactly_from_small_ranges(spark, monkeypatch):
+@pytest.mark.parametrize("broadcast_at_run_time", ["30KB", "-1"])
+def test_a_large_group_is_described_exactly_from_small_ranges(spark, monkeypatch, broadcast_at_run_time):
+    # As on large data, joins are planned as shuffles, and only a small side may be broadcast later.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_at_run_time)
     monkeypatch.setattr(tallies, "ROWS_PER_TALLY", 1_500)
     monkeypatch.setattr(tallies, "VALUES_PER_RANGE", 1_000)
     rows = spark.range(30_000).selectExpr(
