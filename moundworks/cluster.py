@@ -11,6 +11,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from typing import Any, TypeVar
 
@@ -26,12 +27,14 @@ from moundworks.storage import SharedPath
 T = TypeVar("T")
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
+BROADCAST_LIMIT_ROWS = 200_000
 
 # Parquet options for rows that may hold long arrays, of which a reader unpacks a whole row group at once.
 SMALL_ROW_GROUPS = {"parquet.block.size": 16 * 2**20}
 
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
+_short_lived: ContextVar[list[SharedPath] | None] = ContextVar("short_lived", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,7 +63,7 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
     """Compute `frame` once into the shared folder and read it from there.
 
     This cuts its lineage in a way that survives the loss of executors. The copy lasts as long as
-    the application.
+    the application, or the enclosing `short_lived_scratch` block.
     """
     return _store(frame, label, partition_by)[0]
 
@@ -68,11 +71,26 @@ def materialize(frame: DataFrame, label: str, partition_by: Sequence[str] = ())
 def lookup_side(frame: DataFrame, label: str) -> DataFrame:
     """Prepare the smaller side of a join whose larger side may have hot keys.
 
-    The side is stored and measured. Up to `BROADCAST_LIMIT_BYTES` it is broadcast. Beyond that the
-    join shuffles two plain inputs, which is the shape whose skewed partitions Spark can split.
+    The side is stored and measured. Within both `BROADCAST_LIMIT_BYTES` and `BROADCAST_LIMIT_ROWS` it is
+    broadcast. Beyond that the join shuffles two plain inputs, which is the shape whose skewed partitions
+    Spark can split.
     """
     stored, location = _store(frame, label)
-    return F.broadcast(stored) if location.size() <= BROADCAST_LIMIT_BYTES else stored
+    is_small = location.size() <= BROADCAST_LIMIT_BYTES and stored.coalesce(1).count() <= BROADCAST_LIMIT_ROWS
+    return F.broadcast(stored) if is_small else stored
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the copies that are stored within the block when it ends. Nothing may read them afterwards."""
+    made: list[SharedPath] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for location in made:
+            location.discard()
 
 
 def _store(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, SharedPath]:
@@ -80,7 +98,10 @@ def _store(frame: DataFrame, label: str, partition_by: Sequence[str] = ()) -> tu
     path = scratch_path(spark, label)
     frame.write.options(**SMALL_ROW_GROUPS).partitionBy(*partition_by).parquet(path)
     location = SharedPath(spark, path)
-    location.discard_on_exit()
+    if (made := _short_lived.get()) is None:
+        location.discard_on_exit()
+    else:
+        made.append(location)
     return spark.read.schema(frame.schema).parquet(path), location
 
 
@@ -104,7 +125,7 @@ def small_frame(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 def side_by_side(spark: SparkSession, steps: Sequence[Callable[[], T]], at_once: int = 8) -> list[T]:
     """Run independent Spark actions concurrently and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         try:
             return [future.result() for future in futures]
         finally:
