@@ -8,14 +8,51 @@ from operator import or_
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundworks.llm import quality_rules, sharding, simhash, url_filter
-from moundworks.llm.columns import as_hex, text_or_empty
+from moundworks.cluster import materialize
+from moundworks.llm import (
+    language,
+    line_dedup,
+    packing,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    spot_signatures,
+    url_filter,
+)
+from moundworks.llm.columns import as_hex, in_fold, text_or_empty
+from moundworks.llm.tokenizing import vocabulary_path
 from moundworks.sources.parquet import read_table
 
 ALLOWED_URLS = ("org/", "com/fr/")
 BLOCKED_URLS = ("example.org/es/", "example.org/en/1", "com/de/")
 SHARDS = 8
 
+PIECE_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids that `labels` marks as good. Marks of bad quality are never used."""
+    return read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for quality. A fifth is held out of learning, so that the scores can be judged on it."""
+    held_out = in_fold(0, 5)
+    features = materialize(quality_classifier.feature_table(read_table(spark, data_dir, "documents")), "features")
+    model = quality_classifier.fit_quality_model(features.where(~held_out), trusted_documents(spark, data_dir))
+    scored = quality_classifier.score_quality(features, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document as SentencePiece ids, and check that they decode to its text."""
+    encoded = pieces.encode_pieces(read_table(spark, data_dir, "documents"), vocabulary_path(PIECE_MODEL), verify=True)
+    return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", "round_trips")
+
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL. Pages that no rule fits are allowed."""
@@ -39,6 +76,26 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", as_hex(F.col("fingerprint")))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens. One row per piece, with a checksum in place of its ids."""
+    docs = read_table(spark, data_dir, "documents")
+    placed = packing.pack_documents(docs, vocabulary_path(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return placed.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language. A quarter is held out of learning, so that accuracy can be measured on it."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    found = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte")
+
+
+def spot_signature_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its spot fingerprint and the smallest id among those at least 0.8 like it, link by link."""
+    return spot_signatures.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into shards whose row counts are at most one apart, with a size and checksum for each."""
     content = text_or_empty().cast("binary")
@@ -49,3 +106,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     # Where loads are bounded, a key alone does not tell its shard in a larger ring.
     grown_shard = F.lit(None).cast("int").alias("grown_shard")
     return assigned.select(*manifest.columns, F.lit("rows").alias("law"), "shard", "slot", grown_shard)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that the corpus holds earlier, and where those runs were."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_runs(docs, runs_column="removed_runs")
