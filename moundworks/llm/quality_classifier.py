@@ -27,6 +27,9 @@ _NEUTRAL_PRIOR = 0.5
 _SCORE_BINS = 1000
 _PASSES_ON_SAMPLE = 100
 
+# Shared out over the positives and added to the penalty, so that a handful of them is not learnt by heart.
+_SCARCITY_PENALTY = 0.02
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -64,6 +67,7 @@ def fit_quality_model(
         rows, positives = examples.agg(F.count("*"), F.count_if("positive")).first()
         if not positives:
             return QualityModel()
+        penalty += _SCARCITY_PENALTY / positives
 
         share = F.least(F.lit(0.5), sample_rows / F.when(F.col("positive"), positives).otherwise(rows))
         is_sampled = F.pmod(F.xxhash64("doc_id", "features"), F.lit(2**53)) < share * 2**53
