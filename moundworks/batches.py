@@ -3,20 +3,10 @@
 from __future__ import annotations
 
 import gc
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from moundworks.cluster import ship_package
-
-# Values, counting each array element, after which a task sends a batch of its output.
-_VALUES_PER_BATCH = 500_000
 
 
 @cache
@@ -43,39 +33,3 @@ def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Table
                 waiting, size = [], 0
     if waiting:
         yield pa.Table.from_batches(waiting)
-
-
-def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows that mainly hold arrays of numbers. Those come as NumPy views, empty for null."""
-    for batch in batches:
-        columns = [_as_arrays(column) if pa.types.is_list(column.type) else column.to_pylist() for column in batch]
-        names = batch.schema.names
-        yield from (dict(zip(names, cells)) for cells in zip(*columns))
-
-
-def map_to_rows(
-    frame: DataFrame, make_rows: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], kept: Sequence[str], added: str
-) -> DataFrame:
-    """`mapInArrow` for a function that yields rows: the `kept` columns of `frame`, then the `added` schema."""
-    schema = StructType([*(frame.schema[name] for name in kept), *StructType.fromDDL(added)]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
-
-    def make_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        settle_worker()
-        waiting, size = [], 0
-        for row in make_rows(batches):
-            waiting.append(row)
-            size += sum(getattr(row[name], "size", 1) for name in schema.names)
-            if size >= _VALUES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
-                waiting, size = [], 0
-        if waiting:
-            yield pa.RecordBatch.from_pylist(waiting, arrow_schema)
-
-    ship_package(frame.sparkSession)
-    return frame.mapInArrow(make_batches, schema)
-
-
-def _as_arrays(lists: pa.ListArray) -> list[np.ndarray]:
-    elements = lists.values.to_numpy(zero_copy_only=False)
-    return [elements[start:end] for start, end in pairwise(lists.offsets.to_numpy().tolist())]

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
+from moundworks.models.recipes import BINS
 from moundworks.models.registry import CHAMPION, Registry
 from moundworks.models.tracking import Experiment
 from moundworks.models.tuning import DEVELOPMENT_SEARCH, PRODUCTION_SEARCH, Search
@@ -136,6 +137,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--season", testing, "season to test on or to score", type=int, default=SCORING_SEASON)
     option("--trials", [explore], "recipes to try", type=int, default=DEVELOPMENT_SEARCH.trials)
     option("--trials", [train, run_all], "recipes to try", type=int, default=PRODUCTION_SEARCH.trials)
+    option("--bins", [explore, train, run_all], "quantile bins per input in the tuned model", type=int, default=BINS)
     flag("--adaptive", [explore, train, run_all], "propose later trials from the errors of earlier ones")
     option("--environment", [train], "tag of the new version", choices=ENVIRONMENTS, default=ENVIRONMENTS[0])
     flag("--candidate", [train], "register as a candidate and move no alias")
@@ -156,7 +158,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _search(options: argparse.Namespace) -> Search:
-    return Search(options.trials, options.adaptive)
+    return Search(options.trials, options.adaptive, bins=options.bins)
 
 
 def _show(rows: DataFrame, *order: str) -> None:

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundworks.cluster import lookup_side, materialize
+from moundworks.functions.values import floor_div
 from moundworks.operators.evaluation import with_overall_slice
 from moundworks.operators.profiles import COLUMN_KEY, WINDOW_KEY, sketched_quantiles
-from moundworks.operators.tallies import Stretch, measure_ranges, tally
+from moundworks.operators.tallies import tally, with_buckets, with_ranks
 from moundworks.schema import NUMERIC_INPUTS
 
 CONSECUTIVE = "CONSECUTIVE"
@@ -42,7 +42,8 @@ def day_pairs(summaries: DataFrame) -> DataFrame:
 
 def numeric_drift(tallies: DataFrame, pairs: DataFrame) -> DataFrame:
     """`compare_distributions` for stored `numeric_tallies` and some or all of their `day_pairs`."""
-    return compare_distributions(_on_both_sides(tallies, pairs), DRIFT_KEY).withColumn("drift_type", F.lit(CONSECUTIVE))
+    compared = compare_distributions(_on_both_sides(with_buckets(tallies), pairs), DRIFT_KEY)
+    return compared.withColumn("drift_type", F.lit(CONSECUTIVE))
 
 
 def season_drift(pitches: DataFrame, earlier: int, later: int, columns: Sequence[str] = NUMERIC_INPUTS) -> DataFrame:
@@ -51,35 +52,36 @@ def season_drift(pitches: DataFrame, earlier: int, later: int, columns: Sequence
     rows = pitches.where(F.col("season").isin(earlier, later))
     rows = rows.select(side, F.col("pitch_type").alias("slice_name"), *columns)
     tallies = materialize(tally(rows, ["side", "slice_name"], columns), "tallies")
-    return compare_distributions(with_overall_slice(tallies), ["slice_name", "column_name"])
+    return compare_distributions(with_overall_slice(with_buckets(tallies)), ["slice_name", "column_name"])
 
 
-def compare_distributions(tallies: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare_distributions(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Exact change in mean, Kolmogorov-Smirnov distance and stability index of each group's values.
 
-    Tallies of `side` 0 are compared with the earlier ones of side 1. The stability bins are closed on
-    the right by the distinct deciles of the earlier values.
+    Tallies `with_buckets` of `side` 0 are compared with the earlier ones of side 1. The stability bins are
+    closed on the right by the distinct deciles of the earlier values.
     """
-    schema = "delta_mean double, ks double, now array<bigint>, before array<bigint>"
-    ranges = measure_ranges(tallies, keys, _compare_range, schema, sides=2)
-
-    def per_bin(day: str) -> Column:
-        return F.array(*(F.sum(F.get(day, position)) for position in range(STABILITY_BINS))).alias(day)
-
-    compared = ranges.groupBy(*keys).agg(
-        F.sum("delta_mean").alias("delta_mean"), F.max("ks").alias("ks"), per_bin("now"), per_bin("before")
-    )
-    counted = compared.withColumns({"n_values": _total("now", "bigint"), "n_previous": _total("before", "bigint")})
-    cuts = F.array_size(F.array_remove(F.slice("before", 1, STABILITY_BINS - 1), 0))
-    parts = F.zip_with(
-        "now", "before", lambda now, before: _instability(now / F.col("n_values"), before / F.col("n_previous"))
+    sides = {name: F.when(F.col("side") == side, F.col("n")).otherwise(0) for side, name in enumerate(("now", "before"))}
+    ranked = with_ranks(bucketed.withColumns(sides), keys, list(sides))
+
+    has_value = F.col("value").isNotNull()
+    now_up_to, before_up_to = (F.try_divide(F.col(f"{day}_below") + F.col(day), f"{day}_total") for day in sides)
+    deciles_below = floor_div(F.col("before_below") * STABILITY_BINS, F.greatest("before_total", F.lit(1)))
+    bins = ranked.groupBy(*keys, F.when(has_value, F.least(deciles_below, F.lit(STABILITY_BINS - 1))).alias("bin")).agg(
+        F.max("now_total").alias("n_values"),
+        F.max("before_total").alias("n_previous"),
+        F.max(F.col("now_mean") - F.col("before_mean")).alias("delta_mean"),
+        F.max(F.when(has_value, F.abs(now_up_to - before_up_to))).alias("ks"),
+        *(F.sum(F.when(has_value, F.col(day))).alias(day) for day in sides),
     )
-    comparable = F.col("ks").isNotNull()
-    return counted.select(
-        *keys,
-        *("n_values", "n_previous", "delta_mean", "ks"),
-        F.when(comparable, cuts + 1).alias("n_bins"),
-        F.when(comparable, _total(parts, "double")).alias("psi"),
+
+    comparable = F.max("ks").isNotNull()
+    cuts = F.count(F.when((F.col("bin") < STABILITY_BINS - 1) & (F.col("before") > 0), 1))
+    instability = _instability(F.try_divide("now", "n_values"), F.try_divide("before", "n_previous"))
+    return bins.groupBy(*keys).agg(
+        *(F.max(name).alias(name) for name in ("n_values", "n_previous", "delta_mean", "ks")),
+        F.when(comparable, cuts + 1).cast("int").alias("n_bins"),
+        F.when(comparable, F.sum(instability)).alias("psi"),
     )
 
 
@@ -137,26 +139,6 @@ def _on_both_sides(summaries: DataFrame, pairs: DataFrame) -> DataFrame:
     return counted.join(uses, "of").drop("of")
 
 
-def _compare_range(now: Stretch, before: Stretch) -> dict:
-    """What one range of values adds to the drift measures, and both days' rows in each stability bin."""
-    deciles_below = (before.rows_up_to - before.counts) * STABILITY_BINS // max(before.total, 1)
-    bins = np.minimum(deciles_below, STABILITY_BINS - 1)
-    measures = {
-        "now": np.bincount(bins, now.counts, STABILITY_BINS).astype(np.int64),
-        "before": np.bincount(bins, before.counts, STABILITY_BINS).astype(np.int64),
-        "delta_mean": None,
-        "ks": None,
-    }
-    if now.total and before.total:
-        measures["delta_mean"] = now.values @ (now.counts / now.total - before.counts / before.total)
-        measures["ks"] = np.abs(now.rows_up_to / now.total - before.rows_up_to / before.total).max(initial=0)
-    return measures
-
-
-def _total(numbers: Column | str, data_type: str) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast(data_type), lambda total, number: total + number)
-
-
 def _instability(now: Column, before: Column) -> Column:
     """One bin's part of the population stability index, from its shares of the two days."""
     now, before = (F.greatest(share, F.lit(SMALLEST_SHARE)) for share in (now, before))

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundworks.functions.values import utc_day, without_nan
 from moundworks.operators.evaluation import error_moments, merged_moments, with_metrics, with_overall_slice
-from moundworks.operators.tallies import describe, quantile, tally
+from moundworks.operators.tallies import describe, quantile, tally, with_buckets
 from moundworks.schema import ACTUAL, HAND_INPUTS, NUMERIC_INPUTS, PREDICTED
 
 WINDOW_KEY = ("window_day", "model_version", "slice_name")
@@ -94,17 +93,16 @@ def window_moments(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) ->
 
 def numeric_profile(tallies: DataFrame) -> DataFrame:
     """Counts, range, mean, standard deviation and exact quartiles from stored `numeric_tallies`."""
-    shares = [Fraction(share) for share in (0, *QUARTILES.values(), 1)]
-    return describe(with_overall_slice(tallies), COLUMN_KEY, shares).select(
+    return describe(with_overall_slice(with_buckets(tallies)), COLUMN_KEY, grids=[4]).select(
         *COLUMN_KEY,
         (F.col("n_values") + F.col("n_null")).alias("n_rows"),
         "n_null",
         "n_distinct",
-        F.array_min("at_floor").alias("min_value"),
-        F.array_max("at_floor").alias("max_value"),
+        F.array_min("marks.mark").alias("min_value"),
+        F.array_max("marks.mark").alias("max_value"),
         "mean_value",
         "std_value",
-        *(quantile(shares, Fraction(share)).alias(name) for name, share in QUARTILES.items()),
+        *(quantile(step, 4).alias(name) for step, name in enumerate(QUARTILES, 1)),
     )
 
 

@@ -18,7 +18,7 @@ from moundworks.models.tuning import PRODUCTION_SEARCH, Search
 from moundworks.operators.population import feature_frame
 from moundworks.operators.splits import TEST, TRAIN, VALIDATION, three_way_split
 from moundworks.plans.development import refit, stored_split, tune
-from moundworks.schema import TRAIN_SEASON
+from moundworks.schema import SILVER_TABLE, TRAIN_SEASON
 from moundworks.sources.namespace import Namespace
 
 log = logging.getLogger(__name__)
@@ -47,6 +47,7 @@ def train_and_register(
     alias: str = CHAMPION,
     workflow: str = "production_training",
     tags: Mapping[str, str] | None = None,
+    source_table: str = SILVER_TABLE,
 ) -> TrainingReport:
     """Train a model, register it as the next version and move `alias` to it. A blank alias moves none.
 
@@ -55,8 +56,8 @@ def train_and_register(
     if environment not in ENVIRONMENTS:
         raise ValueError(f"Unknown environment {environment!r}; choose from {', '.join(ENVIRONMENTS)}.")
     split = stored_split(three_way_split(feature_frame(pitches, season)))
-    experiment = Experiment(namespace, workflow, environment=environment, split_strategy=split.strategy)
-    with training_set(split.side(TRAIN), ENGINEERED) as data:
+    experiment = Experiment(namespace, workflow, source_table, environment=environment, split_strategy=split.strategy)
+    with training_set(split.side(TRAIN), ENGINEERED, search.bins) as data:
         best = tune(experiment, data, split, search)
     _, final = refit(
         experiment, split.side(TRAIN, VALIDATION), split.side(TEST), best.recipe, validation_rmse=best.error
@@ -91,7 +92,9 @@ def train_candidate(
     search: Search = PRODUCTION_SEARCH,
     environment: str = "dev",
     workflow: str = "candidate_training",
+    source_table: str = SILVER_TABLE,
 ) -> TrainingReport:
     """Train as in production, but register the version as a candidate and leave every alias alone."""
     tags = {"promotion_status": "candidate"}
-    return train_and_register(namespace, pitches, season, search, environment, alias="", workflow=workflow, tags=tags)
+    job = (namespace, pitches, season, search, environment)
+    return train_and_register(*job, alias="", workflow=workflow, tags=tags, source_table=source_table)

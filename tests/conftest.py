@@ -30,8 +30,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def data_dir(pytestconfig: pytest.Config) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], pytestconfig.getoption("--tables"))
+def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of test tables.")
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def data_dir(data_root: str, pytestconfig: pytest.Config) -> str:
+    return os.path.join(data_root, pytestconfig.getoption("--tables"))
 
 
 @pytest.fixture

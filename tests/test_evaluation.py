@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from moundworks import cluster
 from moundworks.cluster import materialize
 from moundworks.errors import NoRowsError
 from moundworks.operators import tallies
@@ -43,31 +42,31 @@ def test_grid_cells_round_down(spark):
     assert tuples(grid, "prediction_cell", "pitches") == [(-1, 1), (0, 2)]
 
 
-@pytest.mark.parametrize("broadcast_at_run_time", ["30KB", "-1"])
-def test_a_large_group_is_described_exactly_from_small_ranges(spark, monkeypatch, broadcast_at_run_time):
+@pytest.mark.parametrize("adaptive, broadcast_rows", [(True, 0), (True, 1_000), (False, 0)])
+def test_a_hot_group_is_described_exactly_from_many_buckets(spark, monkeypatch, adaptive, broadcast_rows):
     # As on large data, joins are planned as shuffles, and only a small side may be broadcast later.
     spark = spark.newSession()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", broadcast_at_run_time)
-    monkeypatch.setattr(tallies, "ROWS_PER_TALLY", 1_500)
-    monkeypatch.setattr(tallies, "VALUES_PER_RANGE", 1_000)
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "30KB")
+    spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    spark.conf.set("spark.sql.shuffle.partitions", 16)
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_ROWS", broadcast_rows)
     rows = spark.range(30_000).selectExpr(
         "if(id < 10, 'few', NULL) AS key", "if(id % 3 = 0, 1e9, if(id % 7 = 0, NULL, 1e9 + tan(id))) AS x"
     )
-    stored = materialize(tallies.tally(rows, ["key"], ["x"]), "test")
-    shares = [Fraction(step, 7) for step in range(8)]
-    for group in tallies.describe(stored, ["key"], shares).collect():
+    bucketed = tallies.with_buckets(materialize(tallies.tally(rows, ["key"], ["x"]), "test"))
+    assert max(column(bucketed.groupBy("bucket").count(), "count")) < bucketed.count() / 8
+
+    quantiles = F.array(*(tallies.quantile(step, 7) for step in range(8)))
+    described = tallies.describe(bucketed, ["key"], [7]).withColumn("quantiles", quantiles)
+    for group in described.collect():
         cells = np.array(column(rows.where(F.col("key").eqNullSafe(group.key)), "x"), float)
-        values = np.sort(cells[~np.isnan(cells)])
+        values = cells[~np.isnan(cells)]
         assert (group.n_values, group.n_null) == (len(values), len(cells) - len(values))
-        assert group.n_distinct == len(set(values))
-        assert group.at_floor == [values[(len(values) - 1) * step // 7] for step in range(8)]
+        assert group.n_distinct == len(set(values)) and len(group.marks) <= 16
+        assert group.quantiles == pytest.approx(np.quantile(values, np.arange(8) / 7), rel=1e-15)
         assert (group.mean_value, group.std_value) == pytest.approx((values.mean(), values.std(ddof=1)), rel=1e-7)
 
-    one_sided = stored.withColumn("side", F.lit(0))
-    merged = tallies.measure_ranges(one_sided, ["key"], lambda stretch: {"size": len(stretch.values)}, "size int")
-    assert max(column(merged, "size")) < 2 * tallies.VALUES_PER_RANGE
-
 
 def test_calibration_bins_are_those_of_a_quantile_cut(spark):
     chance = np.random.default_rng(1)

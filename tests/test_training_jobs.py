@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from moundworks.errors import MissingTableError, NoRowsError
 from moundworks.models.features import ENGINEERED
+from moundworks.models.lineage import Dataset
 from moundworks.models.model import FittedModel
 from moundworks.models.recipes import Recipe
 from moundworks.models.registry import Registry
-from moundworks.models.tracking import selected_recipe
+from moundworks.models.tracking import RUNS_TABLE, selected_recipe
 from moundworks.models.tuning import SEARCH_SPACE, Search, Trial, propose
 from moundworks.operators.population import feature_frame
-from moundworks.operators.splits import season_split
 from moundworks.plans import development
 from moundworks.plans.training import train_and_register
 from moundworks.queries import training
@@ -24,13 +25,14 @@ from tests.rows import NAN, column, history, pitch, random_pitches, tuples
 from tests.trees import QUICK_SEARCH, random_model
 
 QUICK_RECIPE = Recipe(8, 0.4, max_depth=3, row_fraction=0.9)
-DEVELOPMENT_ROWS, TEST_ROWS = 1_502, 501
+DEVELOPMENT_ROWS, TEST_ROWS = 1_502, 2_101
 
 
 @pytest.fixture(scope="module")
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("tables")
-    usable = [*random_pitches(1_500, season=2024), *[pitch(season=2024)] * 2, *random_pitches(500, 1), pitch(stand="S")]
+    usable = [*random_pitches(1_500, season=2024), *[pitch(season=2024)] * 2, *random_pitches(2_100, 1)]
+    usable.append(pitch(stand="S"))
     unusable = [pitch(vaa=NAN), pitch(stand=None), pitch(season=2024, pitch_rv=None), pitch(pitch_type="CU")]
     history(spark, usable + unusable).write.parquet(str(path / "pitch_history.parquet"))
 
@@ -117,9 +119,37 @@ def test_the_search_space_includes_its_bounds():
         Search(trials=0)
 
 
-def test_exploring_keeps_its_evidence_and_registers_nothing(spark, folder, namespace):
-    experiment = development.explore(namespace, season_split(feature_frame(pitch_history(spark, folder))), QUICK_SEARCH)
-    runs = {(run.stage, run.run_number): run for run in experiment.runs().collect()}
+def test_the_digest_follows_the_used_values_and_nothing_else(spark, folder):
+    def digest(rows):
+        return Dataset("test", rows, ENGINEERED).describe("pitch_history")["digest"]
+
+    rows = feature_frame(pitch_history(spark, folder), 2024)
+    is_first = (F.col("game_pk") == 0) & (F.col("at_bat_index") == 0)
+    changed = rows.withColumn("vaa", F.when(is_first, F.col("vaa") + 1e-9).otherwise(F.col("vaa")))
+    once_more = rows.union(rows.where(is_first))
+    assert len(set(map(digest, [rows, changed, once_more, once_more.union(rows.where(is_first))]))) == 4
+
+    records = training.training_data_lineage(spark, folder).orderBy("stage", "run_number").collect()
+    *candidates, final = records
+    assert final.digest == digest(rows.repartition(3).withColumn("plate_x", F.lit(1.0)))
+    assert (final.dataset_name, final.n_rows) == ("fastball_final_development_training_data", DEVELOPMENT_ROWS)
+    assert [len(run.input_names) for run in candidates] == [7, 11, 7, 11] and len({run.digest for run in records}) == 3
+    assert {(run.source_table, run.target, run.development_rows) for run in records} == {
+        ("pitch_history", "pitch_rv", DEVELOPMENT_ROWS)
+    }
+
+
+def test_exploring_keeps_its_evidence_and_registers_nothing(spark, folder, namespace, monkeypatch):
+    monkeypatch.setattr(Namespace, "fresh", lambda *_: namespace)
+    report = training.explore_models(spark, folder, QUICK_SEARCH).collect()
+    assert {(row.split_strategy, row.usable_rows) for row in report} == {
+        ("season_2024_train_2025_test", DEVELOPMENT_ROWS + TEST_ROWS)
+    }
+    assert all(row.validation_rmse and (row.test_rmse is None) == (row.stage in ("baseline", "trial")) for row in report)
+
+    runs = {(run.stage, run.run_number): run for run in namespace.read(RUNS_TABLE).collect()}
+    assert sorted(runs) == sorted(row[:2] for row in report)
+    assert all(run.dataset.source_table == "pitch_history" and run.dataset.digest for run in runs.values())
     trials, final = [runs["trial", number] for number in range(QUICK_SEARCH.trials)], runs["final", 0]
     assert len(runs) == 1 + 4 + len(trials) + 1
     assert final.metrics["validation_rmse"] == min(trial.metrics["validation_rmse"] for trial in trials)
@@ -127,10 +157,11 @@ def test_exploring_keeps_its_evidence_and_registers_nothing(spark, folder, names
     assert all(run.metrics["test_r2"] > 0.7 for run in runs.values() if run.stage in ("candidate", "final"))
 
     saved = FittedModel.load(spark, final.model_path)
-    assert selected_recipe(namespace, experiment.id) == (saved.recipe, ENGINEERED)
+    assert selected_recipe(namespace, final.experiment_id) == (saved.recipe, ENGINEERED)
     assert len(saved.input_example) == 10
-    assert sum(column(spark.read.parquet(experiment.path("final_calibration")), "pitches")) == TEST_ROWS
-    assert spark.read.parquet(experiment.path("final_contributions")).count() == 13 * TEST_ROWS
+    files = namespace.path("experiment-files", final.experiment_id)
+    assert sum(column(spark.read.parquet(f"{files}/final_calibration"), "pitches")) == TEST_ROWS
+    assert spark.read.parquet(f"{files}/final_contributions").count() == 13 * TEST_ROWS
     with pytest.raises(MissingTableError):
         Registry(namespace).versions()
 
