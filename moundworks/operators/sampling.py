@@ -45,6 +45,18 @@ def with_row_draw(rows: DataFrame, purpose: str, seed: int = SEED) -> DataFrame:
     )
 
 
+def with_row_number(rows: DataFrame, purpose: str, seed: int = SEED) -> DataFrame:
+    """Add a `row_number` from 0, in a random order that the rows and the seed alone decide.
+
+    Rows are numbered within ranges of their draw. The table of the ranges' sizes has 65,536 rows at most.
+    """
+    drawn = materialize(with_row_draw(rows, purpose, seed), purpose)
+    ranged = drawn.withColumn("range", F.shiftright("draw", 64 - _BITS_PER_STEP))
+    ends = ranged.groupBy("range").count().select("range", F.sum("count").over(Window.orderBy("range")).alias("end"))
+    from_the_end = F.row_number().over(Window.partitionBy("range").orderBy("draw"))
+    return ranged.join(F.broadcast(ends), "range").select(*rows.columns, (F.col("end") - from_the_end).alias("row_number"))
+
+
 def capped_sample(rows: DataFrame, size: int = PLOT_SAMPLE_ROWS, seed: int = SEED) -> DataFrame:
     """`size` of the `population_rows`, drawn uniformly without replacement, or all if there are fewer.
 
