@@ -2,22 +2,31 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from moundworks.functions.spelling import spelled_as
 
-_END_MARK = "moundworks: end of document"
+# No document can know this mark in advance, so none can pass off its own as the end.
+_END_MARK = uuid.uuid4().hex
 
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
-def parse_object(text: Column) -> Column:
+
+def parse_object(spark: SparkSession, text: Column) -> Column:
     """`text` as a variant if it is exactly one whole JSON object, else null.
 
     Spark's parser stops after the first value and ignores the rest. So the text is parsed as the
     first element of a list, and it was whole if the second element is the mark put after it.
+
+    Where an object repeats a key, the last value holds. Spark offers that only as a setting of the
+    session, which this turns on unless the user has set it.
     """
+    if spark.conf.get(_ALLOW_REPEATED_KEYS, None) is None:
+        spark.conf.set(_ALLOW_REPEATED_KEYS, True)
 
     def first_if_whole(framed: Column) -> Column:
         is_whole = F.try_variant_get(framed, "$[1]", "string") == _END_MARK

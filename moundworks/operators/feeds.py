@@ -109,7 +109,7 @@ _Reader = Callable[[str, Column, Sequence[FeedField]], list[Column]]
 
 def parse_feeds(files: DataFrame) -> DataFrame:
     """Replace each file's `body` by its `document`, null unless the body is one whole JSON object."""
-    return files.withColumn("document", parse_object(F.col("body"))).drop("body")
+    return files.withColumn("document", parse_object(files.sparkSession, F.col("body"))).drop("body")
 
 
 def game_value(column: str) -> Column:

@@ -29,7 +29,7 @@ def scheduled_games(
     if team_id is not None:
         responses = responses.where(F.col("team_id") == team_id)
 
-    dates = F.try_variant_get(parse_object(F.col("body")), "$.dates", _DATES)
+    dates = F.try_variant_get(parse_object(responses.sparkSession, F.col("body")), "$.dates", _DATES)
     entries = F.flatten(F.array_compact(F.col("dates.games")))
     games = F.filter(F.transform(entries, lambda entry: _game_id(entry["gamePk"])), lambda pk: pk != 0)
     if max_games > 0:

@@ -42,6 +42,11 @@ def test_only_one_whole_object_is_a_document(spark):
     assert column(yield_audit(parsed).orderBy("file_path"), "is_valid") == [True] * len(whole) + [False] * len(others)
 
 
+def test_a_document_that_repeats_a_key_yields_its_pitches_with_the_last_value(spark):
+    body = '{"gamePk": 5, "x": 1, "x": 2, ' + game(play(event(), event()), game_pk=6)[1:]
+    assert column(silver_pitches(bronze_rows(feed_files(spark, {"a": body}))), "game_pk") == [6, 6]
+
+
 def test_a_value_is_read_if_it_has_or_spells_its_type(spark):
     speeds = [94, 94.3, "94.3", 1e21, "n/a", "", "NaN", "1d", True, {"mph": 94}, [94], None]
     numbers = [2, "2", 2.5, 2**40, True]
