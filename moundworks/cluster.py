@@ -37,6 +37,11 @@ _shipping = threading.Lock()
 _short_lived: ContextVar[list[SharedPath] | None] = ContextVar("short_lived", default=None)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in this machine's one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
@@ -46,7 +51,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="moundworks-")
     if not context.getCheckpointDir():

@@ -68,7 +68,9 @@ def import_release(
     `canonical_types` they are those of the pitch table, and such a field becomes null.
     """
     pitches = conform(text) if canonical_types else with_inferred_types(text)
-    namespace.write(pitches, SILVER_TABLE, overwrite=overwrite, description="Pitches of the CSV export.")
+    by_season = ["season"] if {"season"} < set(pitches.columns) else []
+    description = "Pitches of the CSV export."
+    namespace.write(pitches, SILVER_TABLE, overwrite=overwrite, description=description, partition_by=by_season)
     silver = namespace.read(SILVER_TABLE)
     report = ImportReport(namespace.qualified(SILVER_TABLE), silver.count(), silver.take(EXAMPLE_ROWS))
     log.info("%s", report)

@@ -21,14 +21,15 @@ def monitor_predictions(
     table: str = PREDICTIONS_TABLE,
     lookback_days: int | None = LOOKBACK_DAYS,
     arrivals: DataFrame | None = None,
+    stored: DataFrame | None = None,
 ) -> Monitor:
     """Create or reuse the monitor of `table`, refresh it, and return it for reading its metrics.
 
-    `arrivals` is the stream to follow if the predictions are stored outside the namespace.
+    Predictions outside the namespace are given both as the stream `arrivals` and as the batch `stored`.
     """
     columns = (namespace.read(table) if arrivals is None else arrivals).columns
     monitor = Monitor(namespace, table, MonitorSpec().limited_to(columns), lookback_days)
-    monitor.refresh(arrivals)
+    monitor.refresh(arrivals, stored)
     log.info("%s monitor; profile in %s", "New" if monitor.is_new else "Reused", monitor.profile_table)
     if monitor.drift_report() is None:
         log.info("No drift so far: it takes predictions of a second day.")

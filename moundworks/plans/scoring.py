@@ -9,6 +9,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from moundworks.functions.values import utc_day
 from moundworks.models.registry import AliasedModel
 from moundworks.operators.population import fastballs, require_rows
 from moundworks.operators.scoring import prediction_rows, unscored
@@ -31,15 +32,19 @@ class ScoringReport:
 
 
 def score_season(
-    namespace: Namespace, pitches: DataFrame, aliased: AliasedModel, season: int = SCORING_SEASON
+    namespace: Namespace,
+    pitches: DataFrame,
+    aliased: AliasedModel,
+    season: int = SCORING_SEASON,
+    scored_at: datetime | None = None,
 ) -> ScoringReport:
     """Score all the season's fastballs, incomplete ones too, and replace the predictions table.
 
-    All checks come before the write, so a run that fails them leaves the last table in place. Each
-    run writes new files, which is how the monitor and other incremental readers see its rows as new.
+    The table is replaced all at once, so a run that fails at any point leaves the last one in place.
+    All rows are stamped `scored_at`, by default the present time.
     """
     chosen = require_rows(fastballs(pitches, season), f"fastballs of {season} to score")
-    scored = prediction_rows(chosen, aliased, F.lit(datetime.now(timezone.utc)))
+    scored = prediction_rows(chosen, aliased, F.lit(scored_at or datetime.now(timezone.utc)))
     namespace.write(scored, PREDICTIONS_TABLE, overwrite=True, description=_DESCRIPTION)
     predictions = namespace.read(PREDICTIONS_TABLE)
     report = ScoringReport(
@@ -61,3 +66,23 @@ def score_backlog(
     backlog = unscored(fastballs(pitches, season), namespace.read(PREDICTIONS_TABLE))
     namespace.append(prediction_rows(backlog, aliased, run_time), PREDICTIONS_TABLE)
     return namespace.read(PREDICTIONS_TABLE).where(F.col("scored_at") == run_time)
+
+
+def replay_scorings(namespace: Namespace, scorings: DataFrame) -> None:
+    """Rebuild the predictions table and its change feed from a log, with a write per month and model version.
+
+    A month's first write replaces the table and its others append. Versions come in numeric order.
+    """
+    version, time = F.col("model_version"), F.unix_micros("scored_at")
+    runs = scorings.groupBy(F.trunc(utc_day("scored_at"), "month").alias("month"), version).agg(F.min(time), F.max(time))
+    written = set()
+    for month, name, *span in runs.orderBy("month", version.try_cast("decimal(38,0)"), version).collect():
+        in_month = F.col("scored_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))
+        rows = scorings.where(in_month & (version == name))
+        if month in written:
+            namespace.append(rows, PREDICTIONS_TABLE)
+        else:
+            namespace.write(rows, PREDICTIONS_TABLE, overwrite=True, description=_DESCRIPTION)
+        written.add(month)
+    if not written:
+        namespace.write(scorings, PREDICTIONS_TABLE, overwrite=True, description=_DESCRIPTION)

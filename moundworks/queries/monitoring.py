@@ -22,7 +22,6 @@ from moundworks.streaming.monitor import Monitor
 
 _LOG = "prediction_log"
 _SPEC = MonitorSpec()
-_NUMBERS_ONLY = _SPEC.limited_to(_SPEC.numeric_columns)
 _CHANGE = ("previous_day", "delta_mean", "ks")
 
 
@@ -77,13 +76,13 @@ def season_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monitor_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a monitor on the prediction log, run its first refresh, and read the daily summary."""
-    arrivals = stream_table(spark, data_dir, _LOG, bytes_per_batch=None)
-    return monitor_predictions(Namespace.fresh(spark, "monitor"), _LOG, arrivals=arrivals).table_summary()
+    arrivals, stored = stream_table(spark, data_dir, _LOG, bytes_per_batch=None), prediction_log(spark, data_dir)
+    return monitor_predictions(Namespace.fresh(spark, "monitor"), _LOG, arrivals=arrivals, stored=stored).table_summary()
 
 
 def monitor_refresh_stream(spark: SparkSession, data_dir: str, refreshes: int = 3) -> DataFrame:
     """Profile and drift after the whole prediction log has reached a monitor in several refreshes."""
-    monitor = Monitor(Namespace.fresh(spark, "refreshes"), _LOG, _NUMBERS_ONLY, lookback_days=None)
+    monitor = Monitor(Namespace.fresh(spark, "refreshes"), _LOG, lookback_days=None)
     monitor.refresh(stream_in_batches(spark, data_dir, _LOG, refreshes))
     measures = ("n_rows", "n_null", "min_value", "max_value", "mean_value")
     return monitor.numeric_history().select(*COLUMN_KEY, *measures, *_CHANGE)
@@ -91,8 +90,7 @@ def monitor_refresh_stream(spark: SparkSession, data_dir: str, refreshes: int =
 
 def drift_across_overwrites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of the predictions after each month of the log has overwritten the one before."""
-    without_inputs = _SPEC.limited_to([])
-    monitor = backfill_monitor(Namespace.fresh(spark, "backfill"), prediction_log(spark, data_dir), without_inputs)
+    monitor = backfill_monitor(Namespace.fresh(spark, "backfill"), prediction_log(spark, data_dir))
     predictions = monitor.numeric_history().where(F.col("column_name") == PREDICTED)
     return predictions.select(*WINDOW_KEY, "n_rows", F.col("mean_value").alias("mean_predicted"), *_CHANGE)
 

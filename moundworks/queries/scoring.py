@@ -9,7 +9,7 @@ from moundworks.models.registry import CHAMPION, resolve_alias
 from moundworks.operators import changes, scoring, summaries
 from moundworks.operators.feeds import silver_pitches
 from moundworks.operators.population import fastballs
-from moundworks.plans.scoring import score_backlog, score_season
+from moundworks.plans.scoring import replay_scorings, score_backlog, score_season
 from moundworks.queries.tables import (
     aliased_models,
     arriving_game_feeds,
@@ -52,6 +52,15 @@ def score_unscored_pitches(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_backlog(namespace, pitch_history(spark, data_dir), champion(spark, data_dir))
 
 
+def prediction_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each write inserted and deleted when the log is replayed into a predictions table."""
+    namespace = Namespace.fresh(spark, "replay")
+    replay_scorings(namespace, prediction_log(spark, data_dir))
+    changes = namespace.published(PREDICTIONS_TABLE).changes()
+    row = (*PITCH_KEY, "model_version", "scored_at", PREDICTED, ACTUAL)
+    return changes.select("write_number", "write_mode", "change_type", *row)
+
+
 def stale_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged pitches whose inputs a later load of their game has corrected or withdrawn."""
     return changes.stale_predictions(pitch_history(spark, data_dir), prediction_log(spark, data_dir))

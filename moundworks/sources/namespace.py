@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from datetime import date
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from moundworks.cluster import scratch_path, with_defaults
+from moundworks.cluster import scratch_path, short_lived_scratch, with_defaults
 from moundworks.errors import MissingTableError, TableExistsError, require_columns
-from moundworks.sources.parquet import BATCH_BYTES, file_stream_reader
+from moundworks.sources.parquet import BATCH_BYTES, create_external_table, file_stream_reader, sql_literal
+from moundworks.sources.published import WRITE_MODE, WRITE_NUMBER, PublishedTable
 from moundworks.storage import SharedPath
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
@@ -25,7 +27,7 @@ class Namespace:
 
     The schema is created if it is absent. Tables that an earlier session left at the location are
     entered into the catalog on first use, so jobs also resume where there is no lasting metastore.
-    A table has one writer at a time.
+    A table that `write` made is a `PublishedTable`. A table has one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
@@ -33,9 +35,10 @@ class Namespace:
         self.name = name.strip()
         if not re.fullmatch(r"\w+(\.\w+)?", self.name, re.ASCII):
             raise ValueError(f"The target must be 'schema' or 'catalog.schema', not {name!r}.")
-        placement = f" LOCATION {_literal(location)}" if location else ""
+        placement = f" LOCATION {sql_literal(location)}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.name}{placement}")
         self.location = unquote(spark.catalog.getDatabase(self.name).locationUri).rstrip("/")
+        self._published: dict[str, PublishedTable] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str) -> Namespace:
@@ -55,7 +58,14 @@ class Namespace:
         """Where game files land unless a job is told another place."""
         return self.path("raw-feeds")
 
+    def published(self, table: str) -> PublishedTable:
+        """The writes and changes of a table that `write` made. Any other table has none."""
+        handle = PublishedTable(self.spark, self.qualified(table), self.path("published", table))
+        return self._published.setdefault(table, handle)
+
     def exists(self, table: str) -> bool:
+        if self.published(table).show_in_catalog():
+            return True
         return self.spark.catalog.tableExists(self.qualified(table)) or self._adopt(table)
 
     def require(self, table: str) -> None:
@@ -73,33 +83,33 @@ class Namespace:
         return self.read(table).count() if self.exists(table) else 0
 
     def describe(self, table: str, description: str) -> None:
-        self.spark.sql(f"COMMENT ON TABLE {self.qualified(table)} IS {_literal(description)}")
+        self.spark.sql(f"COMMENT ON TABLE {self.qualified(table)} IS {sql_literal(description)}")
 
     def create(self, table: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create an empty table unless it exists."""
-        if self.exists(table):
-            return
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
-        SharedPath(self.spark, self.path(table)).make_folder()
-        self.spark.sql(
-            f"CREATE TABLE {self.qualified(table)} ({columns}) USING parquet {layout} "
-            f"LOCATION {_literal(self.path(table))}"
-        )
+        if not self.exists(table):
+            SharedPath(self.spark, self.path(table)).make_folder()
+            create_external_table(self.spark, self.qualified(table), self.path(table), schema, partition_by)
 
     def write(
-        self, rows: DataFrame, table: str, *, overwrite: bool = False, description: str | None = None
+        self,
+        rows: DataFrame,
+        table: str,
+        *,
+        overwrite: bool = False,
+        description: str | None = None,
+        partition_by: Sequence[str] = (),
     ) -> None:
-        """Publish `rows` as the table. An existing one is refused, or replaced with its schema."""
-        if self.exists(table) and not overwrite:
+        """Publish `rows` as the table. An existing one is refused, or replaced all at once with its schema."""
+        if not overwrite and self.exists(table):
             raise TableExistsError(f"{self.qualified(table)} exists and overwriting is off.")
-        writer = rows.write.format("parquet").option("path", self.path(table))
-        writer.mode("overwrite" if overwrite else "error").saveAsTable(self.qualified(table))
-        if description:
-            self.describe(table, description)
+        self.published(table).overwrite(rows, partition_by, description)
 
     def append(self, rows: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Add `rows`, matched by column name, creating the table if it is absent."""
+        if self.published(table).writes():
+            self.published(table).append(rows)
+            return
         if self._belongs_to_stream(table):
             raise TableExistsError(f"{self.qualified(table)} belongs to a stream, whose log would hide these rows.")
         self.create(table, rows.schema, partition_by)
@@ -107,29 +117,40 @@ class Namespace:
         require_columns(rows, columns, self.qualified(table))
         rows.select(*columns).write.insertInto(self.qualified(table))
 
-    def replace_partitions(self, rows: DataFrame, table: str, partition_by: str, **options: object) -> None:
+    def replace_partitions(self, rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
         """Replace the partitions that occur in `rows` and keep all others."""
-        self.create(table, rows.schema, [partition_by])
-        writer = rows.write.mode("overwrite").options(partitionOverwriteMode="dynamic", **options)
-        writer.partitionBy(partition_by).parquet(self.path(table))
+        self.create(table, rows.schema, partition_by)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(*partition_by).parquet(self.path(table))
         self.spark.catalog.recoverPartitions(self.qualified(table))
 
-    def clear_partitions(self, table: str, partition_by: str, values: Iterable[int]) -> None:
-        """Leave the given partitions of the table without rows."""
-        name = self.qualified(table)
-        for value in values:
+    def clear_days(self, table: str, partition_by: str, days: Iterable[date]) -> None:
+        """Leave the partitions of these days without rows, as far as the table has them."""
+        stored = SharedPath(self.spark, self.path(table)).children()
+        for day in (day for day in days if f"{partition_by}={day}" in stored):
             blanks = ", ".join("NULL" for column in self.read(table).columns if column != partition_by)
-            self.spark.sql(
-                f"INSERT OVERWRITE {name} PARTITION ({partition_by} = {value:d}) SELECT {blanks} LIMIT 0"
-            )
+            partition = f"{self.qualified(table)} PARTITION ({partition_by} = '{day}')"
+            self.spark.sql(f"INSERT OVERWRITE {partition} SELECT {blanks} LIMIT 0")
 
     def stream(
-        self, table: str, files_per_batch: int | None = None, bytes_per_batch: int | None = BATCH_BYTES
+        self,
+        table: str,
+        files_per_batch: int | None = None,
+        bytes_per_batch: int | None = BATCH_BYTES,
+        with_history: bool = False,
     ) -> DataFrame:
-        """The table as a stream, which hands each reader only the rows written since its last run."""
+        """The table as a stream, which hands each reader only the rows written since its last run.
+
+        `with_history`, a published table also gives the rows that were overwritten meanwhile, and each
+        row's `write_number` and `write_mode`.
+        """
         self.require(table)
-        reader = file_stream_reader(self.spark, files_per_batch, bytes_per_batch)
-        return reader.table(self.qualified(table))
+        reader, published = file_stream_reader(self.spark, files_per_batch, bytes_per_batch), self.published(table)
+        if not published.writes():
+            return reader.table(self.qualified(table))
+        if with_history:
+            return published.stream(reader, published.writes())
+        return published.stream(reader, published.current_writes()).drop(WRITE_NUMBER, WRITE_MODE)
 
     def append_stream(self, stream: DataFrame, table: str, partition_by: Sequence[str] = ()) -> None:
         """Append what is waiting in `stream` to the table, exactly once, and return when done.
@@ -156,11 +177,21 @@ class Namespace:
         """Pass each waiting micro-batch and its number to `handle`, and return when done.
 
         A batch that was interrupted is passed again with the same number. A failure is raised here.
+        Scratch copies that `handle` stores are removed after each batch.
         """
-        self._run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle), consumer)
+
+        def handle_and_tidy(batch: DataFrame, number: int) -> None:
+            with short_lived_scratch():
+                handle(batch, number)
+
+        self._run_until_caught_up(stream.writeStream.outputMode(output_mode).foreachBatch(handle_and_tidy), consumer)
+
+    def has_finished_a_batch(self, consumer: str) -> bool:
+        return any(map(str.isdigit, SharedPath(self.spark, f"{self._progress(consumer)}/commits").children()))
 
     def _belongs_to_stream(self, table: str) -> bool:
-        return SharedPath(self.spark, self.path(table, "_spark_metadata")).exists()
+        has_commit_log = SharedPath(self.spark, self.path(table, "_spark_metadata")).exists()
+        return has_commit_log and not self.published(table).writes()
 
     def _progress(self, consumer: str) -> str:
         return self.path("stream-progress", consumer)
@@ -184,7 +215,3 @@ class Namespace:
         if any("=" in entry for entry in entries):
             self.spark.catalog.recoverPartitions(self.qualified(table))
         return True
-
-
-def _literal(text: str) -> str:
-    return "'" + re.sub(r"(['\\])", r"\\\1", str(text)) + "'"

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from moundworks.cluster import scratch_path
 from moundworks.errors import MissingTableError
@@ -19,6 +21,19 @@ BATCH_BYTES = 2**40
 _ANY_FILE_AGE = "36500d"
 
 
+def sql_literal(text: str) -> str:
+    return "'" + re.sub(r"(['\\])", r"\\\1", str(text)) + "'"
+
+
+def create_external_table(
+    spark: SparkSession, name: str, folder: str, schema: StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Enter a Parquet folder into the catalog, unless it has a table of that name."""
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    layout = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {layout} LOCATION {sql_literal(folder)}")
+
+
 def file_stream_reader(
     spark: SparkSession, files_per_batch: int | None = None, bytes_per_batch: int | None = BATCH_BYTES
 ) -> DataStreamReader:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 import re
 import uuid
@@ -14,10 +15,15 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moundworks.cluster import ship_package
+from moundworks.cluster import is_local, ship_package
 from moundworks.sources.parquet import file_stream_reader
 from moundworks.storage import SharedPath
 
+log = logging.getLogger(__name__)
+
+# Bounds the list of files that a micro-batch plans, and the work that is repeated after a stop.
+FILES_PER_BATCH = 100_000
+
 _WHOLE_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 # Object stores take no modification time and local disks report only milliseconds. A time that would be
@@ -39,6 +45,8 @@ def land_files(files: DataFrame, folder: str) -> int:
     spark = files.sparkSession
     ship_package(spark)
     target = SharedPath(spark, folder)
+    if str(target).startswith("file:") and not is_local(spark):
+        log.warning("Each executor writes to its own %s, so it must be a mount that all of them share.", target)
     target.make_folder()
     dated = "file_modification_time" in files.columns
     micros = F.unix_micros("file_modification_time") if dated else F.lit(None).cast("bigint")
@@ -54,7 +62,7 @@ def stream_feed_files(spark: SparkSession, raw_folder: str, files_per_batch: int
     Files are read whole, so a document may span lines and a broken one stays a single row.
     """
     files = (
-        file_stream_reader(spark, files_per_batch)
+        file_stream_reader(spark, files_per_batch or FILES_PER_BATCH)
         .format("binaryFile")
         .schema(_WHOLE_FILE)
         .option("pathGlobFilter", "*.json")

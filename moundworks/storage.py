@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,7 +56,11 @@ class SharedPath:
         return json.loads(self.read_bytes())
 
     def write_json(self, value: Any) -> None:
-        self.write_bytes(json.dumps(value, indent=2).encode())
+        """Write a new file that readers see whole or not at all."""
+        draft = SharedPath(self._spark, f"{self._path.getParent().toString()}/.{uuid.uuid4().hex}")
+        draft.write_bytes(json.dumps(value, indent=2).encode())
+        if self.exists() or not self._files.rename(draft._path, self._path):
+            raise FileExistsError(f"{self} exists already.")
 
     def discard(self) -> None:
         """Remove scratch data. Only for a uniquely named folder that the caller made in this run."""

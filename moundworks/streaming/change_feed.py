@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from moundworks.cluster import lookup_side
 from moundworks.operators.changes import LOADED_AT, pitch_changes
@@ -14,20 +15,29 @@ CHANGES_TABLE = "pitch_changes"
 
 
 def publish_changes(namespace: Namespace, pitches: DataFrame) -> DataFrame:
-    """Append the changes of the loads that are not in the feed yet, and return the whole feed.
+    """Append what the loads that are not in the feed yet have changed, and return the changes that hold.
 
-    Only the games of such loads are compared. A game's loads are expected in order of time.
+    Only the games of such loads are compared. A load that arrives late also alters what the load after it
+    changed. An entry that no longer holds is then published again with `retracted` set.
     """
-    if namespace.exists(CHANGES_TABLE):
-        load = ["game_pk", LOADED_AT]
-        published = namespace.read(CHANGES_TABLE).select(load).distinct()
-        new_loads = lookup_side(pitches.select(load).distinct().join(published, load, "left_anti"), "loads")
-        games = pitches.join(new_loads, "game_pk", "left_semi")
-        changes = pitch_changes(games).join(new_loads, load, "left_semi")
-    else:
-        changes = pitch_changes(pitches)
-    namespace.append(changes, CHANGES_TABLE)
-    return namespace.read(CHANGES_TABLE)
+    if not namespace.exists(CHANGES_TABLE):
+        namespace.write(pitch_changes(pitches).withColumn("retracted", F.lit(False)), CHANGES_TABLE)
+        return namespace.read(CHANGES_TABLE).drop("retracted")
+
+    feed, load = namespace.read(CHANGES_TABLE), ["game_pk", LOADED_AT]
+    new_loads = pitches.select(load).distinct().join(feed.select(load).distinct(), load, "left_anti")
+    games = lookup_side(new_loads.select("game_pk").distinct(), "games")
+    due = pitch_changes(pitches.join(games, "game_pk", "left_semi")).withColumn("retracted", F.lit(False))
+    undone = feed.join(games, "game_pk", "left_semi").withColumn("retracted", ~F.col("retracted"))
+    namespace.append(_balance(due.unionByName(undone)), CHANGES_TABLE)
+    return _balance(namespace.read(CHANGES_TABLE)).drop("retracted")
+
+
+def _balance(entries: DataFrame) -> DataFrame:
+    """What is left of the entries once each retraction has cancelled its entry."""
+    balance = F.sum(F.when(F.col("retracted"), -1).otherwise(1)).alias("balance")
+    balanced = entries.groupBy(*entries.drop("retracted").columns).agg(balance).where(F.col("balance") != 0)
+    return balanced.withColumn("retracted", F.col("balance") < 0).drop("balance")
 
 
 def fetch_changes(namespace: Namespace, reader: str, handle: Callable[[DataFrame, int], None]) -> None:

@@ -11,7 +11,7 @@ from moundworks.cluster import lookup_side
 from moundworks.operators.feeds import game_value, parse_feeds, silver_pitches
 from moundworks.schema import BRONZE_TABLE, SILVER_TABLE
 from moundworks.sources.namespace import Namespace
-from moundworks.streaming.upsert import BUCKET, buckets_of, rewrite_buckets, upsert, with_bucket
+from moundworks.streaming.upsert import MergedTable, greatest_per_key
 
 CURRENT_PITCHES_TABLE = "silver_current_pitches"
 CURRENT_FILES_TABLE = "current_game_files"
@@ -58,20 +58,27 @@ def refresh_games(namespace: Namespace, bronze: DataFrame) -> DataFrame:
     older file that arrives late changes nothing even where the newest has no pitches.
     """
     documents = bronze.select("game_pk", "file_path", "file_modification_time", "file_batch_time", "document")
-    namespace.create(CURRENT_PITCHES_TABLE, with_bucket(silver_pitches(documents), "game_pk").schema, [BUCKET])
+    newest_last = ["file_modification_time", "file_path", "batch_id"]
 
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        newest_last = ["file_modification_time", "file_path"]
-        files = batch.select("game_pk", *newest_last).where(F.col("game_pk").isNotNull())
-        upsert(namespace, CURRENT_FILES_TABLE, files, ["game_pk"], "game_pk", newest_last, batch_id)
-        current = namespace.read(CURRENT_FILES_TABLE).join(files, files.columns, "left_semi")
-        winners = lookup_side(current, "winning-files")
-        pitches = with_bucket(silver_pitches(batch.join(winners, newest_last, "left_semi")), "game_pk")
+    def files_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        files = batch.where(F.col("game_pk").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+        return files.select("game_pk", *newest_last)
+
+    def pitches_of(batch: DataFrame, batch_id: int) -> DataFrame:
+        return silver_pitches(batch).withColumn("batch_id", F.lit(batch_id))
 
-        def replace_games(stored: DataFrame) -> DataFrame:
-            return stored.join(winners, "game_pk", "left_anti").unionByName(pitches)
+    file_schema, pitch_schema = files_of(documents, 0).schema, pitches_of(documents, 0).schema
+    newest = greatest_per_key(file_schema.names, ["game_pk"], newest_last)
+    newest_files = f"SELECT file_path, batch_id FROM {namespace.qualified(CURRENT_FILES_TABLE)}"
+    of_newest = f"SELECT * FROM {{rows}} WHERE (file_path, batch_id) IN ({newest_files})"
+    current_files = MergedTable(namespace, CURRENT_FILES_TABLE, file_schema, newest)
+    current_pitches = MergedTable(namespace, CURRENT_PITCHES_TABLE, pitch_schema, of_newest)
 
-        rewrite_buckets(namespace, CURRENT_PITCHES_TABLE, buckets_of(winners), replace_games, batch_id)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        winners = lookup_side(current_files.resolve(files_of(batch, batch_id)), "winning-files")
+        # The pitches stay hidden until their files are logged, so a game changes all at once.
+        current_pitches.add(pitches_of(batch.join(winners, newest_last[:2], "left_semi"), batch_id), batch_id)
+        current_files.add(winners, batch_id)
 
     namespace.for_each_batch(documents, CURRENT_PITCHES_TABLE, apply_batch)
-    return namespace.read(CURRENT_PITCHES_TABLE).drop(BUCKET)
+    return current_pitches.read().drop("batch_id")

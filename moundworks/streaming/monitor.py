@@ -3,13 +3,15 @@
 A refresh reads only the rows that are new since the last one and stores their summaries under its own
 number. It then recomputes, from summaries alone, the profile of the days that those rows fall on and
 the drift of those days and of the days compared with them. Every write replaces whole partitions, so
-repeating an interrupted refresh is harmless. As old predictions are never read again, they may be
-overwritten between refreshes.
+repeating an interrupted refresh is harmless. Old predictions are never read again.
+
+Appended rows add to their day. An overwrite replaces the metrics of the days that it holds, for all
+versions, and leaves the history of other days as it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import asdict, replace
 from datetime import date
 from functools import partial
@@ -17,12 +19,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.cluster import SMALL_ROW_GROUPS, side_by_side
+from moundworks.cluster import side_by_side
 from moundworks.errors import require_columns
-from moundworks.functions.values import MICROS_PER_DAY
+from moundworks.functions.values import MICROS_PER_DAY, utc_day
 from moundworks.operators import drift, profiles
 from moundworks.operators.profiles import WINDOW_KEY, MonitorSpec
 from moundworks.sources.namespace import Namespace
+from moundworks.sources.published import OVERWRITE, WRITE_MODE, WRITE_NUMBER
 from moundworks.storage import SharedPath
 
 # The column name of the profile rows that describe a window as a whole, and the log type of all rows.
@@ -37,7 +40,7 @@ _MOMENTS, _NUMBERS, _TEXTS = "error_moments", "numeric_tallies", "text_counts"
 class Monitor:
     """The monitor of the predictions table `table`. It is created once and reused after that.
 
-    The first refresh covers the `lookback_days` before the latest prediction, or all if that is None.
+    The first run covers the `lookback_days` before the latest prediction, or all if that is None.
     Later ones take every new row, however late. A monitor that exists keeps its stored settings.
     """
 
@@ -59,21 +62,26 @@ class Monitor:
         self.spec = replace(MonitorSpec(**stored["columns"]), **lists)
         self.lookback_days = stored["lookback_days"]
 
-    def refresh(self, arrivals: DataFrame | None = None) -> None:
-        """Take in the new rows of the table, or of the stream `arrivals`, one refresh per micro-batch."""
+    def refresh(self, arrivals: DataFrame | None = None, stored: DataFrame | None = None) -> None:
+        """Take in the new rows of the table, one refresh per micro-batch.
+
+        A table outside the namespace is given as the stream `arrivals` and, for a lookback, also as the batch `stored`.
+        """
         if arrivals is None:
-            arrivals = self.namespace.stream(self.table, bytes_per_batch=None)
+            stored = self.namespace.read(self.table)
+            arrivals = self.namespace.stream(self.table, bytes_per_batch=None, with_history=True)
         require_columns(arrivals, self.spec.columns, "the monitor")
-        self.namespace.for_each_batch(arrivals.select(*self.spec.columns), self.profile_table, self.absorb)
+        if self.lookback_days is not None and not self.namespace.has_finished_a_batch(self.profile_table):
+            arrivals = within_lookback(arrivals, stored, self.spec.timestamp, self.lookback_days)
+        about_writes = [name for name in (WRITE_NUMBER, WRITE_MODE) if name in arrivals.columns]
+        watched = arrivals.select(*self.spec.columns, *about_writes)
+        self.namespace.for_each_batch(watched, self.profile_table, self.absorb)
 
     def absorb(self, rows: DataFrame, refresh: int) -> None:
         """Run the refresh with the given number on its new `rows`."""
-        if refresh == 0 and self.lookback_days is not None:
-            time = F.unix_micros(self.spec.timestamp)
-            latest = rows.agg(F.max(time)).first()[0] or 0
-            rows = rows.where(time >= latest - self.lookback_days * MICROS_PER_DAY)
+        rows, replaced = self._without_overwritten(rows)
         summaries = {
-            _MOMENTS: profiles.window_moments(rows, self.spec),
+            _MOMENTS: profiles.window_moments(rows, self.spec).withColumn("replaces", _is_on(replaced)),
             _NUMBERS: profiles.numeric_tallies(rows, self.spec),
         }
         if self.spec.text_columns:
@@ -81,11 +89,12 @@ class Monitor:
         spark = self.namespace.spark
         side_by_side(spark, [partial(self._store, refresh, *summary) for summary in summaries.items()])
 
-        # These lists hold calendar days and refresh numbers, so they stay small for any volume of rows.
-        moments = self.namespace.read(f"{self.table}_{_MOMENTS}")
-        calendar = moments.select("window_day", "refresh").distinct().collect()
-        touched = {day for day, number in calendar if number == refresh}
-        side_by_side(spark, [partial(write, calendar, touched) for write in (self._profile, self._drift)])
+        # One row per calendar day, for any volume of rows.
+        by_day = self.namespace.read(f"{self.table}_{_MOMENTS}").groupBy("window_day")
+        calendar = by_day.agg(F.max("refresh"), F.max(F.when(F.col("replaces"), F.col("refresh")))).collect()
+        touched = {day for day, latest, _ in calendar if latest == refresh}
+        counts = F.col("refresh") >= _by_day({day: since for day, _, since in calendar if since}, F.col("window_day"))
+        side_by_side(spark, [partial(self._profile, counts, touched), partial(self._drift, counts, touched, replaced)])
 
     def table_summary(self) -> DataFrame:
         """The whole-table rows of the profile, each with the `previous_day` that it is compared with."""
@@ -114,32 +123,47 @@ class Monitor:
         consecutive = self.namespace.read(self.drift_table).where(F.col("drift_type") == drift.CONSECUTIVE)
         return consecutive.orderBy("window_day", "column_name", "model_version", "slice_name")
 
-    def _store(self, refresh: int, kind: str, summary: DataFrame) -> None:
-        numbered = summary.withColumn("refresh", F.lit(refresh))
-        self.namespace.replace_partitions(numbered, f"{self.table}_{kind}", "refresh", **SMALL_ROW_GROUPS)
+    def _without_overwritten(self, rows: DataFrame) -> tuple[DataFrame, set[date]]:
+        """Drop the rows whose day a later overwrite among them holds. Also gives the days that overwrites hold."""
+        if WRITE_MODE not in rows.columns:
+            return rows, set()
+        day = utc_day(self.spec.timestamp)
+        last_overwrites = dict(rows.where(F.col(WRITE_MODE) == OVERWRITE).groupBy(day).max(WRITE_NUMBER).collect())
+        return rows.where(F.col(WRITE_NUMBER) >= _by_day(last_overwrites, day)), set(last_overwrites)
 
-    def _summaries(self, kind: str, calendar: list[tuple[date, int]], days: Collection[date]) -> DataFrame:
-        """The stored summaries of `days`, read only from the refreshes that hold any."""
-        refreshes = {refresh for day, refresh in calendar if day in days}
-        stored = self.namespace.read(f"{self.table}_{kind}")
-        return stored.where(F.col("refresh").isin(*refreshes) & _is_on(days))
-
-    def _profile(self, calendar: list[tuple[date, int]], touched: set[date]) -> None:
-        read = partial(self._summaries, calendar=calendar, days=touched)
+    def _store(self, refresh: int, kind: str, summary: DataFrame) -> None:
+        numbered, table = summary.withColumn("refresh", F.lit(refresh)), f"{self.table}_{kind}"
+        if kind == _MOMENTS:
+            # These have a row per window, and every refresh reads those of all days.
+            self.namespace.replace_partitions(numbered, table, ["refresh"])
+        else:
+            self.namespace.replace_partitions(numbered.hint("rebalance", "window_day"), table, ["window_day", "refresh"])
+
+    def _summaries(self, kind: str, wanted: Column) -> DataFrame:
+        return self.namespace.read(f"{self.table}_{kind}").where(wanted)
+
+    def _profile(self, counts: Column, touched: set[date]) -> None:
+        read = partial(self._summaries, wanted=counts & _is_on(touched))
         rows = profiles.window_quality(read(_MOMENTS)).withColumn("column_name", F.lit(WHOLE_TABLE))
         rows = rows.unionByName(profiles.numeric_profile(read(_NUMBERS)), allowMissingColumns=True)
         if self.spec.text_columns:
             rows = rows.unionByName(profiles.text_profile(read(_TEXTS)), allowMissingColumns=True)
         self._replace_days(rows.withColumn("log_type", F.lit(INPUT_LOG)), self.profile_table, touched)
 
-    def _drift(self, calendar: list[tuple[date, int]], touched: set[date]) -> None:
-        pairs = drift.day_pairs(self.namespace.read(f"{self.table}_{_MOMENTS}"))
+    def _drift(self, counts: Column, touched: set[date], replaced: set[date]) -> None:
+        pairs = drift.day_pairs(self._summaries(_MOMENTS, counts))
         compared = pairs.select("window_day", "previous_day").distinct().collect()
-        affected = {day for day, previous in compared if day in touched or previous in touched}
+        outdated = touched | {day for day, previous in compared if previous in touched}
+        if replaced and self.namespace.exists(self.drift_table):
+            # A version may be gone from a replaced day, and with it what a later day was compared with.
+            followers = self.namespace.read(self.drift_table).where(F.col("previous_day").isin(*replaced))
+            outdated |= {day for day, in followers.select("window_day").distinct().collect()}
+        affected = outdated & {day for day, _ in compared}
+        self.namespace.clear_days(self.drift_table, "window_day", outdated - affected)
         if not affected:
             return
         needed = affected | {previous for day, previous in compared if day in affected}
-        read = partial(self._summaries, calendar=calendar, days=needed)
+        read = partial(self._summaries, wanted=counts & _is_on(needed))
         pairs = pairs.where(_is_on(affected))
         rows = drift.numeric_drift(read(_NUMBERS), pairs)
         if self.spec.categories:
@@ -149,7 +173,7 @@ class Monitor:
 
     def _replace_days(self, rows: DataFrame, table: str, days: Collection[date]) -> None:
         writers = min(self.namespace.spark.sparkContext.defaultParallelism, max(len(days), 1))
-        self.namespace.replace_partitions(rows.repartition(writers, "window_day"), table, "window_day")
+        self.namespace.replace_partitions(rows.repartition(writers, "window_day"), table, ["window_day"])
 
     def _drift_or_empty(self) -> DataFrame:
         if self.namespace.exists(self.drift_table):
@@ -159,6 +183,18 @@ class Monitor:
         return keys.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items()})
 
 
+def within_lookback(rows: DataFrame, stored: DataFrame, timestamp: str, days: int) -> DataFrame:
+    """The `rows` from at most `days` days before the latest of `stored`. The bound is a constant that scans can use."""
+    latest = stored.agg(F.unix_micros(F.max(timestamp))).first()[0] or 0
+    return rows.where(F.col(timestamp) >= F.timestamp_micros(F.lit(latest - days * MICROS_PER_DAY)))
+
+
+def _by_day(numbers: Mapping[date, int], day: Column) -> Column:
+    """The number that belongs to the day; 0 if it has none."""
+    listed = ", ".join(f"DATE '{known}', {number}" for known, number in numbers.items())
+    return F.zeroifnull(F.try_element_at(F.expr(f"map({listed})"), day)) if numbers else F.lit(0)
+
+
 def _is_on(days: Collection[date]) -> Column:
     listed = ", ".join(f"DATE '{day}'" for day in days)
     return F.expr(f"window_day IN ({listed})") if days else F.lit(False)

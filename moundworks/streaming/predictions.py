@@ -15,7 +15,7 @@ from moundworks.operators.scoring import prediction_rows
 from moundworks.operators.summaries import MIN_FASTBALLS, PITCHER_KEY, pitcher_totals
 from moundworks.schema import ACTUAL, PITCH_KEY, PREDICTED, SCORING_SEASON
 from moundworks.sources.namespace import Namespace
-from moundworks.streaming.upsert import BUCKET, upsert, with_bucket
+from moundworks.streaming.upsert import MergedTable, greatest_per_key
 
 STREAMED_PREDICTIONS_TABLE = "streamed_predictions"
 LATEST_PREDICTIONS_TABLE = "latest_predictions"
@@ -42,14 +42,15 @@ def keep_latest(namespace: Namespace, predictions: DataFrame) -> DataFrame:
     """
     values = [without_nan(name).alias(name) for name in (PREDICTED, ACTUAL)]
     scorings = predictions.select(*PITCH_KEY, "model_version", "scored_at", *values)
-    precedence = ["scored_at", F.col("model_version").try_cast("decimal(38,0)"), PREDICTED, ACTUAL]
-    namespace.create(LATEST_PREDICTIONS_TABLE, with_bucket(scorings, "game_pk").schema, [BUCKET])
+    precedence = ["scored_at", "try_cast(model_version AS decimal(38,0))", PREDICTED, ACTUAL]
+    resolution = greatest_per_key(scorings.columns, PITCH_KEY, precedence)
+    latest = MergedTable(namespace, LATEST_PREDICTIONS_TABLE, scorings.schema, resolution)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(namespace, LATEST_PREDICTIONS_TABLE, batch, PITCH_KEY, "game_pk", precedence, batch_id)
+        latest.add(latest.resolve(batch), batch_id)
 
     namespace.for_each_batch(scorings, LATEST_PREDICTIONS_TABLE, merge)
-    return namespace.read(LATEST_PREDICTIONS_TABLE).drop(BUCKET)
+    return latest.read()
 
 
 def update_standings(
@@ -60,12 +61,13 @@ def update_standings(
     The running totals live in the stream's state. Only pitchers with new rows are written.
     """
     totals = pitcher_totals(predictions).withColumn("qualified", F.col("fastballs") >= min_fastballs)
-    namespace.create(STANDINGS_TABLE, with_bucket(totals, "pitcher_id").schema, [BUCKET])
+    # Counts only grow, so the row with more fastballs is the newer one.
+    resolution = greatest_per_key(totals.columns, PITCHER_KEY, ["fastballs"])
+    standings = MergedTable(namespace, STANDINGS_TABLE, totals.schema, resolution)
 
     def merge(changed: DataFrame, batch_id: int) -> None:
-        changed = materialize(changed, "standings")
-        # Counts only grow, so the row with more fastballs is the newer one.
-        upsert(namespace, STANDINGS_TABLE, changed, PITCHER_KEY, "pitcher_id", ["fastballs"], batch_id)
+        # The stream's state is saved only if the batch is read, so that happens even when it is a replay.
+        standings.add(materialize(changed, "standings"), batch_id)
 
     namespace.for_each_batch(totals, STANDINGS_TABLE, merge, output_mode="update")
-    return namespace.read(STANDINGS_TABLE).drop(BUCKET)
+    return standings.read()

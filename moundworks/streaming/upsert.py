@@ -1,98 +1,56 @@
-"""Merging micro-batches into Parquet tables, rewriting only the partitions that they touch.
+"""Tables that micro-batches are merged into, at a cost in proportion to the batch.
 
-Such a table is partitioned into buckets by an id. Ids are handed out in sequence, so runs of
-neighbouring ids share a bucket and one day's arrivals touch few of them.
+A batch only appends its rows to a log, and a view picks the rows that hold when it is read. Once the
+appended rows outweigh the rest, a batch writes the resolved table instead, in one atomic overwrite.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from moundworks.sources.namespace import Namespace
-from moundworks.storage import SharedPath
 
-BUCKET = "bucket"
-
-# These two define the layout of stored tables and must not change for an existing one.
-_BUCKETS = 4096
-_NEIGHBOUR_BITS = 12
-
-
-def with_bucket(rows: DataFrame, id_column: str) -> DataFrame:
-    run = F.shiftright(F.nvl(id_column, F.lit(0)), _NEIGHBOUR_BITS)
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(run.cast("bigint")), F.lit(_BUCKETS)).cast("int"))
-
-
-def buckets_of(rows: DataFrame) -> list[int]:
-    return [row[BUCKET] for row in rows.select(BUCKET).distinct().collect()]
-
-
-def greatest_per_key(rows: DataFrame, key: Sequence[str], precedence: Sequence[Column | str]) -> DataFrame:
-    """Each key's row with the greatest `precedence`. Copies are merged before the shuffle."""
-    rest = [name for name in rows.columns if name not in key]
-    winner = F.max_by(F.struct(*rest), F.struct(*precedence))
-    return rows.groupBy(*key).agg(winner.alias("winner")).select(*key, "winner.*").select(*rows.columns)
-
-
-def upsert(
-    namespace: Namespace,
-    table: str,
-    updates: DataFrame,
-    key: Sequence[str],
-    bucket_by: str,
-    precedence: Sequence[Column | str],
-    batch_id: int,
-) -> None:
-    """Keep, for each key, the stored or arriving row with the greatest `precedence`.
-
-    Order and repetition of batches make no difference. The ids in `updates` are read a second time.
-    """
-    arriving = with_bucket(updates, bucket_by)
-    namespace.create(table, arriving.schema, [BUCKET])
-
-    def merge(stored: DataFrame) -> DataFrame:
-        return greatest_per_key(stored.unionByName(arriving), key, precedence)
-
-    rewrite_buckets(namespace, table, buckets_of(arriving), merge, batch_id)
-
-
-def rewrite_buckets(
-    namespace: Namespace,
-    table: str,
-    buckets: Sequence[int],
-    merge: Callable[[DataFrame], DataFrame],
-    batch_id: int,
-) -> None:
-    """Replace the rows of `buckets` by `merge` of them. Merging twice must equal merging once.
-
-    Swapping partitions is not atomic, so where it could lose stored rows, the result is written aside in
-    full first. If the job stops in the middle of the swap, the replayed batch completes it from that copy.
-    """
-    if not buckets:
-        return
-    spark, aside = namespace.spark, namespace.path("pending-merges", table, str(batch_id))
-    stored = namespace.read(table).where(f"{BUCKET} IN ({', '.join(map(str, buckets))})")
-    merged = merge(stored).hint("rebalance", BUCKET)
-
-    def swap_in(copy: str) -> None:
-        namespace.replace_partitions(spark.read.schema(stored.schema).parquet(copy), table, BUCKET)
-        namespace.clear_partitions(table, BUCKET, set(buckets) - _buckets_in(SharedPath(spark, copy)))
-
-    attempts = (f"{aside}/{name}" for name in SharedPath(spark, aside).children())
-    if left_over := next((path for path in attempts if SharedPath(spark, f"{path}/_SUCCESS").exists()), None):
-        swap_in(left_over)
-    elif _buckets_in(SharedPath(spark, namespace.path(table))).isdisjoint(buckets):
-        namespace.replace_partitions(merged, table, BUCKET)
-    else:
-        own_copy = f"{aside}/{uuid.uuid4().hex}"
-        merged.write.partitionBy(BUCKET).parquet(own_copy)
-        swap_in(own_copy)
-        SharedPath(spark, own_copy).discard()
-
-
-def _buckets_in(folder: SharedPath) -> set[int]:
-    return {int(name.removeprefix(f"{BUCKET}=")) for name in folder.children() if name.startswith(f"{BUCKET}=")}
+# The log is compacted no more often than this, however small the table.
+APPENDS_PER_COMPACTION = 16
+
+
+def greatest_per_key(columns: Sequence[str], key: Sequence[str], precedence: Sequence[str]) -> str:
+    """SQL for each key's row of `{rows}` with the greatest `precedence`. Copies are merged before the shuffle."""
+    keys, rest = ", ".join(key), ", ".join(name for name in columns if name not in key)
+    winners = f"SELECT {keys}, max_by(struct({rest}), struct({', '.join(precedence)})) AS winner FROM {{rows}} GROUP BY {keys}"
+    return f"SELECT {', '.join(name if name in key else f'winner.{name}' for name in columns)} FROM ({winners})"
+
+
+class MergedTable:
+    """The view `table`, which applies the SQL `resolution` to the `{rows}` of its log. Both are created if absent."""
+
+    def __init__(self, namespace: Namespace, table: str, schema: StructType, resolution: str):
+        self._namespace, self._table, self._resolution = namespace, table, resolution
+        self._log = namespace.published(f"{table}_log")
+        if not self._log.show_in_catalog():
+            blanks = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+            self._log.overwrite(namespace.spark.range(0).select(*blanks))
+        resolved = resolution.format(rows=namespace.qualified(f"{table}_log"))
+        namespace.spark.sql(f"CREATE VIEW IF NOT EXISTS {namespace.qualified(table)} AS {resolved}")
+
+    def read(self) -> DataFrame:
+        return self._namespace.read(self._table)
+
+    def resolve(self, rows: DataFrame) -> DataFrame:
+        """Those of `rows` that would hold if they were the whole log."""
+        return rows.sparkSession.sql(self._resolution, rows=rows)
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Log the rows of a micro-batch, reading them once. A replayed batch changes nothing."""
+        base, *appends = current = self._log.current_writes()
+        if self._log.details(current[-1])["label"] == batch_id:
+            return
+        is_due = appends and len(appends) % APPENDS_PER_COMPACTION == 0
+        if is_due and sum(map(self._log.size, appends)) >= self._log.size(base):
+            self._log.overwrite(rows.unionByName(self.read()), label=batch_id)
+        else:
+            self._log.append(rows, label=batch_id)

@@ -6,12 +6,15 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from moundworks.errors import MissingTableError, TableExistsError
+from moundworks.operators.changes import pitch_changes
 from moundworks.plans.ingestion import ingest_feeds
 from moundworks.schema import BRONZE_TABLE, SILVER_TABLE
 from moundworks.sources.namespace import Namespace
 from moundworks.sources.raw_files import land_files
+from moundworks.streaming import upsert
 from moundworks.streaming.change_feed import fetch_changes, publish_changes
 from moundworks.streaming.ingest import SILVER_DESCRIPTION, append_silver, bronze_rows, refresh_games
 from tests.restarts import forget_last_commit, leave_stray_files, reopened
@@ -94,14 +97,65 @@ def test_the_newest_valid_file_of_a_game_replaces_its_pitches(spark, namespace,
         (far, 93),
     ]
 
-    def stop(_, table, *arguments):
-        if table == "silver_current_pitches":
-            raise RuntimeError("stopped in the middle of the swap")
+    def stop_before_the_files_are_logged(table, rows, batch_id):
+        if "pitch_rv" not in rows.columns:
+            raise RuntimeError("stopped in the middle of a batch")
+        add(table, rows, batch_id)
 
+    log, add = "silver_current_pitches_log", upsert.MergedTable.add
+    files_before = set(namespace.read(log).inputFiles())
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Namespace, "clear_partitions", stop)
+        patch.setattr(upsert.MergedTable, "add", stop_before_the_files_are_logged)
         arrive(2, a_r2=thrown(1, 95), b_r3="{", c_r2=thrown(far))
+    assert namespace.count("silver_current_pitches") == 5
+    assert files_before < set(namespace.read(log).inputFiles()) and namespace.count(log) == 5 + 1
+
+    monkeypatch.setattr(upsert, "APPENDS_PER_COMPACTION", 2)
     assert arrive(1, a_r3=thrown(1, 70), c_r3=thrown(far, 70)) == [(1, 95), (2, 92), (2, 92)]
+    assert len(namespace.published(log).current_writes()) == 1
+
+
+def test_a_failed_write_changes_neither_the_table_nor_its_feed(spark, namespace):
+    def fetched(reader):
+        changes = []
+        namespace.published("numbers").fetch_changes(reader, lambda rows: changes.extend(tuples(rows)))
+        return changes
+
+    namespace.write(spark.range(2), "numbers", description="It's a test.")
+    assert fetched("early") == [(1, "overwrite", 0, "insert"), (1, "overwrite", 1, "insert")]
+    reading = namespace.read("numbers")
+    failing = spark.range(8, numPartitions=4).where(F.assert_true(F.col("id") < 7).isNull())
+    for write in (lambda: namespace.write(failing, "numbers", overwrite=True), lambda: namespace.append(failing, "numbers")):
+        with pytest.raises(Exception, match="is not true"):
+            write()
+    assert tuples(reopened(namespace).read("numbers")) == [(0,), (1,)] and fetched("early") == []
+    assert spark.catalog.getTable(namespace.qualified("numbers")).description == "It's a test."
+
+    # As if a writer had died after its files were in place, but before it logged them.
+    spark.range(90, 91).write.mode("append").parquet(namespace.path("published/numbers/generation=1/write_number=2"))
+    namespace.append(spark.range(1, 2), "numbers")
+    assert tuples(spark.table(namespace.qualified("numbers"))) == [(0,), (1,), (1,)]
+    for start in (5, 6):
+        namespace.write(spark.range(start, start + 1), "numbers", overwrite=True)
+    assert tuples(reading) == [(0,), (1,)] and tuples(namespace.read("numbers")) == [(6,)]
+    assert fetched("early") == [
+        (3, "append", 1, "insert"),
+        *((4, "overwrite", number, "delete") for number in (0, 1, 1)),
+        (4, "overwrite", 5, "insert"),
+        (5, "overwrite", 5, "delete"),
+        (5, "overwrite", 6, "insert"),
+    ]
+
+
+@pytest.mark.parametrize("order", [(0, 2, 1), (2, 1, 0)])
+def test_loads_published_in_any_order_give_the_feed_of_one_run(spark, namespace, order):
+    speeds = [{1: 90.0, 2: 90.0}, {1: 91.0, 2: 90.0, 3: 90.0}, {1: 91.0, 4: 90.0}]
+    arrived = []
+    for load in order:
+        arrived += [pitch(pitch_number=key, release_speed=speeds[load][key], file_batch_time=day(load)) for key in speeds[load]]
+        feed = publish_changes(namespace, history(spark, arrived))
+    assert tuples(feed) == tuples(pitch_changes(history(spark, arrived)))
+    assert (3, day(2), "delete") in tuples(feed, "pitch_number", "file_batch_time", "change_type")
 
 
 def test_readers_of_the_change_feed_get_each_change_once(spark, namespace):

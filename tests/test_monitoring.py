@@ -8,15 +8,18 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from moundworks.cluster import materialize
 from moundworks.errors import MissingTableError
-from moundworks.operators import drift, profiles, tallies
+from moundworks.operators import drift, profiles
 from moundworks.operators.profiles import COLUMN_KEY, MonitorSpec
 from moundworks.plans.monitoring import monitor_predictions
+from moundworks.queries import monitoring
 from moundworks.schema import PREDICTIONS_TABLE
+from moundworks.sources.namespace import Namespace
 from tests.comparing import assert_matches_definition, defined_rows
-from tests.rows import day, prediction, predictions, random_predictions, tuples
+from tests.rows import column, day, prediction, predictions, random_predictions, tuples
 
 SPEC = MonitorSpec()
 
@@ -27,12 +30,26 @@ def log(spark):
     return materialize(predictions(spark, random_predictions(3_000, [0, 1, 5]) + lone_rows).repartition(3), "log")
 
 
+@pytest.fixture(scope="module")
+def large_log_folder(log, tmp_path_factory):
+    """The log, and two days of another version with far more distinct values than a sketch holds."""
+    copies = log.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(16 * profiles.SKETCH_SIZE))))
+    varied = {
+        "model_version": F.lit("12"),
+        "scored_at": F.lit(day(0)) + F.make_dt_interval(F.col("copy") % 2),
+        "release_speed": F.tan("copy") + F.col("copy") % 2,
+        "spin_rate": F.round(F.sin("copy"), 1),
+    }
+    folder = tmp_path_factory.mktemp("tables")
+    log.union(copies.withColumns(varied).drop("copy")).write.parquet(str(folder / "prediction_log.parquet"))
+    return str(folder)
+
+
 def key_of(row):
     return tuple(row[name] for name in COLUMN_KEY)
 
 
-def test_numeric_metrics_stay_exact_when_windows_are_cut_into_ranges(log, monkeypatch):
-    monkeypatch.setattr(tallies, "VALUES_PER_RANGE", 150)
+def test_numeric_metrics_stay_exact_when_windows_are_cut_into_buckets(log):
     stored, tables = materialize(profiles.numeric_tallies(log), "tallies"), {"prediction_log": log}
     assert_matches_definition(profiles.numeric_profile(stored), "numeric_profile", tables)
     shifts = materialize(drift.numeric_drift(stored, drift.day_pairs(stored)), "shifts")
@@ -48,11 +65,11 @@ def test_text_metrics_treat_null_and_empty_as_values_of_their_own(log):
     assert_matches_definition(shifts, "categorical_drift", tables)
 
 
-def test_sketched_profiles_are_close_to_the_exact_ones(log):
+def test_sketched_profiles_are_close_to_the_exact_ones(spark, large_log_folder):
     cells = defaultdict(list)
-    for row in defined_rows("monitored_numbers", {"prediction_log": log}):
+    for row in defined_rows("monitored_numbers", large_log_folder):
         cells[key_of(row)].append(row["measured"])
-    sketched = profiles.approximate_numeric_profile(profiles.numeric_sketches(log)).collect()
+    sketched = monitoring.numeric_profile_approx(spark, large_log_folder).collect()
     assert sorted(map(key_of, sketched)) == sorted(cells)
     for row in sketched:
         values = np.sort([value for value in cells[key_of(row)] if value is not None])
@@ -66,9 +83,9 @@ def test_sketched_profiles_are_close_to_the_exact_ones(log):
                 assert row[name] is None
 
 
-def test_the_sketched_distance_is_close_to_the_exact_one(log):
-    exact = {key_of(row): row for row in defined_rows("numeric_drift", {"prediction_log": log})}
-    sketched = drift.approximate_numeric_drift(profiles.numeric_sketches(log)).collect()
+def test_the_sketched_distance_is_close_to_the_exact_one(spark, large_log_folder):
+    exact = {key_of(row): row for row in defined_rows("numeric_drift", large_log_folder)}
+    sketched = monitoring.numeric_drift_approx(spark, large_log_folder).collect()
     assert sorted(map(key_of, sketched)) == sorted(exact)
     for row in sketched:
         wanted = exact[key_of(row)]
@@ -84,7 +101,7 @@ def test_days_are_utc_in_any_session(spark):
     assert tuples(profiles.window_moments(rows), "window_day") == [(date(2025, 6, 1),), (date(2025, 6, 2),)]
 
 
-def test_refreshes_with_late_rows_overwrites_and_a_failure_equal_one_computation(spark, namespace, monkeypatch):
+def test_refreshes_with_late_rows_and_a_failure_equal_one_computation(spark, namespace, monkeypatch):
     first, late = random_predictions(400, [0, 3, 4, 5]), random_predictions(200, [0, 2], seed=1)
     namespace.write(predictions(spark, first), PREDICTIONS_TABLE)
     monitor = monitor_predictions(namespace)
@@ -97,7 +114,7 @@ def test_refreshes_with_late_rows_overwrites_and_a_failure_equal_one_computation
         raise RuntimeError("stopped before the drift was written")
 
     untouched = files_of_last_day()
-    namespace.write(predictions(spark, late), PREDICTIONS_TABLE, overwrite=True)
+    namespace.append(predictions(spark, late), PREDICTIONS_TABLE)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(drift, "numeric_drift", fail)
         monitor_predictions(namespace)
@@ -111,6 +128,39 @@ def test_refreshes_with_late_rows_overwrites_and_a_failure_equal_one_computation
     assert untouched and files_of_last_day() == untouched
 
 
+def test_an_overwrite_replaces_its_days_for_all_versions_and_other_days_stay(spark, namespace):
+    def scorings(days, seed, **changes):
+        return [row | changes for row in random_predictions(60, days, seed)]
+
+    staying = scorings([0], 0) + scorings([3], 1, model_version="11")
+    replaced = scorings([1], 2) + scorings([1], 3, model_version="11")
+    namespace.write(predictions(spark, staying + replaced), PREDICTIONS_TABLE)
+    assert monitor_predictions(namespace).drift_report().where("model_version = '11'").count()
+
+    rescored, late = scorings([1], 5, model_version="9"), scorings([0], 6)
+    for run in (scorings([1], 4), rescored):
+        namespace.write(predictions(spark, run), PREDICTIONS_TABLE, overwrite=True)
+    namespace.append(predictions(spark, late), PREDICTIONS_TABLE)
+    monitor, tables = monitor_predictions(namespace), {"prediction_log": predictions(spark, staying + rescored + late)}
+    assert_matches_definition(monitor.table_summary(), "monitor_inference", tables)
+    assert_matches_definition(monitor.numeric_history(), "monitor_refresh_stream", tables)
+    assert_matches_definition(monitor.drift_report().where("n_categories > 0"), "categorical_drift", tables)
+
+
+@pytest.mark.parametrize(
+    "query, table",
+    [(monitoring.monitor_refresh_stream, "prediction_log"), (monitoring.drift_across_overwrites, PREDICTIONS_TABLE)],
+)
+def test_the_monitor_queries_store_every_numeric_and_text_column(spark, namespace, tmp_path, monkeypatch, query, table):
+    rows = [prediction(scored_at=day(number)) for number in (0, 1)]
+    predictions(spark, rows).write.parquet(str(tmp_path / "prediction_log.parquet"))
+    monkeypatch.setattr(Namespace, "fresh", lambda *_: namespace)
+    query(spark, str(tmp_path))
+    profiled, compared = (set(column(namespace.read(f"{table}_{kind}"), "column_name")) for kind in ("profile", "drift"))
+    assert profiled == {":table", *SPEC.numeric_columns, *SPEC.text_columns}
+    assert compared == {*SPEC.numeric_columns, *SPEC.categories}
+
+
 def test_the_first_refresh_looks_back_thirty_days(spark, namespace):
     edge = day(-30)
     times = {"latest": day(0), "on the edge": edge, "too old": edge - timedelta(microseconds=1)}
