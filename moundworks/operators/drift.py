@@ -61,7 +61,7 @@ def compare_distributions(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame
     Tallies `with_buckets` of `side` 0 are compared with the earlier ones of side 1. The stability bins are
     closed on the right by the distinct deciles of the earlier values.
     """
-    sides = {name: F.when(F.col("side") == side, F.col("n")).otherwise(0) for side, name in enumerate(("now", "before"))}
+    sides = {day: F.when(F.col("side") == side, F.col("n")).otherwise(0) for side, day in enumerate(("now", "before"))}
     ranked = with_ranks(bucketed.withColumns(sides), keys, list(sides))
 
     has_value = F.col("value").isNotNull()

@@ -54,7 +54,8 @@ def with_row_number(rows: DataFrame, purpose: str, seed: int = SEED) -> DataFram
     ranged = drawn.withColumn("range", F.shiftright("draw", 64 - _BITS_PER_STEP))
     ends = ranged.groupBy("range").count().select("range", F.sum("count").over(Window.orderBy("range")).alias("end"))
     from_the_end = F.row_number().over(Window.partitionBy("range").orderBy("draw"))
-    return ranged.join(F.broadcast(ends), "range").select(*rows.columns, (F.col("end") - from_the_end).alias("row_number"))
+    number = (F.col("end") - from_the_end).alias("row_number")
+    return ranged.join(F.broadcast(ends), "range").select(*rows.columns, number)
 
 
 def capped_sample(rows: DataFrame, size: int = PLOT_SAMPLE_ROWS, seed: int = SEED) -> DataFrame:

@@ -74,7 +74,8 @@ def replay_scorings(namespace: Namespace, scorings: DataFrame) -> None:
     A month's first write replaces the table and its others append. Versions come in numeric order.
     """
     version, time = F.col("model_version"), F.unix_micros("scored_at")
-    runs = scorings.groupBy(F.trunc(utc_day("scored_at"), "month").alias("month"), version).agg(F.min(time), F.max(time))
+    by_run = scorings.groupBy(F.trunc(utc_day("scored_at"), "month").alias("month"), version)
+    runs = by_run.agg(F.min(time), F.max(time))
     written = set()
     for month, name, *span in runs.orderBy("month", version.try_cast("decimal(38,0)"), version).collect():
         in_month = F.col("scored_at").between(*(F.timestamp_micros(F.lit(end)) for end in span))

@@ -77,7 +77,8 @@ def season_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitor_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a monitor on the prediction log, run its first refresh, and read the daily summary."""
     arrivals, stored = stream_table(spark, data_dir, _LOG, bytes_per_batch=None), prediction_log(spark, data_dir)
-    return monitor_predictions(Namespace.fresh(spark, "monitor"), _LOG, arrivals=arrivals, stored=stored).table_summary()
+    monitor = monitor_predictions(Namespace.fresh(spark, "monitor"), _LOG, arrivals=arrivals, stored=stored)
+    return monitor.table_summary()
 
 
 def monitor_refresh_stream(spark: SparkSession, data_dir: str, refreshes: int = 3) -> DataFrame:

@@ -62,7 +62,8 @@ class PublishedTable:
         if clashing := {GENERATION, WRITE_NUMBER, WRITE_MODE}.intersection(rows.columns):
             raise ValueError(f"A published table cannot have a column named {' or '.join(sorted(clashing))}.")
         schema = rows.schema.toNullable().jsonValue()
-        self._add(rows, None, {"schema": schema, "partition_by": partition_by, "description": description, "label": label})
+        details = {"schema": schema, "partition_by": partition_by, "description": description, "label": label}
+        self._add(rows, None, details)
 
     def append(self, rows: DataFrame, label: object = None) -> None:
         """Add `rows`, matched by column name and cast to the table's types."""
@@ -76,7 +77,7 @@ class PublishedTable:
         current = self.current_writes()
         if current and current[-1] != self._shown:
             catalog, description = self._spark.catalog, self.details(current[-1])["description"]
-            columns = ", ".join(f"`{name}`" for name in self._schema(current[-1]).names)
+            columns = ", ".join(_quoted_names(self._schema(current[-1])))
             query = f"SELECT {columns} FROM {self._generation_table(current[-1])} WHERE {_is_among(current)}"
             if catalog.tableExists(self._name) and catalog.getTable(self._name).tableType == "EXTERNAL":
                 # Only the catalog entry of the plain table goes. Its files stay.
@@ -92,7 +93,7 @@ class PublishedTable:
         schema = self._schema(writes[-1])
         with_folders = StructType([*schema]).add(GENERATION, "integer").add(WRITE_NUMBER, "integer")
         rows = reader.schema(with_folders).parquet(self._folder).where(_is_among(writes))
-        return rows.select(*(f"`{name}`" for name in schema.names), WRITE_NUMBER, _mode(F.col(GENERATION)))
+        return rows.select(*_quoted_names(schema), WRITE_NUMBER, _mode(F.col(GENERATION)))
 
     def changes(self, after: int = 0, up_to: int | None = None) -> DataFrame:
         """What the writes with numbers above `after` did: `write_number`, `write_mode`, `change_type` and the row.
@@ -106,7 +107,7 @@ class PublishedTable:
             if successor and successor.number <= after:
                 continue
             rows = self._spark.table(self._generation_table(start)).where(_is_among(writes))
-            rows = rows.select(WRITE_NUMBER, _mode(F.lit(start.number)), *(f"`{name}`" for name in self._schema(start).names))
+            rows = rows.select(WRITE_NUMBER, _mode(F.lit(start.number)), *_quoted_names(self._schema(start)))
             changes.append(rows.where(F.col(WRITE_NUMBER) > after).withColumn("change_type", F.lit("insert")))
             if successor:
                 deletion = {WRITE_NUMBER: successor.number, WRITE_MODE: OVERWRITE, "change_type": "delete"}
@@ -151,6 +152,10 @@ class PublishedTable:
         return SharedPath(self._spark, "/".join((self._folder, *parts)))
 
 
+def _quoted_names(schema: StructType) -> list[str]:
+    return [f"`{name}`" for name in schema.names]
+
+
 def _is_among(writes: Sequence[Write]) -> str:
     return f"{WRITE_NUMBER} IN ({', '.join(str(write.number) for write in writes)})"
 

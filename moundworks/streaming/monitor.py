@@ -137,7 +137,8 @@ class Monitor:
             # These have a row per window, and every refresh reads those of all days.
             self.namespace.replace_partitions(numbered, table, ["refresh"])
         else:
-            self.namespace.replace_partitions(numbered.hint("rebalance", "window_day"), table, ["window_day", "refresh"])
+            by_day = numbered.hint("rebalance", "window_day")
+            self.namespace.replace_partitions(by_day, table, ["window_day", "refresh"])
 
     def _summaries(self, kind: str, wanted: Column) -> DataFrame:
         return self.namespace.read(f"{self.table}_{kind}").where(wanted)

@@ -21,7 +21,8 @@ APPENDS_PER_COMPACTION = 16
 def greatest_per_key(columns: Sequence[str], key: Sequence[str], precedence: Sequence[str]) -> str:
     """SQL for each key's row of `{rows}` with the greatest `precedence`. Copies are merged before the shuffle."""
     keys, rest = ", ".join(key), ", ".join(name for name in columns if name not in key)
-    winners = f"SELECT {keys}, max_by(struct({rest}), struct({', '.join(precedence)})) AS winner FROM {{rows}} GROUP BY {keys}"
+    winner = f"max_by(struct({rest}), struct({', '.join(precedence)}))"
+    winners = f"SELECT {keys}, {winner} AS winner FROM {{rows}} GROUP BY {keys}"
     return f"SELECT {', '.join(name if name in key else f'winner.{name}' for name in columns)} FROM ({winners})"
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -125,9 +126,9 @@ def test_a_failed_write_changes_neither_the_table_nor_its_feed(spark, namespace)
     assert fetched("early") == [(1, "overwrite", 0, "insert"), (1, "overwrite", 1, "insert")]
     reading = namespace.read("numbers")
     failing = spark.range(8, numPartitions=4).where(F.assert_true(F.col("id") < 7).isNull())
-    for write in (lambda: namespace.write(failing, "numbers", overwrite=True), lambda: namespace.append(failing, "numbers")):
+    for write in (partial(namespace.write, overwrite=True), namespace.append):
         with pytest.raises(Exception, match="is not true"):
-            write()
+            write(failing, "numbers")
     assert tuples(reopened(namespace).read("numbers")) == [(0,), (1,)] and fetched("early") == []
     assert spark.catalog.getTable(namespace.qualified("numbers")).description == "It's a test."
 
@@ -152,7 +153,8 @@ def test_loads_published_in_any_order_give_the_feed_of_one_run(spark, namespace,
     speeds = [{1: 90.0, 2: 90.0}, {1: 91.0, 2: 90.0, 3: 90.0}, {1: 91.0, 4: 90.0}]
     arrived = []
     for load in order:
-        arrived += [pitch(pitch_number=key, release_speed=speeds[load][key], file_batch_time=day(load)) for key in speeds[load]]
+        for key, speed in speeds[load].items():
+            arrived.append(pitch(pitch_number=key, release_speed=speed, file_batch_time=day(load)))
         feed = publish_changes(namespace, history(spark, arrived))
     assert tuples(feed) == tuples(pitch_changes(history(spark, arrived)))
     assert (3, day(2), "delete") in tuples(feed, "pitch_number", "file_batch_time", "change_type")

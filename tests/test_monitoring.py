@@ -156,7 +156,8 @@ def test_the_monitor_queries_store_every_numeric_and_text_column(spark, namespac
     predictions(spark, rows).write.parquet(str(tmp_path / "prediction_log.parquet"))
     monkeypatch.setattr(Namespace, "fresh", lambda *_: namespace)
     query(spark, str(tmp_path))
-    profiled, compared = (set(column(namespace.read(f"{table}_{kind}"), "column_name")) for kind in ("profile", "drift"))
+    stored = (namespace.read(f"{table}_{kind}") for kind in ("profile", "drift"))
+    profiled, compared = (set(column(metrics, "column_name")) for metrics in stored)
     assert profiled == {":table", *SPEC.numeric_columns, *SPEC.text_columns}
     assert compared == {*SPEC.numeric_columns, *SPEC.categories}
 

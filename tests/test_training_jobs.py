@@ -145,7 +145,8 @@ def test_exploring_keeps_its_evidence_and_registers_nothing(spark, folder, names
     assert {(row.split_strategy, row.usable_rows) for row in report} == {
         ("season_2024_train_2025_test", DEVELOPMENT_ROWS + TEST_ROWS)
     }
-    assert all(row.validation_rmse and (row.test_rmse is None) == (row.stage in ("baseline", "trial")) for row in report)
+    for row in report:
+        assert row.validation_rmse and (row.test_rmse is None) == (row.stage in ("baseline", "trial"))
 
     runs = {(run.stage, run.run_number): run for run in namespace.read(RUNS_TABLE).collect()}
     assert sorted(runs) == sorted(row[:2] for row in report)
