@@ -7,6 +7,7 @@ day has no drift rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from moundworks.cluster import lookup_side, materialize
 from moundworks.functions.values import floor_div
 from moundworks.operators.evaluation import with_overall_slice
 from moundworks.operators.profiles import COLUMN_KEY, WINDOW_KEY, sketched_quantiles
-from moundworks.operators.tallies import tally, with_buckets, with_ranks
+from moundworks.operators.tallies import Regrouping, tally, with_ranks
 from moundworks.schema import NUMERIC_INPUTS
 
 CONSECUTIVE = "CONSECUTIVE"
@@ -42,7 +43,7 @@ def day_pairs(summaries: DataFrame) -> DataFrame:
 
 def numeric_drift(tallies: DataFrame, pairs: DataFrame) -> DataFrame:
     """`compare_distributions` for stored `numeric_tallies` and some or all of their `day_pairs`."""
-    compared = compare_distributions(_on_both_sides(with_buckets(tallies), pairs), DRIFT_KEY)
+    compared = compare_distributions(tallies, DRIFT_KEY, partial(_on_both_sides, pairs=pairs))
     return compared.withColumn("drift_type", F.lit(CONSECUTIVE))
 
 
@@ -52,17 +53,17 @@ def season_drift(pitches: DataFrame, earlier: int, later: int, columns: Sequence
     rows = pitches.where(F.col("season").isin(earlier, later))
     rows = rows.select(side, F.col("pitch_type").alias("slice_name"), *columns)
     tallies = materialize(tally(rows, ["side", "slice_name"], columns), "tallies")
-    return compare_distributions(with_overall_slice(with_buckets(tallies)), ["slice_name", "column_name"])
+    return compare_distributions(tallies, ["slice_name", "column_name"], with_overall_slice)
 
 
-def compare_distributions(bucketed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def compare_distributions(tallies: DataFrame, keys: Sequence[str], regroup: Regrouping) -> DataFrame:
     """Exact change in mean, Kolmogorov-Smirnov distance and stability index of each group's values.
 
-    Tallies `with_buckets` of `side` 0 are compared with the earlier ones of side 1. The stability bins are
-    closed on the right by the distinct deciles of the earlier values.
+    After `regroup`, tallies of `side` 0 are compared with the earlier ones of side 1. The stability bins
+    are closed on the right by the distinct deciles of the earlier values.
     """
     sides = {day: F.when(F.col("side") == side, F.col("n")).otherwise(0) for side, day in enumerate(("now", "before"))}
-    ranked = with_ranks(bucketed.withColumns(sides), keys, list(sides))
+    ranked = with_ranks(tallies, keys, sides, regroup)
 
     has_value = F.col("value").isNotNull()
     now_up_to, before_up_to = (F.try_divide(F.col(f"{day}_below") + F.col(day), f"{day}_total") for day in sides)

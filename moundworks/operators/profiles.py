@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moundworks.functions.values import utc_day, without_nan
 from moundworks.operators.evaluation import error_moments, merged_moments, with_metrics, with_overall_slice
-from moundworks.operators.tallies import describe, quantile, tally, with_buckets
+from moundworks.operators.tallies import describe, quantile, tally
 from moundworks.schema import ACTUAL, HAND_INPUTS, NUMERIC_INPUTS, PREDICTED
 
 WINDOW_KEY = ("window_day", "model_version", "slice_name")
@@ -93,7 +93,7 @@ def window_moments(predictions: DataFrame, spec: MonitorSpec = MonitorSpec()) ->
 
 def numeric_profile(tallies: DataFrame) -> DataFrame:
     """Counts, range, mean, standard deviation and exact quartiles from stored `numeric_tallies`."""
-    return describe(with_overall_slice(with_buckets(tallies)), COLUMN_KEY, grids=[4]).select(
+    return describe(tallies, COLUMN_KEY, grids=[4], regroup=with_overall_slice).select(
         *COLUMN_KEY,
         (F.col("n_values") + F.col("n_null")).alias("n_rows"),
         "n_null",

@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Models score larger batches up to three times as fast as the default ones.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "30000",
+    # Noting the Python line of every expression takes longer than building the expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A monitor refresh alone compiles more than the default hundred classes, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

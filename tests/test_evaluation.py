@@ -54,11 +54,11 @@ def test_a_hot_group_is_described_exactly_from_many_buckets(spark, monkeypatch,
     rows = spark.range(30_000).selectExpr(
         "if(id < 10, 'few', NULL) AS key", "if(id % 3 = 0, 1e9, if(id % 7 = 0, NULL, 1e9 + tan(id))) AS x"
     )
-    bucketed = tallies.with_buckets(materialize(tallies.tally(rows, ["key"], ["x"]), "test"))
-    assert max(column(bucketed.groupBy("bucket").count(), "count")) < bucketed.count() / 8
+    stored = materialize(tallies.tally(rows, ["key"], ["x"]), "test")
+    assert max(column(tallies.with_buckets(stored).groupBy("bucket").count(), "count")) < stored.count() / 8
 
     quantiles = F.array(*(tallies.quantile(step, 7) for step in range(8)))
-    described = tallies.describe(bucketed, ["key"], [7]).withColumn("quantiles", quantiles)
+    described = tallies.describe(stored, ["key"], [7]).withColumn("quantiles", quantiles)
     for group in described.collect():
         cells = np.array(column(rows.where(F.col("key").eqNullSafe(group.key)), "x"), float)
         values = cells[~np.isnan(cells)]
