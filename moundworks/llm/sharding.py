@@ -3,7 +3,7 @@
 Keys and the shards' virtual nodes hash to the cells of a ring. A key belongs to the next node
 clockwise, and walks on while that node's shard is full. The keys between two nodes, an arc, all
 walk the same way. So the overflow is settled on one count per arc, and a row then finds its shard
-from its rank in its arc. Rows are ranked per cell, never per shard.
+from its rank in its arc. Rows are ranked per cell, never per shard, and a crowded cell is split into lanes.
 """
 
 from __future__ import annotations
@@ -23,6 +23,9 @@ from moundworks.cluster import materialize
 # Bounds the tables that are broadcast, which have a row per cell or per node.
 MAX_CELLS = 2**20
 
+# A cell gets a lane for each four times the mean cell's rows, or for this many if that is more.
+LEAST_ROWS_PER_LANE = 1_000
+
 
 @dataclass(frozen=True)
 class Ring:
@@ -64,28 +67,27 @@ class Ring:
 def assign_shards(rows: DataFrame, ring: Ring, keys: Sequence[str] = ("doc_id",)) -> DataFrame:
     """Add `shard`, and `slot`, which numbers a shard's rows from 0. Columns of those names are replaced.
 
-    The result depends on the set of `keys` alone, not on partitioning, and no text is looked at. Null is
-    a key like any other. Rows that repeat a key each get a slot of their own, in no fixed order, and
-    overflow like other rows, so the bound holds for them too. They are ranked in one task: choose
-    keys that tell most rows apart. An empty table stays empty.
+    The result does not depend on partitioning. Null is a key like any other, and texts play no part. Rows
+    that repeat a key, or each other, each get a slot of their own and overflow like other rows, so the
+    bound holds even for a key with most of the rows. An empty table stays empty.
     """
     spark = rows.sparkSession
     hashed = rows.select(F.struct("*").alias("row"), F.xxhash64(*keys).alias("key"))
-    hashed = hashed.withColumn("cell", F.pmod("key", F.lit(ring.cells)))
+    hashed = _with_lanes(hashed.withColumn("cell", F.pmod("key", F.lit(ring.cells))), ring)
 
-    nearest_first = Window.partitionBy("arc").orderBy("distance")
-    cells = hashed.groupBy("cell").count().join(F.broadcast(_arc_cells(spark, ring)), "cell")
+    nearest_first = Window.partitionBy("arc").orderBy("distance", "lane")
+    cells = hashed.groupBy("cell", "lane").count().join(F.broadcast(_arc_cells(spark, ring)), "cell")
     cells = materialize(cells.withColumn("ahead", F.sum("count").over(nearest_first) - F.col("count")), "ring-cells")
     arc_sizes = dict(cells.groupBy("arc").sum("count").collect())
     admissions = _literal_table(
         spark, _admissions(ring, arc_sizes), "arc int, first_rank long, taken long, shard int, first_slot long"
     )
 
-    in_cell = F.row_number().over(Window.partitionBy("cell").orderBy("key")) - 1
-    place = F.col("ahead") + F.col("in_cell") - F.col("first_rank")
+    in_lane = F.row_number().over(Window.partitionBy("cell", "lane").orderBy("key", "salt")) - 1
+    place = F.col("ahead") + F.col("in_lane") - F.col("first_rank")
     placed = (
-        hashed.withColumn("in_cell", in_cell)
-        .join(F.broadcast(cells), "cell")
+        hashed.withColumn("in_lane", in_lane)
+        .join(F.broadcast(cells), ["cell", "lane"])
         .join(F.broadcast(admissions), "arc")
         .where((place >= 0) & (place < F.col("taken")))
     )
@@ -99,6 +101,19 @@ def write_shards(assigned: DataFrame, path: str) -> None:
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _with_lanes(hashed: DataFrame, ring: Ring) -> DataFrame:
+    """Add a `salt` from the whole row, which orders the rows of one key and deals a crowded cell into `lane`s."""
+    salted = hashed.withColumn("salt", F.xxhash64(F.col("row").cast("string")))
+    sizes = hashed.groupBy("cell").count()
+    rows, fullest = sizes.agg(F.zeroifnull(F.sum("count")), F.zeroifnull(F.max("count"))).first()
+    per_lane = max(4 * rows // ring.cells, LEAST_ROWS_PER_LANE)
+    if fullest <= per_lane:
+        # Counting the lanes then reads the keys alone.
+        return salted.withColumn("lane", F.lit(0))
+    lane = F.pmod("salt", F.ceil(F.col("count") / per_lane))
+    return salted.join(F.broadcast(sizes), "cell").withColumn("lane", lane).drop("count")
+
+
 def _admissions(ring: Ring, arc_sizes: Mapping[int, int]) -> list[dict]:
     """Which ranks of each arc a shard takes. All keys try their own node before any tries the next one."""
     capacities = ring.capacities(sum(arc_sizes.values()))

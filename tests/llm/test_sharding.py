@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 import xxhash
 
-from moundworks.llm import queries
+from moundworks.llm import queries, sharding
 from moundworks.llm.sharding import Ring, assign_shards, write_shards
 from tests.llm.corpus import ODD_DOCUMENTS, assert_runs_in_the_jvm, frame, rows, with_clashes
 
@@ -53,8 +53,9 @@ def test_one_more_shard_moves_few_rows(spark):
     assert sum(before[doc_id][0] != after[doc_id][0] for doc_id in before) < 0.2 * len(before)
 
 
-def test_a_key_with_a_third_of_the_rows_odd_rows_and_clashing_columns_keep_the_bound(spark, tmp_path):
-    documents = [*ODD_DOCUMENTS, *[(5, "hot")] * 40, *((number, "cold") for number in range(100, 166))]
+def test_a_key_with_a_third_of_the_rows_odd_rows_and_clashing_columns_keep_the_bound(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "LEAST_ROWS_PER_LANE", 5)
+    documents = [*ODD_DOCUMENTS, *((5, f"hot {n % 30}") for n in range(40)), *((n, "cold") for n in range(100, 166))]
     docs = with_clashes(frame(spark, documents), "shard row key cell arc count")
     write_shards(assign_shards(docs, Ring(4)), str(tmp_path / "shards"))
     stored = spark.read.parquet(str(tmp_path / "shards"))
@@ -67,7 +68,8 @@ def test_a_key_with_a_third_of_the_rows_odd_rows_and_clashing_columns_keep_the_b
 def test_the_query_describes_and_places_every_document(spark, data_dir):
     shards = queries.document_shards(spark, data_dir)
     assert_runs_in_the_jvm(shards)
-    texts = {row.doc_id: (row.text or "").encode() for row in spark.read.parquet(f"{data_dir}/documents.parquet").collect()}
+    documents = spark.read.parquet(f"{data_dir}/documents.parquet").collect()
+    texts = {row.doc_id: (row.text or "").encode() for row in documents}
     placed = shards.collect()
     assert {row.doc_id: (row.size, row.text_crc32) for row in placed} == {
         doc_id: (len(text) + 1, zlib.crc32(text)) for doc_id, text in texts.items()
