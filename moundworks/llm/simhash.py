@@ -50,7 +50,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         F.count(start).alias("shingles"), F.count_if(F.coalesce(start, F.lit(0)) == 0).alias("rows"), *votes
     )
     fingerprint = reduce(Column.bitwiseOR, map(_majority_bit, range(_BITS)))
-    return tallies.select("doc_id", F.struct("id", "version").alias("document"), fingerprint.alias("fingerprint"), "rows")
+    document = F.struct("id", "version").alias("document")
+    return tallies.select("doc_id", document, fingerprint.alias("fingerprint"), "rows")
 
 
 def _majority_bit(bit: int) -> Column:
@@ -107,7 +108,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """
     grouped = _grouped(docs, shingle_words, max_distance)
     leads = F.col("document") == F.col("leader")
-    surplus = lookup_side(grouped.where(~leads | (F.col("rows") > 1)).select("document", leads.alias("leads")), "copies")
+    surplus = grouped.where(~leads | (F.col("rows") > 1)).select("document", leads.alias("leads"))
+    surplus = lookup_side(surplus, "copies")
     keyed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
     kept = keyed.join(surplus, "document", "left_anti")
     repeated_leaders = surplus.where("leads")
@@ -119,7 +121,10 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """`fingerprints`, with the smallest id (`component_id`) and document key (`leader`) of each one's group."""
     prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    roots = connected_components(near_links(prints.select("fingerprint").distinct(), max_distance))
+    # A stated number of tasks, since adaptive execution would size them without knowing that each row becomes a ball.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    distinct = prints.select("fingerprint").distinct().repartition(tasks)
+    roots = connected_components(near_links(distinct, max_distance))
     rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(

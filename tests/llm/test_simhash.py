@@ -48,7 +48,8 @@ def test_groups_equal_comparing_all_pairs_on_odd_rows_with_clashing_columns(spar
 @pytest.mark.parametrize("distance", [0, 1, 2, 3])
 def test_links_connect_just_what_all_near_pairs_would(spark, distance):
     chance = random.Random(distance)
-    prints = {sum(chance.sample([-(2**63), *(2**bit for bit in range(0, 63, 3))], chance.randint(4, 7))) for _ in range(250)}
+    weights = [-(2**63), *(2**bit for bit in range(0, 63, 4))]
+    prints = {sum(chance.sample(weights, chance.randint(4, 7))) for _ in range(250)}
     near = {pair for pair in combinations(sorted(prints), 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance}
     links = near_links(spark.createDataFrame([(bits,) for bits in prints], "fingerprint long"), distance).collect()
     assert {tuple(sorted(link)) for link in links} <= near
