@@ -53,7 +53,7 @@ def feature_table(docs: DataFrame) -> DataFrame:
 def fit_quality_model(
     features: DataFrame, trusted: DataFrame, penalty: float = 1e-4, sample_rows: int = 20_000, max_passes: int = 20
 ) -> QualityModel:
-    """Learn from a `feature_table`. All its rows are unlabelled data; those whose id is in `trusted` are also positives.
+    """Learn from a `feature_table`. All its rows are unlabelled data, and those with a `trusted` id also positives.
 
     The trusted documents should be a fair draw from the good ones. `sample_rows` bounds, in expectation, the
     positives and the other rows that are brought to one machine for the first model. Texts without words

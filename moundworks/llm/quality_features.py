@@ -50,7 +50,8 @@ def _shape_traits() -> np.ndarray:
     letterless = shapes & (_LOWER | _UPPER | _NON_ASCII) == 0
     only_marks = letterless & (shapes & _DIGIT == 0)
     all_capitals = shapes & (_LOWER | _UPPER) == _UPPER
-    return np.column_stack([*(shapes & kind > 0 for kind in _KINDS), letterless, only_marks, all_capitals]).astype(float)
+    traits = [*(shapes & kind > 0 for kind in _KINDS), letterless, only_marks, all_capitals]
+    return np.column_stack(traits).astype(float)
 
 
 _BYTE_KINDS = _byte_kinds()

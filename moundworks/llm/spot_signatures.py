@@ -58,9 +58,11 @@ class Spotter:
             places = indexes(F.size(words))
 
             def of_spots(spots: Column) -> Column:
-                content = F.transform(F.array_except(places, spots), lambda place: words[place])
-                # The n-th anchor has n anchors before it, so the rest of its place counts content words.
-                anchored = bind(content, lambda bound: F.transform(spots, lambda at, n: chain(words[at], bound, at - n)))
+                def from_anchors(content: Column) -> Column:
+                    # The n-th anchor has n anchors before it, so the rest of its place counts content words.
+                    return F.transform(spots, lambda place, n: chain(words[place], content, place - n))
+
+                anchored = bind(F.transform(F.array_except(places, spots), lambda place: words[place]), from_anchors)
                 unanchored = F.transform(words, lambda word, place: chain(word, words, place + 1))
                 return F.when(F.get(spots, 0) < F.size(words) - F.size(spots), anchored).otherwise(unanchored)
 
@@ -111,7 +113,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spotter: Spo
     postings = materialize(_postings(sets, Fraction(threshold).limit_denominator(10**6)), "spot-postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        both = pairs.toDF("one", "other").distinct().join(sets.toDF("one", "a"), "one").join(sets.toDF("other", "b"), "other")
+        candidates = pairs.toDF("one", "other").distinct()
+        both = candidates.join(sets.toDF("one", "a"), "one").join(sets.toDF("other", "b"), "other")
         near = both.where(likeness(F.col("a"), F.col("b"), threshold) >= threshold)
         return materialize(near.select("one", "other"), "spot-links")
 
@@ -145,7 +148,8 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     # A little wider than needed, so that rounding cannot put near sets two partitions apart.
     own = F.floor(F.log("size") / (math.log(1 / threshold) + 1e-6))
-    return early.select("fingerprint", "size", "reach", "signature", F.explode(F.array(own, own + 1)).alias("partition"))
+    partition = F.explode(F.array(own, own + 1)).alias("partition")
+    return early.select("fingerprint", "size", "reach", "signature", partition)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -163,7 +167,7 @@ def _pivot_pairs(classed: DataFrame, seed: int) -> DataFrame:
 def _pairs_across_classes(classed: DataFrame) -> DataFrame:
     """All remaining candidates. A set meets the shorter members of another class only if any could be near."""
     hosts = classed.where(F.col("reach") >= F.col("size"))
-    hosts = hosts.select(*_BUCKET, *(F.col(name).alias(f"host_{name}") for name in ("fingerprint", "root", "size", "reach")))
+    hosts = hosts.withColumnsRenamed({name: f"host_{name}" for name in ("fingerprint", "root", "size", "reach")})
     classes = hosts.groupBy(*_BUCKET, "host_root").agg(
         F.min("host_size").alias("host_size"), F.max("host_reach").alias("host_reach")
     )

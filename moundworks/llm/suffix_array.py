@@ -54,7 +54,8 @@ def with_preceding(array: DataFrame, name: str, value: Column) -> DataFrame:
     finals = valued.groupBy("block").agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.col("place"))).alias("final"))
     inherited = finals.select("block", last_before("final", Window.orderBy("block")).alias("inherited"))
     scanned = valued.withColumn(name, last_before(name, Window.partitionBy("block").orderBy("place")))
-    return scanned.join(F.broadcast(inherited), "block").withColumn(name, F.coalesce(name, "inherited")).drop("inherited")
+    joined = scanned.join(F.broadcast(inherited), "block")
+    return joined.withColumn(name, F.coalesce(name, "inherited")).drop("inherited")
 
 
 def _rank_suffixes(symbols: DataFrame, ways: int) -> tuple[DataFrame, list[DataFrame]]:

@@ -26,7 +26,8 @@ def prose(seed: object, words: int = 80, lang: str = "en") -> str:
     def word() -> str:
         if chance.random() < 0.25:
             return chance.choice(COMMON_WORDS[lang])
-        return "".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 4))) + chance.choice(["", "", "", "", ",", "."])
+        stem = "".join(chance.choices(SYLLABLES[lang], k=chance.randint(2, 4)))
+        return stem + chance.choice(["", "", "", "", ",", "."])
 
     return "".join(word() + ("\n" if place % 30 == 29 else " ") for place in range(words)).strip().capitalize()
 

@@ -35,7 +35,8 @@ def made_up_model(kind: int, seed: int, *extra: tuple[str, float, int]) -> bytes
         return bytes([number << 3 | 2, len(content)]) + content
 
     listed = [("<unk>", 0, UNKNOWN), *extra, *((name, score, NORMAL) for name, score in zip(names, scores))]
-    pieces = (field(1, field(1, name.encode()) + struct.pack("<BfBB", 21, score, 24, role)) for name, score, role in listed)
+    entries = (field(1, name.encode()) + struct.pack("<BfBB", 21, score, 24, role) for name, score, role in listed)
+    pieces = (field(1, entry) for entry in entries)
     return b"".join(pieces) + field(2, bytes([24, kind])) + field(3, field(1, b"identity") + bytes([32, 0]))
 
 

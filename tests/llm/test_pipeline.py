@@ -24,7 +24,8 @@ def test_each_stage_takes_out_its_own_kind_and_clean_documents_are_packed(spark,
         (REFLOWED_COPY, prose(2, 42).replace(" ", "  ")),
     ]
     langs = [None if place % 7 == 0 else "en" for place in range(len(documents))]
-    docs = frame(spark, documents, lang=langs, source=[None] * len(documents)).withColumn("n_chars", F.lit(0).cast("long"))
+    docs = frame(spark, documents, lang=langs, source=[None] * len(documents))
+    docs = docs.withColumn("n_chars", F.lit(0).cast("long"))
     docs = with_clashes(docs, "score features row document runs fingerprint task")
     spark.range(0, len(CLEAN), 2).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality")).write.parquet(
         str(tmp_path / "labels.parquet")

@@ -56,7 +56,8 @@ def test_no_weights_nearby_have_a_lower_non_negative_risk(prior):
 
 def test_the_prior_of_overlapping_classes_is_read_from_the_top_scores():
     chance = np.random.default_rng(5)
-    good, mixed = chance.normal(2, 1, 50_000), np.concatenate([chance.normal(2, 1, 40_000), chance.normal(-1, 1, 60_000)])
+    good = chance.normal(2, 1, 50_000)
+    mixed = np.concatenate([chance.normal(2, 1, 40_000), chance.normal(-1, 1, 60_000)])
     histograms = (np.histogram(scores, np.linspace(-6, 7, 500))[0] for scores in (good, mixed))
     assert estimate_prior(*histograms) == pytest.approx(0.4, abs=0.01)
 

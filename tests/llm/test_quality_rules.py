@@ -51,7 +51,8 @@ def test_each_rule_catches_its_junk_in_any_order_and_prose_stays(spark):
     docs = frame(spark, enumerate([*junk.values(), *clean]))
     for rules in (WEB_RULES, WEB_RULES[::-1]):
         judged = apply_cascade(docs, [Step(rule, 1, 0) for rule in rules]).sort("doc_id").collect()
-        assert [(row.rejected_by, row.kept) for row in judged] == [*((name, False) for name in junk), *[(None, True)] * 3]
+        assert [row.rejected_by for row in judged] == [*junk, None, None, None]
+        assert all(row.kept == (row.rejected_by is None) for row in judged)
 
 
 def test_rules_are_ordered_by_what_they_add_per_cost():

@@ -47,7 +47,7 @@ def classes_by_all_pairs(documents: list[Document], threshold: float) -> Counter
     sets, numbers = [chains(text) for _, text in documents], range(len(documents))
     near = [(one, other) for one, other in combinations(numbers, 2) if jaccard(sets[one], sets[other]) >= threshold]
     roots = smallest_reachable(numbers, near)
-    named = sorted(((doc_id, number) for number, (doc_id, _) in enumerate(documents) if doc_id is not None), reverse=True)
+    named = sorted((doc_id, number) for number, (doc_id, _) in enumerate(documents) if doc_id is not None)[::-1]
     smallest_ids = {roots[number]: doc_id for doc_id, number in named}
     return Counter((doc_id, smallest_ids.get(roots[number])) for number, (doc_id, _) in enumerate(documents))
 
