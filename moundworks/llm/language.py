@@ -29,6 +29,7 @@ MAX_LANGUAGES = 500
 
 # Stands for the bytes before a text's start. UTF-8 never uses it.
 _BEFORE_TEXT = 0xFF
+_LETTER = r"\pL"
 _CHUNK_BYTES = 2 * 2**20
 
 
@@ -111,7 +112,7 @@ class LanguageModel:
         return np.column_stack(bits)
 
     def identify(self, texts: pa.Array) -> pa.StructArray:
-        known = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+        known = pc.match_substring_regex(texts, _LETTER).fill_null(False).to_numpy(zero_copy_only=False)
         known = known & bool(self.trees)
         bits = self.code_lengths(texts) if self.trees else np.zeros((len(texts), 1))
         fewest = bits.min(axis=1)
@@ -190,8 +191,11 @@ def keep_identified(
     """The rows of `docs` in a language that the model knows, with all their columns.
 
     Those go that are `und`, that no language claims with `min_score`, or that even the best language
-    cannot code in `max_bits_per_byte`, as happens with foreign scripts and noise.
+    cannot code in `max_bits_per_byte`, as happens with foreign scripts and noise. A model that learnt
+    nothing has no grounds for that, and rejects only null texts and those without a letter.
     """
+    if not model.trees:
+        return docs.where(F.col("text").rlike(_LETTER))
     found = _identified(docs, model)
     return docs.where((found["score"] >= min_score) & (found["bits_per_byte"] <= max_bits_per_byte))
 
