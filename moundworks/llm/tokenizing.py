@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from moundworks.llm.buffers import TOKEN_LISTS, WordCache, split_words, text_chunks
@@ -15,7 +17,8 @@ from moundworks.llm.buffers import TOKEN_LISTS, WordCache, split_words, text_chu
 # Vocabularies are broadcast. Larger files are refused.
 MAX_VOCABULARY_BYTES = 64 * 2**20
 
-_PROBE = " It's  a\tprobe:\r\n\x0b\x0c12 3.5% of Été , <b> 's x́ ́ "
+_PROBE = " It's  a\tProbe:\r\n\x0b\x0c12 3.5% of Été, UNHEARDOF!! <b> 's dogs' J\u030c \u0301 x\u00a0y "
+_LATIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ɏ]+[[:punct:]]*$"
 
 # The library keeps about a hundred bytes for each token of a call.
 _CALL_BYTES = 2**14
@@ -57,12 +60,30 @@ class TextEncoder:
 
     @cached_property
     def _word_cache(self) -> WordCache | None:
-        """Only for tokenizers that drop white space: their ids for a text are those of its words."""
-        whole, *words = self._encode(pa.array([_PROBE, *_PROBE.split()], pa.large_binary())).to_pylist()
-        return WordCache(self._encode) if whole == [token for word in words for token in word] else None
+        """A shortcut for tokenizers that drop white space and case and split off punctuation, as a probe shows."""
+        stems = WordCache(self._encode_stems)
+
+        def encode_words(words: pa.LargeBinaryArray) -> pa.ListArray:
+            words = words.view(pa.large_string())
+            simplified = pc.replace_substring_regex(pc.ascii_lower(words), "[[:punct:]]+", r" \0")
+            is_simple = pc.match_substring_regex(words, _LATIN_WORD)
+            ids, offsets = stems.ids_of(split_words(pc.if_else(is_simple, simplified, words)))
+            return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
+
+        cache = WordCache(encode_words)
+        by_word, _ = cache.ids_of(split_words(pa.array([_PROBE])))
+        return cache if by_word.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids else None
+
+    def _encode_stems(self, stems: pa.LargeBinaryArray) -> pa.ListArray:
+        """A stem of the letters a to z needs neither normalising nor splitting, which take most of the time."""
+        listed, tokenize = stems.to_pylist(), self._tokenizer.model.tokenize
+        is_plain = np.array([stem.isalpha() and stem.islower() for stem in listed])
+        plain = [[token.id for token in tokenize(stem.decode())] for stem in compress(listed, is_plain)]
+        plain_first = pa.concat_arrays([pa.array(plain, TOKEN_LISTS), self._encode(stems.filter(~is_plain))])
+        return plain_first.take(np.argsort(np.argsort(~is_plain, kind="stable")))
 
     def _encode(self, texts: pa.LargeBinaryArray) -> pa.ListArray:
-        encoded = []
+        encoded = [pa.array([], TOKEN_LISTS)]
         for chunk in text_chunks(texts, _CALL_BYTES):
             strings = [text.decode(errors="replace") for text in texts[chunk].to_pylist()]
             results = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
