@@ -30,6 +30,9 @@ ANCHOR_WORDS = {
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BUCKET = ["signature", "partition"]
 
+# Once no pivot gathers more sets than this, the remaining candidates are compared directly. No result depends on it.
+_SMALL_GROUP = 64
+
 
 @dataclass(frozen=True)
 class Spotter:
@@ -121,7 +124,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spotter: Spo
     roots = sets.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("root")).limit(0)
     for seed in count():
         classed = _with_roots(postings, roots)
-        if (links := verified(_pivot_pairs(classed, seed))).isEmpty():
+        links = verified(_pivot_pairs(classed, seed))
+        if links.groupBy("other").count().where(F.col("count") > _SMALL_GROUP).isEmpty():
             break
         roots = connected_components(roots.union(links))
     roots = connected_components(roots.union(verified(_pairs_across_classes(classed))))
