@@ -8,12 +8,27 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from moundworks.cluster import ship_package
 
 CHUNK_BYTES = 4 * 2**20
 CHUNK_ROWS = 2**16
 
 TOKEN_LISTS = pa.list_(pa.int32())
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship this package, and have the session send batches of just under a chunk unless the user chose a size.
+
+    Spark's own limit is sixteen times that, and the JVM and the worker each hold several copies of a batch.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES * 15 // 16)
+
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in a row, and the offsets that divide them. A null text has none."""
@@ -82,7 +97,7 @@ class WordCache:
     array of words into their lists of token ids.
     """
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = 48 * 2**20):
+    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], max_bytes: int = 32 * 2**20):
         self._encode = encode
         self._max_bytes = max_bytes
         self._words = pa.array([], pa.large_binary())

@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moundworks.batches import settle_worker
-from moundworks.cluster import materialize, ship_package, short_lived_scratch
-from moundworks.llm.buffers import bytes_of, sums_between, text_chunks
+from moundworks.cluster import materialize, short_lived_scratch
+from moundworks.llm.buffers import bytes_of, prepare_workers, sums_between, text_chunks
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -145,7 +145,7 @@ def fit_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2_0
                     grams, counts = np.unique(byte_grams(texts[chunk], order)[0], return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     total = F.sum("count").alias("count")
     examples = labelled.select(F.col("lang").cast("string"), "text").dropna()
     longest = examples.mapInArrow(count_grams, "lang string, gram long, count long").groupBy("lang", "gram").agg(total)
@@ -201,7 +201,7 @@ def keep_identified(
 
 
 def _identified(docs: DataFrame, model: LanguageModel) -> Column:
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")

@@ -18,8 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundworks.batches import settle_worker
-from moundworks.cluster import ship_package
-from moundworks.llm.buffers import CHUNK_BYTES, from_bytes, offsets_of, text_chunks
+from moundworks.llm.buffers import from_bytes, offsets_of, prepare_workers, text_chunks
 from moundworks.llm.tokenizing import TextEncoder
 
 PIECE_SCHEMA = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
@@ -70,14 +69,14 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, sequence_t
     """
     if sequence_tokens < 1:
         raise ValueError("A sequence needs room for a token.")
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     encoder = docs.sparkSession.sparkContext.broadcast(TextEncoder(tokenizer_path))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         settle_worker()
         packer = None
         for batch in batches:
-            for chunk in text_chunks(batch["text"], 2 * CHUNK_BYTES):
+            for chunk in text_chunks(batch["text"]):
                 packer = packer or SumOfSquaresPacker(sequence_tokens, batch["task"][0].as_py() * _WINDOWS_PER_TASK)
                 ids, offsets = encoder.value.ids_of(batch["text"][chunk])
                 ended = np.insert(ids.astype(_TOKEN), offsets[1:], end_id)

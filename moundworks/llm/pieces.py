@@ -19,8 +19,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from moundworks.batches import settle_worker
-from moundworks.cluster import ship_package
-from moundworks.llm.buffers import WordCache, Words, bytes_of, chunk_slices, from_bytes, offsets_of, text_chunks
+from moundworks.llm.buffers import (
+    WordCache,
+    Words,
+    bytes_of,
+    chunk_slices,
+    from_bytes,
+    offsets_of,
+    prepare_workers,
+    text_chunks,
+)
 from moundworks.llm.piece_lattice import MergeSegmenter, Segmenter, UnigramSegmenter
 from moundworks.llm.tokenizing import read_vocabulary
 
@@ -156,5 +164,5 @@ _prepared = lru_cache(maxsize=2)(PieceModel)
 
 
 def _broadcast_model(spark: SparkSession, model_path: str) -> Broadcast[PieceModel]:
-    ship_package(spark)
+    prepare_workers(spark)
     return spark.sparkContext.broadcast(_prepared(read_vocabulary(model_path)))

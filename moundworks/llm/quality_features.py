@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundworks.batches import settle_worker
-from moundworks.cluster import ship_package
-from moundworks.llm.buffers import bytes_of, split_words, text_chunks
+from moundworks.llm.buffers import bytes_of, prepare_workers, split_words, text_chunks
 
 # A word's shape has one bit for each of these kinds of bytes that it holds.
 _LOWER, _UPPER, _NON_ASCII, _DIGIT, _FULL_STOP, _EXCLAMATION, _PUNCTUATION, _SYMBOL = _KINDS = 1 << np.arange(8)
@@ -111,5 +110,5 @@ def text_features(docs: DataFrame) -> Column:
         offsets = np.arange(len(texts) + 1, dtype=np.int32) * FEATURE_COUNT
         return pa.ListArray.from_arrays(offsets, feature_matrix(texts).ravel())
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     return features("text")

@@ -20,6 +20,9 @@ MAX_VOCABULARY_BYTES = 64 * 2**20
 _PROBE = " It's  a\tProbe:\r\n\x0b\x0c12 3.5% of Été, UNHEARDOF!! <b> 's dogs' J\u030c \u0301 x\u00a0y "
 _LATIN_WORD = r"^[A-Za-zÀ-ÖØ-öø-ɏ]+[[:punct:]]*$"
 
+# Less than the stems get, since a word that is not remembered costs only a look at its stem.
+_WORD_CACHE_BYTES = 12 * 2**20
+
 # The library keeps about a hundred bytes for each token of a call.
 _CALL_BYTES = 2**14
 
@@ -70,7 +73,7 @@ class TextEncoder:
             ids, offsets = stems.ids_of(split_words(pc.if_else(is_simple, simplified, words)))
             return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
-        cache = WordCache(encode_words)
+        cache = WordCache(encode_words, _WORD_CACHE_BYTES)
         by_word, _ = cache.ids_of(split_words(pa.array([_PROBE])))
         return cache if by_word.tolist() == self._tokenizer.encode(_PROBE, add_special_tokens=False).ids else None
 
