@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.llm.columns import WORD_CHARACTER, bind, indexes, text_or_empty, words_of
+from moundworks.llm.columns import WORD_CHARACTER, bind, text_or_empty, words_of
 
 WINDOW_WORDS = 3
 
@@ -27,25 +27,39 @@ def _duplicate_lines(text: Column) -> Column:
 
 
 def _words_in_repeated_windows(text: Column) -> Column:
-    """Sorting brings equal windows side by side, so a text of n words costs n log n."""
+    """Sorting brings equal windows side by side, so a text of n words costs n log n.
 
-    def sorted_windows(words: Column) -> Column:
-        def window(start: Column) -> Column:
-            joined = F.concat_ws(" ", *(words[start + step] for step in range(WINDOW_WORDS)))
-            return F.struct(F.xxhash64(joined).alias("hash"), joined.alias("words"), start.alias("start"))
+    All windows are sorted as longs, with a hash above their start. Only those whose hash recurs are
+    then sorted by their words, which makes the count exact.
+    """
 
-        return F.sort_array(F.transform(indexes(F.size(words) - (WINDOW_WORDS - 1)), window))
+    def with_twins(keys: Column, part: Callable[[Column], Column]) -> Column:
+        def of_sorted(ordered: Column) -> Column:
+            def both_if_equal(key: Column, following: Column) -> Column:
+                return F.when(part(key) == part(following), F.array(key, following))
 
-    def covered_words(windows: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            before, after = F.get(windows, place - 1), F.get(windows, place + 1)
-            return (window["words"] == before["words"]) | (window["words"] == after["words"])
+            return F.flatten(F.array_compact(F.zip_with(ordered, F.slice(ordered, 2, F.size(ordered)), both_if_equal)))
 
-        starts = F.filter(windows, has_twin)["start"]
-        covered = F.transform(starts, lambda start: F.sequence(start, start + (WINDOW_WORDS - 1)))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.array_distinct(bind(F.sort_array(keys), of_sorted))
 
-    return bind(bind(words_of(text), sorted_windows), covered_words)
+    def of_words(words: Column) -> Column:
+        def window(start: Column) -> Column:
+            return F.slice(words, start, WINDOW_WORDS)
+
+        starts = F.sequence(F.lit(1), F.size(words) - (WINDOW_WORDS - 1))
+        hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(window(start)), 32).bitwiseOR(start))
+        suspects = F.transform(
+            with_twins(hashed, lambda key: F.shiftright(key, 32)), lambda key: key.bitwiseAND(2**31 - 1).cast("int")
+        )
+        spelt = F.transform(suspects, lambda start: F.concat_ws(" ", window(start), start.cast("string")))
+        repeated = F.transform(
+            with_twins(spelt, lambda key: F.substring_index(key, " ", WINDOW_WORDS)),
+            lambda key: F.substring_index(key, " ", -1).cast("int"),
+        )
+        covered = F.transform(repeated, lambda start: F.sequence(start, start + (WINDOW_WORDS - 1)))
+        return F.when(F.size(words) > WINDOW_WORDS, F.size(F.array_distinct(F.flatten(covered)))).otherwise(0)
+
+    return bind(words_of(text), of_words)
 
 
 def _matches(pattern: str) -> Callable[[Column], Column]:
