@@ -15,6 +15,9 @@ from moundworks.cluster import ship_package
 CHUNK_BYTES = 4 * 2**20
 CHUNK_ROWS = 2**16
 
+# For steps that hold some tens of bytes for each byte of text.
+SMALL_CHUNK_BYTES = 2**20
+
 TOKEN_LISTS = pa.list_(pa.int32())
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"

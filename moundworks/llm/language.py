@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from moundworks.batches import settle_worker
 from moundworks.cluster import materialize, short_lived_scratch
-from moundworks.llm.buffers import bytes_of, prepare_workers, sums_between, text_chunks
+from moundworks.llm.buffers import SMALL_CHUNK_BYTES, bytes_of, prepare_workers, sums_between, text_chunks
 
 UNDETERMINED = "und"
 MAX_ORDER = 6
@@ -30,7 +30,6 @@ MAX_LANGUAGES = 500
 # Stands for the bytes before a text's start. UTF-8 never uses it.
 _BEFORE_TEXT = 0xFF
 _LETTER = r"\pL"
-_CHUNK_BYTES = 2 * 2**20
 
 
 def byte_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,7 +140,7 @@ def fit_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2_0
         for batch in batches:
             for lang in batch["lang"].unique():
                 texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for chunk in text_chunks(texts):
+                for chunk in text_chunks(texts, SMALL_CHUNK_BYTES):
                     grams, counts = np.unique(byte_grams(texts[chunk], order)[0], return_counts=True)
                     yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "count": counts})
 
@@ -207,6 +206,7 @@ def _identified(docs: DataFrame, model: LanguageModel) -> Column:
     @F.arrow_udf("lang_pred string, score double, bits_per_byte double")
     def identify(texts: pa.Array) -> pa.Array:
         settle_worker()
-        return pa.concat_arrays([shared.value.identify(texts[chunk]) for chunk in text_chunks(texts, _CHUNK_BYTES)])
+        chunks = text_chunks(texts, SMALL_CHUNK_BYTES)
+        return pa.concat_arrays([shared.value.identify(texts[chunk]) for chunk in chunks])
 
     return identify("text")

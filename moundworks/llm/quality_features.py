@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moundworks.batches import settle_worker
-from moundworks.llm.buffers import bytes_of, prepare_workers, split_words, text_chunks
+from moundworks.llm.buffers import SMALL_CHUNK_BYTES, bytes_of, prepare_workers, split_words, text_chunks
 
 # A word's shape has one bit for each of these kinds of bytes that it holds.
 _LOWER, _UPPER, _NON_ASCII, _DIGIT, _FULL_STOP, _EXCLAMATION, _PUNCTUATION, _SYMBOL = _KINDS = 1 << np.arange(8)
@@ -62,7 +62,7 @@ FEATURE_COUNT = 3 + _SHAPE_TRAITS.shape[1] + len(_LENGTH_LIMITS) + 1 + _WORD_BUC
 
 def feature_matrix(texts: pa.Array) -> np.ndarray:
     """One row of features per text."""
-    return np.vstack([_chunk_features(texts[chunk]) for chunk in text_chunks(texts, rows=2**_OWNER_BITS)])
+    return np.vstack([_chunk_features(texts[chunk]) for chunk in text_chunks(texts, SMALL_CHUNK_BYTES, 2**_OWNER_BITS)])
 
 
 def _chunk_features(texts: pa.Array) -> np.ndarray:
