@@ -80,11 +80,16 @@ def lookup_side(frame: DataFrame, label: str) -> DataFrame:
     broadcast. Beyond that the join shuffles two plain inputs, which is the shape whose skewed partitions
     Spark can split.
     """
-    stored, location = _store(frame, label)
-    is_small = location.size() <= BROADCAST_LIMIT_BYTES and stored.coalesce(1).count() <= BROADCAST_LIMIT_ROWS
+    stored, is_small = store_and_measure(frame, label)
     return F.broadcast(stored) if is_small else stored
 
 
+def store_and_measure(frame: DataFrame, label: str) -> tuple[DataFrame, bool]:
+    """`materialize` the frame, and say whether it is within both limits for a broadcast."""
+    stored, location = _store(frame, label)
+    return stored, location.size() <= BROADCAST_LIMIT_BYTES and stored.coalesce(1).count() <= BROADCAST_LIMIT_ROWS
+
+
 @contextmanager
 def short_lived_scratch() -> Iterator[None]:
     """Remove the copies that are stored within the block when it ends. Nothing may read them afterwards."""
