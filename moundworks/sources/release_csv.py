@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moundworks.errors import NoRowsError, require_columns
@@ -17,7 +16,7 @@ from moundworks.schema import PITCH_TABLE_TYPES
 # A quote inside a quoted field is doubled.
 CSV_DIALECT = {"escape": '"'}
 
-# Each distinct header is a branch of the query, so there cannot be arbitrarily many.
+# Each distinct header is a constant of the query, so there cannot be arbitrarily many.
 MAX_HEADERS = 200
 
 # Where a member is larger than this, lines are dealt out over the cluster before they are parsed.
@@ -59,7 +58,7 @@ def read_release(members: DataFrame) -> DataFrame:
     """Read the data members (`file_name`, `content`) of an archive as CSV files, every field as text.
 
     Nothing is unpacked to disk. Columns are matched by the names in each member's header, so their
-    order may differ between members.
+    order may differ between members. One scan finds the headers, and the result is one more, however many they are.
     """
     files = data_members(members).withColumn("header", F.regexp_extract("content", _NON_BLANK_LINE, 0))
     largest_per_header = files.groupBy("header").agg(F.max(F.octet_length("content")))
@@ -69,17 +68,29 @@ def read_release(members: DataFrame) -> DataFrame:
     if len(headers) > MAX_HEADERS:
         raise ValueError(f"The data files have more than {MAX_HEADERS} different headers.")
 
-    def rows_under(header: str) -> DataFrame:
-        numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_NON_BLANK_LINE), 0)).alias("position", "line")
-        lines = files.where(F.col("header") == header).select(numbered).where(F.col("position") > 0)
-        if headers[header] > MAX_BYTES_PARSED_IN_PLACE:
-            lines = lines.hint("rebalance")
-        names = next(csv.reader([header.removeprefix("\ufeff")]))
-        fields = F.from_csv("line", ", ".join(f"`{name}` string" for name in names), CSV_DIALECT)
-        return lines.select(F.inline(F.array(fields)))
-
-    layouts = map(rows_under, headers)
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), layouts)
+    layout = F.array_position(F.lit(list(headers)), F.col("header")).cast("int")
+    numbered = F.posexplode(F.regexp_extract_all("content", F.lit(_NON_BLANK_LINE), 0)).alias("position", "line")
+    lines = files.withColumn("layout", layout).select("layout", numbered).where(F.col("position") > 0)
+    if max(headers.values()) > MAX_BYTES_PARSED_IN_PLACE:
+        lines = lines.hint("rebalance")
+
+    layouts = [next(csv.reader([header.removeprefix("\ufeff")])) for header in headers]
+    by_place = ", ".join(f"field_{place} string" for place in range(max(map(len, layouts))))
+    parsed = lines.select("layout", F.inline(F.array(F.from_csv("line", by_place, CSV_DIALECT))))
+    return parsed.select(*_named_fields(layouts))
+
+
+def _named_fields(layouts: Sequence[Sequence[str]]) -> list[Column]:
+    """Each named column, taken from the field where the row's `layout` has it. Names match in any case."""
+    spellings: dict[str, str] = {}
+    fields: list[dict[str, Column]] = []
+    for names in layouts:
+        spelt = [spellings.setdefault(name.lower(), name) for name in names]
+        if len(set(spelt)) < len(spelt):
+            raise ValueError(f"A header names a column twice: {', '.join(names)}.")
+        fields.append({name: F.col(f"field_{place}") for place, name in enumerate(spelt)})
+    absent = F.lit(None).cast("string")
+    return [F.elt("layout", *(own.get(name, absent) for own in fields)).alias(name) for name in spellings.values()]
 
 
 def conform(text: DataFrame, types: Mapping[str, str] = PITCH_TABLE_TYPES) -> DataFrame:

@@ -53,6 +53,20 @@ def test_large_members_give_the_same_rows(spark, text, monkeypatch):
     assert tuples(release(spark, MEMBERS)) == tuples(text)
 
 
+def test_members_with_different_headers_are_read_in_one_scan(spark, tmp_path):
+    contents = {"a.csv": "x,y\n1,2,surplus", "b.csv": "z,Y,x\n3,4,5", "c.csv": "\ufeffz\n6"}
+    spark.createDataFrame(contents.items(), "file_name string, content string").write.parquet(str(tmp_path / "archive"))
+    text = read_release(spark.read.parquet(str(tmp_path / "archive")))
+    assert text._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    assert text.columns == ["x", "y", "z"]
+    assert set(map(tuple, text.collect())) == {("1", "2", None), ("5", "4", "3"), (None, None, "6")}
+
+
+def test_a_header_that_names_a_column_twice_is_refused(spark):
+    with pytest.raises(ValueError, match="twice"):
+        release(spark, {"a.csv": "x,y,X\n1,2,3"})
+
+
 def test_a_single_odd_field_decides_the_inferred_kind(text):
     assert tuples(reconcile_schema(text, TYPES)) == [
         ("at", "timestamp", "timestamp", False, 1, 3),
