@@ -2,7 +2,8 @@
 
 The words are concatenated and their suffixes sorted. All occurrences of a piece are then one range of
 that order, which binary search finds. Each occurrence is an edge between two positions. The edges are
-sorted by position and relaxed from left to right, in all words at once.
+sorted by position and relaxed from left to right. Every path passes through a position that no edge crosses,
+so the *stretches* between such positions are all relaxed at once. Text without spaces then takes few steps too.
 """
 
 from __future__ import annotations
@@ -54,6 +55,23 @@ def suffix_order(symbols: np.ndarray, depth: int) -> np.ndarray:
         ranks[order] = np.cumsum(np.diff(keys[order], prepend=-1) > 0)
 
 
+def _stretches(starts: np.ndarray, ends: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each symbol, the node before it and its place in its stretch. No two stretches share a node."""
+    crossings = np.cumsum(np.bincount(starts + 1, minlength=size) - np.bincount(ends, minlength=size))
+    opens, places = crossings == 0, np.arange(size, dtype=np.int32)
+    stretch = np.cumsum(opens, dtype=np.int32) - 1
+    in_stretch = places - places[opens][stretch]
+    return places + stretch, in_stretch.astype(np.min_scalar_type(in_stretch.max()))
+
+
+def _by_position(edges: Edges, positions: np.ndarray) -> Iterator[Edges]:
+    """The edges at position 0, 1, ..., each group in its given order."""
+    in_order = np.argsort(positions, kind="stable")
+    for first, stop in pairwise(offsets_of(np.bincount(positions))):
+        level = in_order[first:stop]
+        yield Edges(edges.starts[level], edges.ends[level], edges.pieces[level])
+
+
 class Segmenter:
     """Finds the edges for `pieces` (text to id). Subclasses say which edge wins at a position."""
 
@@ -68,24 +86,27 @@ class Segmenter:
     def segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, str]:
         """The pieces of all words in a row, the offsets that divide them, and the characters that were unknown."""
         symbols, offsets = symbols_of(words)
-        last_piece = np.full(len(symbols), _NO_PIECE, np.int32)
-        self._relax(self._edges_by_position(symbols, offsets), last_piece)
-
-        on_path = np.zeros(len(symbols), bool)
-        reached = offsets[1:] - 1
+        starts, ends, pieces = self._edges(symbols)
+        nodes, in_stretch = _stretches(starts, ends, len(symbols))
+        lattice = Edges(nodes[starts], nodes[ends - 1] + 1, pieces)
+        last_piece = np.full(nodes[-1], _NO_PIECE, np.int32)
+        self._relax(_by_position(lattice, in_stretch[ends - 1]), last_piece)
+
+        on_path = np.zeros(len(last_piece), bool)
+        reached = nodes[in_stretch == 0][1:] - 1
         while len(reached := reached[last_piece[reached] != _NO_PIECE]):
             on_path[reached] = True
             reached = reached - self._lengths[last_piece[reached]]
-        ends = np.flatnonzero(on_path)
-        unknown = symbols[ends[last_piece[ends] == self._unknown_id] - 1] - 1
-        return last_piece[ends], np.searchsorted(ends, offsets), unknown.astype("<i4").tobytes().decode("utf-32-le")
+        path, last_symbols = last_piece[on_path], np.searchsorted(nodes, np.flatnonzero(on_path)) - 1
+        unknown = symbols[last_symbols[path == self._unknown_id]] - 1
+        return path, np.searchsorted(last_symbols, offsets), unknown.astype("<i4").tobytes().decode("utf-32-le")
 
     def _relax(self, levels: Iterator[Edges], last_piece: np.ndarray) -> None:
-        """Store at each position the last piece of the best path that ends there."""
+        """Store at each node the last piece of the best path that ends there."""
         raise NotImplementedError
 
-    def _edges_by_position(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[Edges]:
-        """The edges that end after 1, 2, ... characters of their word, shorter pieces first."""
+    def _edges(self, symbols: np.ndarray) -> Edges:
+        """Every occurrence of a piece, shorter pieces first. A character that is no piece is an unknown one."""
         order = suffix_order(symbols, int(self._lengths.max())).astype(np.int32)
         low, high = self._occurrence_ranges(symbols, order)
         firsts = offsets_of(high - low)
@@ -96,14 +117,7 @@ class Segmenter:
         is_unknown[starts[self._lengths[pieces] == 1]] = False
         starts = np.concatenate([np.flatnonzero(is_unknown), starts], dtype=np.int32)
         pieces = np.concatenate([np.full(is_unknown.sum(), self._unknown_id), pieces], dtype=np.int32)
-        ends = starts + self._lengths[pieces]
-
-        in_word = np.arange(len(symbols)) - np.repeat(offsets[:-1], np.diff(offsets))
-        positions = in_word.astype(np.min_scalar_type(in_word.max()))[ends]
-        by_position = np.argsort(positions, kind="stable")
-        for first, stop in pairwise(offsets_of(np.bincount(positions))):
-            level = by_position[first:stop]
-            yield Edges(starts[level], ends[level], pieces[level])
+        return Edges(starts, starts + self._lengths[pieces], pieces)
 
     def _occurrence_ranges(self, symbols: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every piece, the range of sorted suffixes that start with it, narrowed character by character."""

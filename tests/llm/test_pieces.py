@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import base64
 import random
 import struct
 from collections import Counter
@@ -10,7 +11,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 
 from moundworks.llm import queries
-from moundworks.llm.piece_lattice import suffix_order
+from moundworks.llm.piece_lattice import MergeSegmenter, suffix_order
 from moundworks.llm.pieces import PieceModel, decode_pieces, encode_pieces
 from moundworks.llm.tokenizing import read_vocabulary, vocabulary_path
 from tests.llm.corpus import ODD_DOCUMENTS, frame, plan_of, rows, with_clashes
@@ -72,6 +73,22 @@ def test_random_strings_of_real_pieces_encode_and_decode_as_the_library_does(mod
     assert model.decode(pa.array(lists)).to_pylist() == library.decode(lists)
 
 
+def test_long_texts_without_spaces_are_relaxed_in_few_steps(model_path, monkeypatch):
+    relax, steps = MergeSegmenter._relax, []
+
+    def counting(segmenter, levels, last_piece):
+        steps.append(len(levels := list(levels)))
+        relax(segmenter, levels, last_piece)
+
+    monkeypatch.setattr(MergeSegmenter, "_relax", counting)
+    chance = random.Random(3)
+    ideographs = "".join(map(chr, chance.choices(range(0x4E00, 0x5E00), k=100_000)))
+    texts = [ideographs, base64.b64encode(chance.randbytes(100_000)).decode()]
+    found = PieceModel(read_vocabulary(model_path)).encode(pa.array(texts))
+    assert found.to_pylist() == SentencePieceProcessor(model_file=model_path).encode(texts)
+    assert sum(steps) < 100
+
+
 def test_odd_rows_with_clashing_columns_round_trip(spark, model_path):
     docs = with_clashes(frame(spark, ODD_DOCUMENTS), "ids round_trips")
     encoded = encode_pieces(docs, model_path).cache()
