@@ -1,7 +1,7 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014).
 
 The number of rounds grows with the logarithm of a component's size, and no step adds links. A node's
-smallest neighbour is a partial aggregate that is joined back, so no task gathers a hub's neighbours.
+smallest neighbour is a partial aggregate that a salted join brings back, so no task gathers a hub's neighbours.
 """
 
 from __future__ import annotations
@@ -10,33 +10,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moundworks.cluster import materialize
+from moundworks.llm.hot_keys import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`node` and `root`, the smallest node it is connected to, for every linked node that is not a root.
 
-    `links` has two columns of nodes. Direction, repeats and loops do not matter. Every round is
-    stored in the shared folder, so a lost executor costs part of one round at most.
+    `links` has two columns of nodes. Direction, repeats and loops do not matter. Every step is
+    stored in the shared folder, so a lost executor costs part of one step at most.
     """
     one, other = links.columns
     edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
     edges = materialize(edges.where(F.col("node") != F.col("root")).distinct(), "links")
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "links")
+        for step in (_large_star, _small_star):
+            edges = materialize(step(edges), "links")
     return edges
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest")).withColumnRenamed("node", "root")
-    return edges.join(smallest, "root", "left").select("node", F.coalesce("smallest", "root").alias("root"))
+    return salted_join(edges, smallest, ["root"], "left").select("node", F.coalesce("smallest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
+    joined = salted_join(edges, smallest, ["node"])
+    return joined.select(moved.alias("node"), F.col("smallest").alias("root")).distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moundworks.cluster import lookup_side, materialize
 from moundworks.llm.columns import bind, document_key, indexes
+from moundworks.llm.hot_keys import Lookup
 from moundworks.llm.suffix_array import suffix_array, with_preceding
 
 _WHITE_SPACE = " \t\v\f\r"
@@ -78,7 +79,7 @@ def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> Data
     identity = ["hash", "checksum", "chars"]
     origin = F.xxhash64("document", "number")
     repeated = lines.groupBy(*identity).agg((F.min(origin) != F.max(origin)).alias("repeats")).where("repeats")
-    line_ids = lookup_side(repeated.select(*identity, F.monotonically_increasing_id().alias("symbol")), "line-ids")
+    line_ids = Lookup(repeated.select(*identity, F.monotonically_increasing_id().alias("symbol")), identity, "line-ids")
 
     in_document = Window.partitionBy("document").orderBy("number")
     stretch = Window.partitionBy("document", "stretch")
@@ -89,7 +90,7 @@ def _repeated_stretches(docs: DataFrame, min_lines: int, min_chars: int) -> Data
     )
     last_line = F.greatest(F.max("line").over(first_chars), F.lead("line", min_lines - 1).over(in_stretch))
     return (
-        lines.join(line_ids, identity)
+        line_ids.join(lines)
         .select("document", "number", "line", "chars", "symbol")
         .distinct()
         .withColumn("stretch", F.col("number") - F.row_number().over(in_document))

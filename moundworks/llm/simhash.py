@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from moundworks.cluster import lookup_side, materialize
 from moundworks.llm.columns import document_key, indexes, text_or_empty, words_of
 from moundworks.llm.components import connected_components
+from moundworks.llm.hot_keys import Lookup
 
 # Half of this radius makes balls of 2,081 variants; one bit more would make 43,745.
 MAX_DISTANCE = 4
@@ -125,12 +126,12 @@ def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     distinct = prints.select("fingerprint").distinct().repartition(tasks)
     roots = connected_components(near_links(distinct, max_distance))
-    rooted = prints.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "roots").join(prints, "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(
         F.min("doc_id").alias("component_id"), F.min("document").alias("leader"), F.count("*").alias("members")
     )
-    shared = lookup_side(groups.where(F.col("members") > 1), "groups")
-    return rooted.join(shared, "root", "left").withColumns(
+    shared = Lookup(groups.where(F.col("members") > 1), ["root"], "groups")
+    return shared.join(rooted, "left").withColumns(
         {"component_id": F.coalesce("component_id", "doc_id"), "leader": F.coalesce("leader", "document")}
     )

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from moundworks.cluster import materialize
 from moundworks.llm.columns import as_hex, bind, indexes
 from moundworks.llm.components import connected_components
+from moundworks.llm.hot_keys import Lookup, salted_join
 
 # Articles, and the commonest prepositions, conjunctions and forms of "to be".
 ANCHOR_WORDS = {
@@ -116,8 +117,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spotter: Spo
     postings = materialize(_postings(sets, Fraction(threshold).limit_denominator(10**6)), "spot-postings")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        candidates = pairs.toDF("one", "other").distinct()
-        both = candidates.join(sets.toDF("one", "a"), "one").join(sets.toDF("other", "b"), "other")
+        candidates = materialize(pairs.toDF("one", "other").distinct(), "spot-candidates")
+        both = salted_join(candidates, sets.toDF("other", "b"), ["other"]).join(sets.toDF("one", "a"), "one")
         near = both.where(likeness(F.col("a"), F.col("b"), threshold) >= threshold)
         return materialize(near.select("one", "other"), "spot-links")
 
@@ -131,8 +132,8 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spotter: Spo
     roots = connected_components(roots.union(verified(_pairs_across_classes(classed))))
 
     rooted = _with_roots(prints.select("doc_id", "fingerprint"), roots)
-    classes = materialize(rooted.groupBy("root").agg(F.min("doc_id").alias("class_id")), "spot-classes")
-    return rooted.join(classes, "root").select("doc_id", "fingerprint", "class_id")
+    classes = Lookup(rooted.groupBy("root").agg(F.min("doc_id").alias("class_id")), ["root"], "spot-classes")
+    return classes.join(rooted).select("doc_id", "fingerprint", "class_id")
 
 
 def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -143,11 +144,11 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     largest ratio that near sets' lengths can have, so a set visits only its own and the next one.
     """
     held = sets.select("fingerprint", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    shared = materialize(held.groupBy("signature").count().where(F.col("count") > 1), "shared-signatures")
+    shared = Lookup(held.groupBy("signature").count().where(F.col("count") > 1), ["signature"], "shared-signatures")
     commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("count"), "signature")
     most_overlap = F.row_number().over(commonest_first).cast("long")
     both_sizes = F.floor(most_overlap * (threshold.numerator + threshold.denominator) / threshold.numerator)
-    ranked = held.join(shared, "signature").withColumn("reach", both_sizes - F.col("size"))
+    ranked = shared.join(held).withColumn("reach", both_sizes - F.col("size"))
     early = ranked.where(F.col("reach") * threshold.denominator >= F.col("size").cast("long") * threshold.numerator)
 
     # A little wider than needed, so that rounding cannot put near sets two partitions apart.
@@ -157,14 +158,14 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = rows.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    rooted = Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "spot-roots").join(rows, "left")
     return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
 
 
 def _pivot_pairs(classed: DataFrame, seed: int) -> DataFrame:
     """Each set with a randomly chosen member of each of its buckets, unless they are in one class already."""
     lot = F.struct(F.xxhash64("fingerprint", F.lit(seed)).alias("lot"), "fingerprint", "root")
-    met = classed.join(classed.groupBy(*_BUCKET).agg(F.min(lot).alias("pivot")), _BUCKET)
+    met = salted_join(classed, classed.groupBy(*_BUCKET).agg(F.min(lot).alias("pivot")), _BUCKET)
     return met.where(F.col("root") != F.col("pivot.root")).select("fingerprint", "pivot.fingerprint")
 
 
@@ -176,6 +177,6 @@ def _pairs_across_classes(classed: DataFrame) -> DataFrame:
         F.min("host_size").alias("host_size"), F.max("host_reach").alias("host_reach")
     )
     may_be_near = (F.col("host_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("host_reach"))
-    visits = classed.join(classes, _BUCKET).where(may_be_near & (F.col("root") != F.col("host_root")))
+    visits = salted_join(classed, classes, _BUCKET).where(may_be_near & (F.col("root") != F.col("host_root")))
     met = visits.drop("host_size", "host_reach").join(hosts, [*_BUCKET, "host_root"])
     return met.where(may_be_near).select("fingerprint", "host_fingerprint")

@@ -17,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moundworks.cluster import lookup_side, materialize
+from moundworks.cluster import materialize
+from moundworks.llm.hot_keys import Lookup
 
 # The rank of what lies beyond a sequence's end. It sorts before every symbol.
 _END = -1
@@ -71,13 +72,13 @@ def _rank_suffixes(symbols: DataFrame, ways: int) -> tuple[DataFrame, list[DataF
         ahead = {part: F.lead("rank", step * width, _END).over(along) for step, part in enumerate(parts) if step}
         tuples = active.where(F.col("length") > width).withColumns(ahead).withColumnRenamed("rank", parts[0])
         tuples = materialize(tuples, "rank-tuples")
-        ranked = tuples.select(*parts).distinct().sort(*parts).withColumn("rank", F.monotonically_increasing_id())
-        ranked = lookup_side(ranked, "ranks")
-        rounds.append(ranked.select("rank", F.array(*parts).alias("parts")))
+        in_order = tuples.select(*parts).distinct().sort(*parts)
+        ranked = Lookup(in_order.withColumn("rank", F.monotonically_increasing_id()), parts, "ranks")
+        rounds.append(ranked.table.select("rank", F.array(*parts).alias("parts")))
 
         was_covered = F.col("length") - F.col("position") <= width
         ranks = F.when(was_covered, F.col("ranks")).otherwise(F.array_append("ranks", F.col("rank")))
-        active = tuples.join(ranked, parts).drop(*parts).withColumn("ranks", ranks)
+        active = ranked.join(tuples).drop(*parts).withColumn("ranks", ranks)
         width *= ways
     return reduce(DataFrame.unionByName, finished, active), rounds
 

@@ -1,11 +1,26 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import pytest
+from pyspark.sql import SparkSession
+
+from moundworks import cluster
+from moundworks.llm import hot_keys
 
 
 @pytest.fixture(scope="session")
 def vocabularies() -> None:
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR does not name a folder of vocabulary files.")
+
+
+@pytest.fixture
+def at_large_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Give small tables the plans of large ones: no join side is small, and keys with a few rows are hot."""
+    monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", -1)
+    monkeypatch.setattr(hot_keys, "ROWS_PER_LANE", 2)
+    unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
+    with cluster.with_defaults(spark, unaided):
+        yield
