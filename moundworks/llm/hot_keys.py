@@ -14,24 +14,24 @@ from pyspark.sql import functions as F
 
 from moundworks.cluster import store_and_measure
 
-ROWS_PER_LANE = 500_000
-
-# Bounds the broadcast list of hot keys. Any further key has at most one row in this many, and keeps one lane.
-MAX_HOT_KEYS = 10_000
+# A key is hot if it overfills a lane. So the broadcast list of hot keys has fewer than this many per shuffle partition.
+LANES_PER_PARTITION = 4
+LEAST_ROWS_PER_LANE = 32
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The inner or left join of `rows` with `table`, with the rows of each hot key dealt into lanes.
 
     A hash of the whole row picks its lane, and `table`'s entries for that key are repeated in every lane.
-    `rows` is read twice, so it should be stored. Neither side may have a `key_hash`, `lanes` or `lane`.
+    `rows` is also counted, so it should be stored. Neither side may have a `key_hash`, `lanes` or `lane`.
     """
     if how not in ("inner", "left"):
         raise ValueError("Only inner and left joins can be salted.")
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("key_hash")
-    crowded = rows.groupBy(key_hash).count().where(F.col("count") > ROWS_PER_LANE)
-    hottest = crowded.orderBy(F.desc("count"), "key_hash").limit(MAX_HOT_KEYS)
-    hot = F.broadcast(hottest.select("key_hash", F.ceil(F.col("count") / ROWS_PER_LANE).alias("lanes")))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_lane = max(rows.count() // (partitions * LANES_PER_PARTITION), LEAST_ROWS_PER_LANE)
+    crowded = rows.groupBy(key_hash).count().where(F.col("count") > per_lane)
+    hot = F.broadcast(crowded.select("key_hash", F.ceil(F.col("count") / per_lane).alias("lanes")))
     lanes = F.coalesce("lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:

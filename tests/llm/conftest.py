@@ -17,10 +17,16 @@ def vocabularies() -> None:
 
 
 @pytest.fixture
-def at_large_scale(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Give small tables the plans of large ones: no join side is small, and keys with a few rows are hot."""
+def small_lanes(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Let every key with more than two rows count as hot."""
+    monkeypatch.setattr(hot_keys, "LANES_PER_PARTITION", 10**6)
+    monkeypatch.setattr(hot_keys, "LEAST_ROWS_PER_LANE", 2)
+
+
+@pytest.fixture
+def shuffled_joins(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Let no join side count as small, and leave skew to the operators."""
     monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(hot_keys, "ROWS_PER_LANE", 2)
     unaided = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": "false"}
     with cluster.with_defaults(spark, unaided):
         yield

@@ -3,12 +3,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from moundworks.llm import hot_keys
 from moundworks.llm.components import connected_components
 from moundworks.llm.hot_keys import salted_join
 from tests.llm.corpus import assert_runs_in_the_jvm, rows
 
-pytestmark = pytest.mark.usefixtures("at_large_scale")
+pytestmark = pytest.mark.usefixtures("shuffled_joins")
 
 ROWS = 3000
 
@@ -21,15 +20,15 @@ def skewed(spark):
     return spark.range(ROWS).withColumn("key", key)
 
 
-@pytest.mark.parametrize(("how", "listed_keys"), [("inner", 10), ("left", 10), ("left", 1)])
-def test_salting_changes_no_row(skewed, monkeypatch, how, listed_keys):
-    monkeypatch.setattr(hot_keys, "MAX_HOT_KEYS", listed_keys)
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_salting_changes_no_row(skewed, how):
     firsts = skewed.groupBy("key").agg(F.min("id").alias("first")).where(F.col("first") < ROWS // 2)
     salted = salted_join(skewed, firsts, ["key"], how)
     assert_runs_in_the_jvm(salted)
     assert rows(salted) == rows(skewed.join(firsts, "key", how))
 
 
+@pytest.mark.usefixtures("small_lanes")
 def test_no_task_gets_all_rows_of_a_hot_key(skewed):
     def fullest(joined):
         return max(rows(joined.select(F.spark_partition_id())).values())
@@ -39,6 +38,12 @@ def test_no_task_gets_all_rows_of_a_hot_key(skewed):
     assert fullest(salted_join(skewed, sizes, ["key"])) < ROWS / 5
 
 
+def test_lanes_of_the_default_size_spread_a_hot_key_over_most_tasks(skewed):
+    joined = salted_join(skewed, skewed.groupBy("key").count(), ["key"]).select("key", F.spark_partition_id())
+    placed = rows(joined)
+    assert 2 * len({task for key, task in placed if key == 0}) > len({task for _, task in placed})
+
+
 def test_joins_that_would_repeat_unmatched_entries_are_refused(skewed):
     with pytest.raises(ValueError, match="inner and left"):
         salted_join(skewed, skewed, ["key"], "full")

@@ -45,7 +45,7 @@ def test_groups_equal_comparing_all_pairs_on_odd_rows_with_clashing_columns(spar
     assert {component for doc_id, _, component in found if doc_id in range(20, 50)} == {20, 30}
 
 
-@pytest.mark.usefixtures("at_large_scale")
+@pytest.mark.usefixtures("small_lanes", "shuffled_joins")
 def test_groups_of_copies_that_are_dealt_into_lanes_stay_whole(spark):
     groups = near_duplicate_groups(frame(spark, DOCUMENTS))
     found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in groups.collect()]

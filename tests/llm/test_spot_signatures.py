@@ -9,7 +9,7 @@ import regex
 from pyspark.sql import functions as F
 
 from moundworks import cluster
-from moundworks.llm import hot_keys, queries, spot_signatures
+from moundworks.llm import queries, spot_signatures
 from moundworks.llm.spot_signatures import Spotter, fingerprint_documents, likeness, near_duplicate_classes
 from tests.llm.corpus import (
     ODD_DOCUMENTS,
@@ -82,9 +82,9 @@ def test_fingerprints_of_odd_rows_are_equal_just_where_their_chains_are(spark):
     assert all((a.fingerprint == b.fingerprint) == (one == other) for (a, one), (b, other) in combinations(found, 2))
 
 
+@pytest.mark.usefixtures("small_lanes")
 def test_classes_equal_comparing_all_pairs_with_hot_keys_in_lanes(spark, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", -1)
-    monkeypatch.setattr(hot_keys, "ROWS_PER_LANE", 10)
     documents = overlapping_documents()
     classes = near_duplicate_classes(with_clashes(frame(spark, documents), "root class_id size"))
     assert rows(classes.select("doc_id", "class_id")) == classes_by_all_pairs(documents, 0.8)
