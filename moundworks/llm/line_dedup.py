@@ -21,11 +21,12 @@ _WHITE_SPACE = " \t\v\f\r"
 
 
 def drop_repeated_runs(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = 50, runs_column: str | None = None
+    docs: DataFrame, min_lines: int = 1, min_chars: int = 1, runs_column: str | None = None
 ) -> DataFrame:
     """The rows of `docs` with the later copies of repeated runs cut out of `text`.
 
-    A run is a series of at least `min_lines` consecutive lines with at least `min_chars` characters. So a
+    A run is a series of at least `min_lines` consecutive lines with at least `min_chars` characters. By
+    default every repeated line is one, since boilerplate can be a single word. With higher minimums, a
     short line such as "}" goes only as part of a longer repeat. A copy is later if an equal run starts
     earlier in the same document or in one with a smaller id. No line's first occurrence is ever lost.
     Lines end at "\\n" and are compared without the white space around them. Blank lines are passed
