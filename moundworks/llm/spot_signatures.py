@@ -31,6 +31,11 @@ ANCHOR_WORDS = {
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 _BUCKET = ["signature", "partition"]
 
+# Chains from anchors stand for a text if they hold all its content words, or both this share and this number
+# of them. In running prose they hold about half.
+_LEAST_SHARE = 0.25
+_LEAST_WORDS = 8
+
 # Once no pivot gathers more sets than this, the remaining candidates are compared directly. No result depends on it.
 _SMALL_GROUP = 64
 
@@ -50,13 +55,16 @@ class Spotter:
     def signatures(self, text: Column) -> Column:
         """The sorted set of the whole text's signatures, as 64-bit hashes. Case and punctuation do not count.
 
-        Where no anchor has a content word after it, as in very short texts or other languages, every word
-        starts a chain. A text without words is its own signature, and a null or empty one has none.
+        Where the chains from anchors hold little of the text, as in very short texts, lists or other
+        languages, every word starts a chain, so that a shared footer alone does not make two texts equal.
+        A text without words is its own signature, and a null or empty one has none.
         """
 
+        def links(next_place: Column) -> list[Column]:
+            return [next_place + (link * self.spacing - 1) for link in range(1, self.chain_words + 1)]
+
         def chain(anchor: Column, words: Column, next_place: Column) -> Column:
-            places = (next_place + link * self.spacing - 1 for link in range(1, self.chain_words + 1))
-            return F.xxhash64(anchor, *(F.get(words, place) for place in places))
+            return F.xxhash64(anchor, *(F.get(words, place) for place in links(next_place)))
 
         def of_words(words: Column) -> Column:
             places = indexes(F.size(words))
@@ -68,7 +76,11 @@ class Spotter:
 
                 anchored = bind(F.transform(F.array_except(places, spots), lambda place: words[place]), from_anchors)
                 unanchored = F.transform(words, lambda word, place: chain(word, words, place + 1))
-                return F.when(F.get(spots, 0) < F.size(words) - F.size(spots), anchored).otherwise(unanchored)
+                n_content = F.size(words) - F.size(spots)
+                reached = F.flatten(F.transform(spots, lambda place, n: F.array(*links(place - n))))
+                held = F.size(F.array_distinct(F.filter(reached, lambda place: place < n_content)))
+                enough = F.least(n_content, F.greatest(n_content * _LEAST_SHARE, F.lit(_LEAST_WORDS)))
+                return F.when((n_content > 0) & (held >= enough), anchored).otherwise(unanchored)
 
             spots = F.filter(places, lambda place: words[place].isin(*sorted(self.anchors)))
             return F.when(F.size(words) > 0, bind(spots, of_spots)).otherwise(F.array(F.xxhash64(text)))

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Sequence
 from itertools import combinations
 
 import pytest
@@ -26,17 +27,20 @@ from tests.llm.corpus import (
 def chains(text: str | None, spotter: Spotter = Spotter()) -> set:
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
 
-    def chain(anchor: str, following: list[str]) -> tuple[str, ...]:
-        return anchor, *following[spotter.spacing - 1 :: spotter.spacing][: spotter.chain_words]
+    def chain(start: int, following: Sequence[int]) -> tuple[int, ...]:
+        return start, *following[spotter.spacing - 1 :: spotter.spacing][: spotter.chain_words]
 
+    places = range(len(words))
+    content = {place for place in places if words[place] not in spotter.anchors}
     spots = [
-        (word, [later for later in words[place + 1 : place + 99] if later not in spotter.anchors])
-        for place, word in enumerate(words)
-        if word in spotter.anchors
+        chain(place, [later for later in places[place + 1 : place + 99] if later in content])
+        for place in places
+        if place not in content
     ]
-    if not any(following for _, following in spots):
-        spots = [(word, words[place + 1 : place + 99]) for place, word in enumerate(words)]
-    return {chain(*spot) for spot in spots} or ({text} if text else set())
+    held = {place for spot in spots for place in spot[1:]}
+    if not held or held != content and len(held) < max(8, len(content) / 4):
+        spots = [chain(place, places[place + 1 :]) for place in places]
+    return {tuple(words[place] for place in spot) for spot in spots} or ({text} if text else set())
 
 
 def jaccard(one: set, other: set) -> float:
@@ -65,6 +69,7 @@ def overlapping_documents() -> list[Document]:
 def test_likeness_is_the_jaccard_similarity_of_word_chains(spark, spotter):
     chance = random.Random(7)
     texts = [" ".join(chance.choices(["the", "Of", "x", "y,", "É"], k=size % 14)) for size in range(200)]
+    texts += [" ".join(chance.choices(["the", "Of", "x", "y,", "É"], [3, 1, 8, 8, 8], k=size)) for size in range(200)]
     texts += [None, "", "?!", "?!", "...", prose(1, 300), prose(1, 200)]
     pairs = spark.createDataFrame(list(zip(texts, texts[1:])), "one string, other string")
     sets = [spotter.signatures(F.col(name)) for name in pairs.columns]
@@ -82,6 +87,22 @@ def test_fingerprints_of_odd_rows_are_equal_just_where_their_chains_are(spark):
     assert all((a.fingerprint == b.fingerprint) == (one == other) for (a, one), (b, other) in combinations(found, 2))
 
 
+@pytest.mark.parametrize("own_words, footer_words", [(4, 8), (200, 8), (200, 60)])
+def test_texts_whose_only_anchors_are_in_a_shared_footer_stay_apart(spark, own_words, footer_words):
+    # The words and the footer are made up for the test.
+    footer = " ".join(f"small{place}" if place % 4 else "the" for place in range(footer_words))
+    texts = [" ".join(f"{stem}{place}" for place in range(own_words)) + f"\n{footer}" for stem in ("kala", "talo")]
+    one, other = fingerprint_documents(frame(spark, enumerate(texts))).collect()
+    assert one.fingerprint != other.fingerprint
+    assert jaccard(set(one.signatures), set(other.signatures)) == footer_words / (footer_words + 2 * own_words)
+
+
+def test_a_menu_above_prose_leaves_its_fingerprint_alone(spark):
+    texts = [prose("page"), "Home | Login | Contact\n" + prose("page")]
+    plain, framed = fingerprint_documents(frame(spark, enumerate(texts))).collect()
+    assert plain.fingerprint == framed.fingerprint
+
+
 @pytest.mark.usefixtures("small_lanes")
 def test_classes_equal_comparing_all_pairs_with_hot_keys_in_lanes(spark, monkeypatch):
     monkeypatch.setattr(cluster, "BROADCAST_LIMIT_BYTES", -1)
