@@ -60,15 +60,20 @@ def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.nda
 
 
 class ContextTree:
-    """One language's counts of grams. With each gram it must hold those with a shorter context."""
+    """One language's counts of grams. With each gram it must hold those with a shorter context.
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int):
+    A pruned tree is told for each gram what its context has `lost`: the counts of the pruned grams, and
+    the one escape that each stands for. That weight goes to the escape, so the others keep their share.
+    """
+
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, order: int, lost: np.ndarray | None = None):
         in_order = np.argsort(grams)
         self._order, self._grams, self._counts = order, grams[in_order], counts[in_order]
         self._contexts, firsts = np.unique(self._grams >> 8, return_index=True)
         children = np.append(firsts, len(grams))
         self._kinds = np.diff(children)
         self._totals = sums_between(self._counts, children)
+        self._escapes = self._kinds if lost is None else self._kinds + lost[in_order[firsts]]
 
         in_parent = np.zeros_like(self._counts)
         for length in range(1, order + 1):
@@ -85,10 +90,11 @@ class ContextTree:
         for length in reversed(range(self._order + 1)):
             wanted = _shortened(grams[uncoded], length)
             count = _look_up(self._grams, self._counts, wanted)
-            kinds, total, excluded = (
-                _look_up(self._contexts, values, wanted >> 8) for values in (self._kinds, self._totals, self._excluded)
+            kinds, escapes, total, excluded = (
+                _look_up(self._contexts, values, wanted >> 8)
+                for values in (self._kinds, self._escapes, self._totals, self._excluded)
             )
-            escapes = kinds - excluded_kinds
+            escapes -= excluded_kinds
             weight = total - excluded_total + escapes
             # A context that offers no further byte is left for free.
             probability[uncoded] *= np.where(count > 0, count, escapes).clip(min=1) / weight.clip(min=1)
@@ -125,12 +131,13 @@ class LanguageModel:
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def fit_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2_000_000) -> LanguageModel:
+def fit_language_model(labelled: DataFrame, order: int = 3, max_grams: int | None = None) -> LanguageModel:
     """Count the grams in the `text` of every row that has a `lang`. Repeated rows count each time.
 
     Tasks count before the shuffle, which goes by gram, so a dominant language is spread like any other.
-    The model is broadcast and therefore holds at most `max_grams` grams: a language that has more than
-    its even share loses the rarest branches of its tree.
+    The model holds every gram and is broadcast, so its size follows the number of distinct grams. A caller
+    who must bound it gives `max_grams`. Only if the whole model has more do the largest languages lose
+    their rarest branches, and each remaining context keeps the weight that it has under the full counts.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"The order must be between 0 and {MAX_ORDER}.")
@@ -151,25 +158,37 @@ def fit_language_model(labelled: DataFrame, order: int = 3, max_grams: int = 2_0
     all_orders = F.array(*(_shortened(F.col("gram"), length) for length in range(order + 1)))
     counts = longest.withColumn("gram", F.explode(all_orders)).groupBy("lang", "gram").agg(total)
     with short_lived_scratch():
-        table = _most_frequent(materialize(counts, "grams"), max_grams).toArrow()
+        counts = materialize(counts, "grams")
+        languages = counts.select("lang").distinct().count()
+        if languages > MAX_LANGUAGES:
+            raise ValueError(f"There are {languages} languages; a model holds at most {MAX_LANGUAGES}.")
+        is_pruned = max_grams is not None and counts.count() > max_grams
+        table = (_most_frequent(counts, max_grams) if is_pruned else counts).toArrow()
 
     trees = {}
     for lang in sorted(table["lang"].unique().to_pylist()):
         own = table.filter(pc.field("lang") == lang)
-        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order)
+        lost = own["lost"].to_numpy() if is_pruned else None
+        trees[lang] = ContextTree(own["gram"].to_numpy(), own["count"].to_numpy(), order, lost)
     return LanguageModel(order, trees)
 
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a power of two of the count. A gram's shorter forms are no rarer, so they stay."""
-    languages = counts.select("lang").distinct().count()
-    if languages > MAX_LANGUAGES:
-        raise ValueError(f"There are {languages} languages; a model holds at most {MAX_LANGUAGES}.")
-    graded = counts.withColumn("magnitude", F.floor(F.log2("count")))
-    from_the_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-    grades = graded.groupBy("lang", "magnitude").count().select("lang", "magnitude", from_the_top.alias("grams"))
-    fitting = grades.where(F.col("grams") * languages <= max_grams)
-    return graded.join(F.broadcast(fitting), ["lang", "magnitude"], "left_semi").drop("magnitude")
+    """At most `max_grams` grams, each with the weight that its context has `lost`.
+
+    The languages fill the room side by side, commonest grams first, so what a small one leaves goes to the
+    others. Grams of equal count stay or go together. A gram's shorter forms are no rarer, so they stay.
+    """
+    grades = counts.groupBy("lang", "count").agg(F.count("*").alias("grams"))
+    in_language = F.sum("grams").over(Window.partitionBy("lang").orderBy(F.desc("count")))
+    in_model = F.sum("grams").over(Window.orderBy("in_language", "lang"))
+    ranked = grades.withColumn("in_language", in_language).withColumn("in_model", in_model)
+    floors = ranked.where(F.col("in_model") <= max_grams).groupBy("lang").agg(F.min("count").alias("floor"))
+
+    stays = F.col("count") >= F.col("floor")
+    context = Window.partitionBy("lang", F.shiftright("gram", 8))
+    lost = F.sum(F.when(stays, 0).otherwise(F.col("count") + 1)).over(context)
+    return counts.join(F.broadcast(floors), "lang").withColumn("lost", lost).where(stays).drop("floor")
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
