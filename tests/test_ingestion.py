@@ -13,6 +13,7 @@ from moundworks.errors import MissingTableError, TableExistsError
 from moundworks.operators.changes import pitch_changes
 from moundworks.plans.ingestion import ingest_feeds
 from moundworks.schema import BRONZE_TABLE, SILVER_TABLE
+from moundworks.sources import raw_files
 from moundworks.sources.namespace import Namespace
 from moundworks.sources.raw_files import land_files
 from moundworks.streaming import upsert
@@ -56,6 +57,28 @@ def test_each_file_is_ingested_once_across_stops_and_sessions(spark, tmp_path):
     assert [entry.name for entry in tmp_path.iterdir()] == ["ball park's"]
 
 
+@pytest.fixture
+def small_workers(monkeypatch):
+    """Let landing fail if a worker is handed over 2 MiB of documents at once."""
+    land_batches = raw_files._land_batches
+
+    def land_small_batches(folder, batches):
+        for batch in batches:
+            if batch.nbytes > 2**21:
+                raise RuntimeError(f"A worker holds {batch.nbytes} bytes of documents.")
+            yield from land_batches(folder, [batch])
+
+    monkeypatch.setattr(raw_files, "_land_batches", land_small_batches)
+
+
+@pytest.mark.usefixtures("small_workers")
+def test_a_worker_holds_only_a_few_documents_while_landing_many(spark, tmp_path):
+    # The bodies are filler that is made up for the test.
+    files = spark.range(0, 60, 1, 1).selectExpr("id || '.json' AS file_path", "rpad(id, 200000, 'x') AS body")
+    assert land_files(files, str(tmp_path)) == 60
+    assert all((tmp_path / f"{number}.json").read_text() == str(number).ljust(200_000, "x") for number in range(60))
+
+
 def test_a_stream_does_not_hide_rows_that_an_import_wrote(spark, namespace):
     namespace.write(history(spark, [pitch()]), SILVER_TABLE)
     namespace.append(bronze_rows(feed_files(spark, {"a": game()})), BRONZE_TABLE)
