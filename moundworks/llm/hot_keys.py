@@ -7,17 +7,21 @@ are salted instead.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moundworks.cluster import store_and_measure
+from moundworks.cluster import materialize, store_and_measure
 
 # A key is hot if it overfills a lane. So the broadcast list of hot keys has fewer than this many per shuffle partition.
 LANES_PER_PARTITION = 4
 LEAST_ROWS_PER_LANE = 32
 
+# Narrow rows that a task sorts without spilling.
+ROWS_PER_SORT = 2**21
+
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """The inner or left join of `rows` with `table`, with the rows of each hot key dealt into lanes.
@@ -27,19 +31,46 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     """
     if how not in ("inner", "left"):
         raise ValueError("Only inner and left joins can be salted.")
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("key_hash")
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_lane = max(rows.count() // (partitions * LANES_PER_PARTITION), LEAST_ROWS_PER_LANE)
-    crowded = rows.groupBy(key_hash).count().where(F.col("count") > per_lane)
+    counts = rows.groupBy(_key_hash(rows, keys)).count()
+    dealt, repeated = _in_lanes(rows, table, keys, rows.count(), counts)
+    return dealt.join(repeated, [*keys, "lane"], how).drop("lane")
+
+
+def with_repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the narrow `rows` whose key occurs more than once, with its `count`.
+
+    The counts also tell which keys are hot, and the join takes as many tasks as keep its sorts in memory.
+    """
+    total, in_lane = rows.count(), [*keys, "lane"]
+    shared = materialize(rows.groupBy(*keys).count().where(F.col("count") > 1), "repeated-keys")
+    sides = _in_lanes(rows, shared, keys, total, shared.select(_key_hash(rows, keys), "count"))
+    tasks = max(_shuffle_partitions(rows), math.ceil(total / ROWS_PER_SORT))
+    dealt, repeated = (side.repartition(tasks, *in_lane) for side in sides)
+    return dealt.join(repeated.hint("merge"), in_lane).drop("lane")
+
+
+def _in_lanes(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], total: int, counts: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `lane`, given the `total` of `rows` and their `count` for each `key_hash`."""
+    per_lane = max(total // (_shuffle_partitions(rows) * LANES_PER_PARTITION), LEAST_ROWS_PER_LANE)
+    crowded = counts.where(F.col("count") > per_lane)
     hot = F.broadcast(crowded.select("key_hash", F.ceil(F.col("count") / per_lane).alias("lanes")))
-    lanes = F.coalesce("lanes", F.lit(1))
+    key_hash, lanes = _key_hash(rows, keys), F.coalesce("lanes", F.lit(1))
 
     def in_lanes(side: DataFrame, lane: Column) -> DataFrame:
         return side.select("*", key_hash).join(hot, "key_hash", "left").select(*side.columns, lane.alias("lane"))
 
     dealt = in_lanes(rows, F.pmod(F.xxhash64(*rows.columns), lanes))
-    repeated = in_lanes(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return dealt.join(repeated, [*keys, "lane"], how).drop("lane")
+    return dealt, in_lanes(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys)).alias("key_hash")
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 class Lookup:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from moundworks.cluster import materialize
 from moundworks.llm.columns import as_hex, bind, indexes
 from moundworks.llm.components import connected_components
-from moundworks.llm.hot_keys import Lookup, salted_join
+from moundworks.llm.hot_keys import Lookup, salted_join, with_repeated_keys
 
 # Articles, and the commonest prepositions, conjunctions and forms of "to be".
 ANCHOR_WORDS = {
@@ -125,16 +125,21 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spotter: Spo
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     prints = materialize(fingerprint_documents(docs, spotter), "spot-signatures")
-    sets = materialize(prints.select("fingerprint", "signatures").dropDuplicates(["fingerprint"]), "spot-sets")
+    distinct = prints.select("fingerprint", "signatures").dropDuplicates(["fingerprint"])
+    # A number is a quarter of a fingerprint's size. It is stored at once, and no result depends on its value.
+    sets = materialize(distinct.withColumn("node", F.monotonically_increasing_id()), "spot-sets")
     postings = materialize(_postings(sets, Fraction(threshold).limit_denominator(10**6)), "spot-postings")
+    # Most sets have too many signatures of their own to be near any other, and take no further part.
+    matchable = materialize(sets.join(postings.select("node").distinct(), "node", "left_semi"), "spot-matchable")
+    held = matchable.select("node", "signatures")
 
     def verified(pairs: DataFrame) -> DataFrame:
         candidates = materialize(pairs.toDF("one", "other").distinct(), "spot-candidates")
-        both = salted_join(candidates, sets.toDF("other", "b"), ["other"]).join(sets.toDF("one", "a"), "one")
+        both = salted_join(candidates, held.toDF("other", "b"), ["other"]).join(held.toDF("one", "a"), "one")
         near = both.where(likeness(F.col("a"), F.col("b"), threshold) >= threshold)
         return materialize(near.select("one", "other"), "spot-links")
 
-    roots = sets.select(F.col("fingerprint").alias("node"), F.col("fingerprint").alias("root")).limit(0)
+    roots = sets.select("node", F.col("node").alias("root")).limit(0)
     for seed in count():
         classed = _with_roots(postings, roots)
         links = verified(_pivot_pairs(classed, seed))
@@ -143,7 +148,9 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, spotter: Spo
         roots = connected_components(roots.union(links))
     roots = connected_components(roots.union(verified(_pairs_across_classes(classed))))
 
-    rooted = _with_roots(prints.select("doc_id", "fingerprint"), roots)
+    set_roots = _with_roots(sets.select("fingerprint", "node"), roots).select("fingerprint", "root")
+    rooted = Lookup(set_roots, ["fingerprint"], "spot-set-roots").join(prints.select("doc_id", "fingerprint"))
+    rooted = materialize(rooted, "spot-members")
     classes = Lookup(rooted.groupBy("root").agg(F.min("doc_id").alias("class_id")), ["root"], "spot-classes")
     return classes.join(rooted).select("doc_id", "fingerprint", "class_id")
 
@@ -155,40 +162,40 @@ def _postings(sets: DataFrame, threshold: Fraction) -> DataFrame:
     that is a given signature, the partner can have at most `reach` signatures. Partitions grow by the
     largest ratio that near sets' lengths can have, so a set visits only its own and the next one.
     """
-    held = sets.select("fingerprint", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
-    shared = Lookup(held.groupBy("signature").count().where(F.col("count") > 1), ["signature"], "shared-signatures")
-    commonest_first = Window.partitionBy("fingerprint").orderBy(F.desc("count"), "signature")
+    held = sets.select("node", F.size("signatures").alias("size"), F.explode("signatures").alias("signature"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "signature")
     most_overlap = F.row_number().over(commonest_first).cast("long")
     both_sizes = F.floor(most_overlap * (threshold.numerator + threshold.denominator) / threshold.numerator)
-    ranked = shared.join(held).withColumn("reach", both_sizes - F.col("size"))
+    ranked = with_repeated_keys(held, ["signature"]).withColumn("reach", both_sizes - F.col("size"))
     early = ranked.where(F.col("reach") * threshold.denominator >= F.col("size").cast("long") * threshold.numerator)
 
     # A little wider than needed, so that rounding cannot put near sets two partitions apart.
     own = F.floor(F.log("size") / (math.log(1 / threshold) + 1e-6))
     partition = F.explode(F.array(own, own + 1)).alias("partition")
-    return early.select("fingerprint", "size", "reach", "signature", partition)
+    return early.select("node", "size", "reach", "signature", partition)
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    rooted = Lookup(roots.withColumnRenamed("node", "fingerprint"), ["fingerprint"], "spot-roots").join(rows, "left")
-    return rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+    rooted = Lookup(roots, ["node"], "spot-roots").join(rows, "left")
+    return rooted.withColumn("root", F.coalesce("root", "node"))
 
 
 def _pivot_pairs(classed: DataFrame, seed: int) -> DataFrame:
-    """Each set with a randomly chosen member of each of its buckets, unless they are in one class already."""
-    lot = F.struct(F.xxhash64("fingerprint", F.lit(seed)).alias("lot"), "fingerprint", "root")
+    """Each set with a randomly chosen member of each of its buckets, if that is within reach and in another class."""
+    lot = F.struct(F.xxhash64("node", F.lit(seed)).alias("lot"), "node", "root", "size", "reach")
     met = salted_join(classed, classed.groupBy(*_BUCKET).agg(F.min(lot).alias("pivot")), _BUCKET)
-    return met.where(F.col("root") != F.col("pivot.root")).select("fingerprint", "pivot.fingerprint")
+    may_be_near = (F.col("pivot.size") <= F.col("reach")) & (F.col("size") <= F.col("pivot.reach"))
+    return met.where(may_be_near & (F.col("root") != F.col("pivot.root"))).select("node", "pivot.node")
 
 
 def _pairs_across_classes(classed: DataFrame) -> DataFrame:
     """All remaining candidates. A set meets the shorter members of another class only if any could be near."""
     hosts = classed.where(F.col("reach") >= F.col("size"))
-    hosts = hosts.withColumnsRenamed({name: f"host_{name}" for name in ("fingerprint", "root", "size", "reach")})
+    hosts = hosts.withColumnsRenamed({name: f"host_{name}" for name in ("node", "root", "size", "reach")})
     classes = hosts.groupBy(*_BUCKET, "host_root").agg(
         F.min("host_size").alias("host_size"), F.max("host_reach").alias("host_reach")
     )
     may_be_near = (F.col("host_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("host_reach"))
     visits = salted_join(classed, classes, _BUCKET).where(may_be_near & (F.col("root") != F.col("host_root")))
     met = visits.drop("host_size", "host_reach").join(hosts, [*_BUCKET, "host_root"])
-    return met.where(may_be_near).select("fingerprint", "host_fingerprint")
+    return met.where(may_be_near).select("node", "host_node")

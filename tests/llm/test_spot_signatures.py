@@ -119,6 +119,23 @@ def test_the_last_step_alone_misses_no_link(spark, monkeypatch):
     assert rows(classes.select("doc_id", "class_id")) == classes_by_all_pairs(documents, 0.75)
 
 
+def test_only_sets_that_could_be_near_another_are_shuffled_for_comparing(spark, monkeypatch):
+    offered, join = [], spot_signatures.salted_join
+
+    def count_sets(left, table, *how):
+        if "array<bigint>" in dict(table.dtypes).values():
+            offered.append(table.count())
+        return join(left, table, *how)
+
+    monkeypatch.setattr(spot_signatures, "salted_join", count_sets)
+    # The words are made up for the test.
+    texts = [" ".join(f"the a{number}x{place} b{place}" for place in range(20)) for number in range(40)]
+    documents = list(enumerate(f"{text} the shared footer" for text in [*texts, f"{texts[0]} the own ending"]))
+    classes = near_duplicate_classes(frame(spark, documents))
+    assert rows(classes.select("doc_id", "class_id")) == classes_by_all_pairs(documents, 0.8)
+    assert set(offered) == {2}
+
+
 def test_an_empty_table_stays_empty(spark):
     assert near_duplicate_classes(frame(spark, [])).isEmpty()
 
